@@ -31,17 +31,6 @@ log = logging.getLogger("tillroll.jobs")
 
 AS_OF = star.DEFAULT_AS_OF
 
-VIEW_NAMES = {
-    "v_ca_daily": "revenue_daily",
-    "v_ca_monthly": "revenue_monthly",
-    "v_top_products": "top_products",
-    "v_customer_type_monthly": "customer_type_monthly",
-    "v_rfm_current": "rfm_current",
-    "v_cohort_retention": "cohort_retention",
-    "v_ltv_cohort": "cohort_ltv",
-    "v_kpis_summary": "kpi_summary",
-}
-
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -280,12 +269,19 @@ def incremental_load_run(spark: SparkSession, raw: DataFrame, root: str, up_to_u
     facts = sinks.with_month_partition(star.fact_sales(lines, products)).withColumn("load_run", F.lit(run_id))
     facts.write.mode("overwrite").options(**dyn).partitionBy("load_run", "sale_month").parquet(f"{root}/fact_sales")
 
-    mark = spark.createDataFrame([(run_id, int(high))], "run_id int, high_mark_us bigint")
-    mark.write.mode("overwrite").options(**dyn).partitionBy("run_id").parquet(f"{root}/{_MARKS}")
+    commit_mark(spark, root, run_id, int(high))
     log.info("incremental run %d loaded up to %s", run_id, high)
     return True
 
 
+def commit_mark(spark: SparkSession, root: str, run_id: int, high_mark_us: int) -> None:
+    """Record run ``run_id`` as complete up to ``high_mark_us``; later runs start after it."""
+    mark = spark.createDataFrame([(run_id, high_mark_us)], "run_id int, high_mark_us bigint")
+    mark.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(
+        f"{root}/{_MARKS}"
+    )
+
+
 def committed_facts(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows of committed runs only (a stopped run's partial output is ignored)."""
     last_run, _ = _committed_runs(spark, root)
