@@ -21,11 +21,11 @@ WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0+)?$"
 PRICE_TYPE = "decimal(18,4)"
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).cast("int")
-
-
-def _stamp(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
+def _stamp(parts: Column, order: tuple[int, int, int, int, int, int]) -> Column:
+    # parts: the text split into its numeric fields; order: 1-based positions
+    # of year, month, day, hour, minute and second (a missing second is 0).
+    y, mo, d, h, mi, s = (F.try_element_at(parts, F.lit(i)).cast("int") for i in order)
+    s = F.coalesce(s, F.lit(0))
     valid_clock = (h <= 23) & (mi <= 59) & (s <= 59)
     return F.when(valid_clock, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
 
@@ -33,25 +33,12 @@ def _stamp(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -
 def parse_sale_time(text: Column) -> Column:
     """Sale time as ``timestamp_ntz``; NULL for empty, junk or impossible dates.
 
-    The calendar check is done by ``try_make_timestamp_ntz`` (so 2022-02-30 is
-    NULL) and no session time zone is involved.
+    One anchored pattern check per format, then a single split into numeric
+    fields. The calendar check is done by ``try_make_timestamp_ntz`` (so
+    2022-02-30 is NULL) and no session time zone is involved.
     """
-    us = _stamp(
-        _group(text, US_DATETIME, 3),
-        _group(text, US_DATETIME, 1),
-        _group(text, US_DATETIME, 2),
-        _group(text, US_DATETIME, 4),
-        _group(text, US_DATETIME, 5),
-        F.coalesce(F.nullif(F.regexp_extract(text, US_DATETIME, 7), F.lit("")).cast("int"), F.lit(0)),
-    )
-    iso = _stamp(
-        _group(text, ISO_DATETIME, 1),
-        _group(text, ISO_DATETIME, 2),
-        _group(text, ISO_DATETIME, 3),
-        _group(text, ISO_DATETIME, 4),
-        _group(text, ISO_DATETIME, 5),
-        _group(text, ISO_DATETIME, 6),
-    )
+    us = _stamp(F.split(text, "[/ :]"), (3, 1, 2, 4, 5, 6))
+    iso = _stamp(F.split(text, "[- :]"), (1, 2, 3, 4, 5, 6))
     return (
         F.when(text.rlike(US_DATETIME), us)
         .when(text.rlike(ISO_DATETIME), iso)
@@ -65,9 +52,7 @@ def parse_price(text: Column) -> Column:
 
 
 def _whole_part(trimmed: Column) -> Column:
-    return F.when(
-        trimmed.rlike(WHOLE_NUMBER), F.regexp_extract(trimmed, r"^([+-]?[0-9]+)", 1).try_cast("bigint")
-    )
+    return F.when(trimmed.rlike(WHOLE_NUMBER), F.substring_index(trimmed, ".", 1).try_cast("bigint"))
 
 
 def parse_quantity(text: Column) -> Column:
