@@ -21,29 +21,47 @@ WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0+)?$"
 PRICE_TYPE = "decimal(18,4)"
 
 
-def _stamp(parts: Column, order: tuple[int, int, int, int, int, int]) -> Column:
-    # parts: the text split into its numeric fields; order: 1-based positions
-    # of year, month, day, hour, minute and second (a missing second is 0).
-    y, mo, d, h, mi, s = (F.try_element_at(parts, F.lit(i)).cast("int") for i in order)
-    s = F.coalesce(s, F.lit(0))
+US_FORMAT, ISO_FORMAT = 1, 2
+# 1-based positions of year, month, day, hour, minute and second among the
+# numeric fields of each format (a missing second is 0).
+_FIELD_ORDER = {US_FORMAT: (3, 1, 2, 4, 5, 6), ISO_FORMAT: (1, 2, 3, 4, 5, 6)}
+
+
+def sale_time_format(text: Column) -> Column:
+    """Which sale-time format the text has: 1 month-first, 2 ISO, NULL neither."""
+    return F.when(text.rlike(US_DATETIME), US_FORMAT).when(text.rlike(ISO_DATETIME), ISO_FORMAT)
+
+
+def sale_time_fields(text: Column, fmt: Column) -> Column:
+    """The numeric fields of a recognised sale time, as an array of text."""
+    return F.when(fmt == US_FORMAT, F.split(text, "[/ :]")).when(fmt == ISO_FORMAT, F.split(text, "[- :]"))
+
+
+def sale_time_from_fields(fields: Column, fmt: Column) -> Column:
+    """``timestamp_ntz`` from the fields; NULL for impossible dates or times.
+
+    The calendar check is done by ``try_make_timestamp_ntz`` (so 2022-02-30
+    is NULL) and no session time zone is involved.
+    """
+
+    def part(k: int) -> Column:
+        pos = F.when(fmt == US_FORMAT, _FIELD_ORDER[US_FORMAT][k]).otherwise(_FIELD_ORDER[ISO_FORMAT][k])
+        return F.try_element_at(fields, pos).cast("int")
+
+    y, mo, d, h, mi = (part(k) for k in range(5))
+    s = F.coalesce(part(5), F.lit(0))
     valid_clock = (h <= 23) & (mi <= 59) & (s <= 59)
-    return F.when(valid_clock, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
+    return F.when(valid_clock, F.try_make_timestamp_ntz(y, mo, d, h, mi, s)).cast("timestamp_ntz")
 
 
 def parse_sale_time(text: Column) -> Column:
     """Sale time as ``timestamp_ntz``; NULL for empty, junk or impossible dates.
 
-    One anchored pattern check per format, then a single split into numeric
-    fields. The calendar check is done by ``try_make_timestamp_ntz`` (so
-    2022-02-30 is NULL) and no session time zone is involved.
+    Single-expression form of the three steps above; the cleaning operator
+    runs the steps in separate projections so each is evaluated once.
     """
-    us = _stamp(F.split(text, "[/ :]"), (3, 1, 2, 4, 5, 6))
-    iso = _stamp(F.split(text, "[- :]"), (1, 2, 3, 4, 5, 6))
-    return (
-        F.when(text.rlike(US_DATETIME), us)
-        .when(text.rlike(ISO_DATETIME), iso)
-        .cast("timestamp_ntz")
-    )
+    fmt = sale_time_format(text)
+    return sale_time_from_fields(sale_time_fields(text, fmt), fmt)
 
 
 def parse_price(text: Column) -> Column:

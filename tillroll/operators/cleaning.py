@@ -20,7 +20,9 @@ from tillroll.functions.parsing import (
     normalize_customer,
     parse_price,
     parse_quantity,
-    parse_sale_time,
+    sale_time_fields,
+    sale_time_format,
+    sale_time_from_fields,
 )
 from tillroll.functions.rules import category_of, category_sql
 from tillroll.sources.tables import EXPORT_COLUMNS
@@ -46,9 +48,29 @@ REJECT_REASONS = ["missing_invoice_no", "missing_stock_code", "bad_date", "bad_p
 
 
 def _parsed(raw: DataFrame) -> DataFrame:
+    # Three stacked projections: the sale-time format, then its fields, then
+    # the parsed values. Each heavy expression is referenced more than once
+    # downstream, so the optimizer keeps the projections apart and evaluates
+    # it once per line; the rejection filter then reads plain columns.
+    text = F.col("InvoiceDate")
+    step1 = raw.select(
+        "file_line",
+        "batch_file",
+        "loaded_at",
+        "InvoiceNo",
+        "StockCode",
+        "Description",
+        "Quantity",
+        "CustomerID",
+        "Country",
+        text,
+        sale_time_format(text).alias("__fmt"),
+        parse_price(F.col("UnitPrice")).alias("unit_price"),
+    )
+    step2 = step1.withColumn("__fields", sale_time_fields(F.col("InvoiceDate"), F.col("__fmt")))
+    step3 = step2.withColumn("invoice_date", sale_time_from_fields(F.col("__fields"), F.col("__fmt")))
     invoice_no, stock_code = F.col("InvoiceNo"), F.col("StockCode")
-    invoice_date = parse_sale_time(F.col("InvoiceDate"))
-    unit_price = parse_price(F.col("UnitPrice"))
+    invoice_date, unit_price = F.col("invoice_date"), F.col("unit_price")
     reason: Column = (
         F.when(invoice_no.isNull(), "missing_invoice_no")
         .when(stock_code.isNull(), "missing_stock_code")
@@ -56,7 +78,7 @@ def _parsed(raw: DataFrame) -> DataFrame:
         .when(unit_price.isNull() | (unit_price <= 0), "bad_price")
         .when(~stock_code.rlike(STOCK_CODE_PATTERN), "bad_stock_code")
     )
-    return raw.select(
+    return step3.select(
         "file_line",
         "batch_file",
         "loaded_at",
@@ -64,8 +86,8 @@ def _parsed(raw: DataFrame) -> DataFrame:
         stock_code.alias("stock_code"),
         F.col("Description").alias("description"),
         parse_quantity(F.col("Quantity")).alias("quantity"),
-        invoice_date.alias("invoice_date"),
-        unit_price.alias("unit_price"),
+        invoice_date,
+        unit_price,
         normalize_customer(F.col("CustomerID")).alias("customer_id"),
         F.col("Country").alias("country"),
         reason.alias("reason"),
@@ -79,7 +101,7 @@ def clean_lines(raw: DataFrame, keep_load_columns: bool = False) -> DataFrame:
     quantity and customer code, which are read from trimmed text.
     ``keep_load_columns`` also keeps ``batch_file`` and ``loaded_at``.
     """
-    parsed = _parsed(raw).where(F.col("reason").isNull())
+    parsed = _keep_where(_parsed(raw), F.col("reason").isNull())
     cols = [
         *CLEAN_COLUMNS[:9],
         F.coalesce(F.col("invoice_no").startswith("C"), F.lit(False)).alias("is_cancelled"),
@@ -90,9 +112,18 @@ def clean_lines(raw: DataFrame, keep_load_columns: bool = False) -> DataFrame:
     return parsed.select(*cols)
 
 
+def _keep_where(df: DataFrame, cond: Column) -> DataFrame:
+    # Keep the rows where ``cond`` holds by exploding a one-element array,
+    # which drops the others. Unlike a filter, the optimizer does not push it
+    # below the parsing projections (where it would inline and repeat the
+    # whole parse in one oversized generated method); it reads their columns.
+    return df.select("*", F.explode(F.when(cond, F.array(F.lit(True)))).alias("__kept")).drop("__kept")
+
+
 def rejected_lines(raw: DataFrame) -> DataFrame:
     """Lines cleaning removes, with the first rule each one breaks."""
-    return _parsed(raw).where(F.col("reason").isNotNull()).select("file_line", "batch_file", "reason")
+    rejected = _keep_where(_parsed(raw), F.col("reason").isNotNull())
+    return rejected.select("file_line", "batch_file", "reason")
 
 
 def cleaning_counts(raw: DataFrame) -> DataFrame:
