@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import quintile_bucket
 from tillroll.functions.ranking import value_ranks
-from tillroll.operators.measures import month_grid
+from tillroll.operators.measures import covering_months
+from tillroll.operators.star import DEFAULT_AS_OF
 from tillroll.operators.views import sales
+from tillroll.session import materialize
 
 # Relative standard deviation of the distinct-count sketch (about 16 KB per group).
 DISTINCT_RSD = 0.01
@@ -26,15 +28,18 @@ QUANTILE_ACCURACY = 10_000
 EDGE_SAMPLE_ROWS = 200_000
 
 
-def approx_distinct_customers_monthly(
-    fact: DataFrame, spark: SparkSession, start: dt.date, end: dt.date
-) -> DataFrame:
+def approx_distinct_customers_monthly(fact: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Estimated distinct identified customers per calendar month (0 when none)."""
-    agg = sales(fact).groupBy(F.trunc("date_id", "month").alias("month")).agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("approx_customers")
+    agg = materialize(
+        fact.groupBy(F.trunc("date_id", "month").alias("month")).agg(
+            F.approx_count_distinct(F.when(~F.col("is_cancelled"), F.col("customer_id")), DISTINCT_RSD).alias(
+                "approx_customers"
+            )
+        ),
+        "monthly-distinct-estimates",
     )
     return (
-        month_grid(spark, start, end)
+        covering_months(agg, as_of)
         .join(F.broadcast(agg), on="month", how="left")
         .select("month", F.coalesce(F.col("approx_customers"), F.lit(0)).cast("bigint").alias("approx_customers"))
         .orderBy("month")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numeric import fraction
 from tillroll.operators.star import DEFAULT_AS_OF
 from tillroll.operators.views import MONEY, sales
+from tillroll.session import materialize
 
 TREND_UP = "#22C55E"
 TREND_DOWN = "#EF4444"
@@ -41,6 +42,33 @@ def day_grid(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
     )
 
 
+def _year_bounds(periods: DataFrame, col: str, as_of: dt.date) -> DataFrame:
+    # One row: 1 January of the first period's year and the last year covering
+    # both the periods and ``as_of`` (``as_of``'s year alone when there are none).
+    b = periods.agg(F.min(col).alias("lo"), F.max(col).alias("hi"))
+    first = F.coalesce(F.year("lo"), F.lit(as_of.year))
+    last = F.greatest(F.coalesce(F.year("hi"), F.lit(as_of.year)), F.lit(as_of.year))
+    return b.select(F.make_date(first, F.lit(1), F.lit(1)).alias("lo"), last.alias("last_year"))
+
+
+def covering_months(periods: DataFrame, as_of: dt.date = DEFAULT_AS_OF, col: str = "month") -> DataFrame:
+    """Every month of the whole years covering ``periods[col]`` and ``as_of``.
+
+    Built from a small aggregate inside the plan: no value goes through the
+    driver, and the aggregate's shuffle is reused by the join that follows.
+    """
+    b = _year_bounds(periods, col, as_of)
+    hi = F.make_date(F.col("last_year"), F.lit(12), F.lit(1))
+    return b.select(F.explode(F.sequence(F.col("lo"), hi, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+
+
+def covering_days(periods: DataFrame, as_of: dt.date = DEFAULT_AS_OF, col: str = "date_id") -> DataFrame:
+    """Every day of the whole years covering ``periods[col]`` and ``as_of``."""
+    b = _year_bounds(periods, col, as_of)
+    hi = F.make_date(F.col("last_year"), F.lit(12), F.lit(31))
+    return b.select(F.explode(F.sequence(F.col("lo"), hi, F.expr("INTERVAL 1 DAY"))).alias("date_id"))
+
+
 def change(cur: Column, prev: Column) -> Column:
     """(cur - prev) / prev with the dashboard's blank rules.
 
@@ -72,12 +100,14 @@ def monthly_aggregates(fact: DataFrame, product_col: str = "product_id") -> Data
     )
 
 
-def monthly_board(
-    fact: DataFrame, spark: SparkSession, start: dt.date, end: dt.date, product_col: str = "product_id"
-) -> DataFrame:
-    """Every monthly dashboard measure, one row per month of the calendar."""
-    agg = monthly_aggregates(fact, product_col)
-    grid = month_grid(spark, start, end).join(F.broadcast(agg), on="month", how="left")
+def monthly_board(fact: DataFrame, as_of: dt.date = DEFAULT_AS_OF, product_col: str = "product_id") -> DataFrame:
+    """Every monthly dashboard measure, one row per month of the calendar.
+
+    The calendar covers whole years around the facts' months and ``as_of``.
+    """
+    # One row per month: written once, then read by the grid and the join.
+    agg = materialize(monthly_aggregates(fact, product_col), "monthly-aggregates")
+    grid = covering_months(agg, as_of).join(F.broadcast(agg), on="month", how="left")
     by_month = Window.orderBy("month")
     ytd_w = Window.partitionBy(F.year("month")).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     g = grid.select(
@@ -142,10 +172,16 @@ def revenue_total(board: DataFrame, include_cancelled: bool = False) -> DataFram
     return board.select("month", F.col(col).alias("revenue"))
 
 
-def revenue_mtd(fact: DataFrame, spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
-    """Month-to-date revenue for every calendar day (NULL until the month's first sale)."""
-    daily = sales(fact).groupBy("date_id").agg(F.sum("total_amount").alias("amt"))
-    days = day_grid(spark, start, end).join(F.broadcast(daily), on="date_id", how="left")
+def revenue_mtd(fact: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Month-to-date revenue for every calendar day (NULL until the month's first sale).
+
+    The calendar covers whole years around the days with any fact line.
+    """
+    daily = materialize(
+        fact.groupBy("date_id").agg(F.sum(F.when(~F.col("is_cancelled"), F.col("total_amount"))).alias("amt")),
+        "daily-revenue",
+    )
+    days = covering_days(daily, as_of).join(F.broadcast(daily), on="date_id", how="left")
     w = Window.partitionBy(F.trunc("date_id", "month")).orderBy("date_id").rowsBetween(Window.unboundedPreceding, 0)
     return days.select("date_id", F.sum("amt").over(w).cast(MONEY).alias("revenue_mtd")).orderBy("date_id")
 
@@ -163,30 +199,44 @@ def active_customers(fact: DataFrame, as_of: dt.date = DEFAULT_AS_OF, days: int
     )
 
 
-def country_board(fact: DataFrame, spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
+def country_board(fact: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Monthly revenue, previous-month revenue, change, orders and customers per country.
 
-    The grid is every calendar month for every country with sales; countries
-    are few, so their list is broadcast and the grid is generated per country
-    with ``sequence`` rather than by a join.
+    The grid is every calendar month for every country with sales. It comes
+    from the per-(month, country) aggregate, whose size is bounded by the
+    calendar times the countries: a window over it gives the calendar's year
+    bounds, and each country with sales generates its months with
+    ``sequence``, so no join of all pairs is needed.
     """
-    s = sales(fact)
-    agg = s.groupBy(F.trunc("date_id", "month").alias("month"), "country").agg(
-        F.sum("total_amount").cast(MONEY).alias("revenue"),
-        F.count_distinct("invoice_no").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
+    s = ~F.col("is_cancelled")
+    agg = fact.groupBy(F.trunc("date_id", "month").alias("month"), "country").agg(
+        F.sum(F.when(s, F.col("total_amount"))).cast(MONEY).alias("revenue"),
+        F.count_distinct(F.when(s, F.col("invoice_no"))).alias("orders"),
+        F.count_distinct(F.when(s, F.col("customer_id"))).alias("customers"),
+        F.count_if(s).alias("sale_lines"),
     )
-    countries = s.select("country").distinct()
+    # Bounded by calendar months times countries: written once, read twice.
+    agg = materialize(agg, "country-months")
+    everything = Window.partitionBy()
+    first_year = F.coalesce(F.year(F.min("month").over(everything)), F.lit(as_of.year))
+    last_year = F.greatest(F.coalesce(F.year(F.max("month").over(everything)), F.lit(as_of.year)), F.lit(as_of.year))
+    spans = agg.select("country", "sale_lines", first_year.alias("y0"), last_year.alias("y1"))
+    countries = spans.groupBy("country").agg(
+        F.sum("sale_lines").alias("sale_lines"), F.min("y0").alias("y0"), F.max("y1").alias("y1")
+    ).where(F.col("sale_lines") > 0)
     grid = countries.select(
         "country",
         F.explode(
-            F.sequence(F.trunc(F.lit(start), "month"), F.trunc(F.lit(end), "month"), F.expr("INTERVAL 1 MONTH"))
+            F.sequence(
+                F.make_date("y0", F.lit(1), F.lit(1)), F.make_date("y1", F.lit(12), F.lit(1)), F.expr("INTERVAL 1 MONTH")
+            )
         ).alias("month"),
     )
-    cond = (grid["month"] == agg["month"]) & grid["country"].eqNullSafe(agg["country"])
-    full = grid.join(agg, on=cond, how="left").select(
-        grid["month"], grid["country"], agg["revenue"], agg["orders"], agg["customers"]
+    sold = agg.where(F.col("sale_lines") > 0).select(
+        F.col("month").alias("__month"), F.col("country").alias("__country"), "revenue", "orders", "customers"
     )
+    cond = (F.col("month") == F.col("__month")) & F.col("country").eqNullSafe(F.col("__country"))
+    full = grid.join(sold, on=cond, how="left").select("month", "country", "revenue", "orders", "customers")
     prev = F.lag("revenue", 1).over(Window.partitionBy("country").orderBy("month"))
     return full.select(
         "month",

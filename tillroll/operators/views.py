@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.numeric import ratio
 from tillroll.functions.ranking import value_ranks
 from tillroll.operators.cleaning import CLEAN_LINES_SQL
-from tillroll.operators.star import DEFAULT_AS_OF, SALES_FACT_SQL, broadcast_if_small
+from tillroll.operators.star import DEFAULT_AS_OF, SALES_FACT_SQL
+from tillroll.session import materialize
 
 MONEY = "decimal(38,4)"
 
@@ -91,15 +92,16 @@ def product_sales(fact: DataFrame, product_col: str = "product_id") -> DataFrame
 def top_products(fact: DataFrame, products: DataFrame, product_col: str = "product_id") -> DataFrame:
     """Products ranked by revenue (ties share a rank, gaps follow), best first.
 
-    The rank is computed on the histogram of revenue values, distributed, and
-    the product attributes (one row per product) are joined by a size-checked
-    broadcast.
+    Both sides of the attribute join are keyed by product (one row each), so
+    adaptive execution broadcasts the smaller one at run time when its
+    measured size allows. The labelled per-product table is written once and
+    ranked on the histogram of revenue values, distributed.
     """
     per_product = product_sales(fact, product_col)
     attrs = products.select(product_col, "stock_code", "description", "category")
     if product_col == "stock_code":
         attrs = products.select("stock_code", "description", "category")
-    labelled = per_product.join(broadcast_if_small(attrs), on=product_col, how="inner")
+    labelled = materialize(per_product.join(attrs, on=product_col, how="inner"), "product-revenue")
     ranked = value_ranks(labelled.withColumn("__neg", -F.col("revenue")), ["__neg"], "revenue_rank")
     return ranked.select(
         "stock_code",
@@ -264,7 +266,9 @@ def revenue_by_category_monthly(fact: DataFrame, products: DataFrame, product_co
     per = sales(fact).groupBy(_month().alias("month"), product_col, "invoice_no").agg(
         F.sum("total_amount").alias("amt"), F.sum("quantity").alias("qty")
     )
-    cats = broadcast_if_small(products.select(product_col, "category"))
+    # One row per product: adaptive execution broadcasts it at run time when
+    # its measured size is below the broadcast threshold.
+    cats = products.select(product_col, "category")
     agg = per.join(cats, on=product_col, how="inner").groupBy("month", "category").agg(
         F.sum("amt").cast(MONEY).alias("revenue"),
         F.sum("qty").cast("bigint").alias("units_sold"),

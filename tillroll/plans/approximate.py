@@ -13,9 +13,7 @@ from tillroll.session import materialize
 
 def approx_distinct_customers_monthly(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Estimated distinct buying customers per calendar month."""
-    lines = _clean(spark, tables_dir)
-    start, end = star.calendar_bounds(lines, as_of)
-    return approx.approx_distinct_customers_monthly(star.sales_lines(lines), spark, start, end)
+    return approx.approx_distinct_customers_monthly(star.sales_lines(_clean(spark, tables_dir)), as_of)
 
 
 def approx_median_price(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -280,9 +280,7 @@ def late_arrivals_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _board(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    lines = _clean(spark, tables_dir)
-    start, end = star.calendar_bounds(lines, as_of)
-    return measures.monthly_board(star.sales_lines(lines), spark, start, end, product_col="stock_code")
+    return measures.monthly_board(_facts(spark, tables_dir), as_of, product_col="stock_code")
 
 
 def monthly_kpi_board(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -304,9 +302,7 @@ def revenue_total(spark: SparkSession, tables_dir: str, include_cancelled: bool
 
 def revenue_mtd(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Month-to-date revenue for every calendar day."""
-    lines = _clean(spark, tables_dir)
-    start, end = star.calendar_bounds(lines, as_of)
-    return measures.revenue_mtd(star.sales_lines(lines), spark, start, end)
+    return measures.revenue_mtd(_facts(spark, tables_dir), as_of)
 
 
 revenue_prev_month = _measure("revenue_prev_month")
@@ -355,6 +351,4 @@ def active_customers(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_O
 
 def country_kpi_board(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Monthly revenue, change, orders and customers per country."""
-    lines = _clean(spark, tables_dir)
-    start, end = star.calendar_bounds(lines, as_of)
-    return measures.country_board(star.sales_lines(lines), spark, start, end).orderBy("month", "country")
+    return measures.country_board(_facts(spark, tables_dir), as_of).orderBy("month", "country")
