@@ -51,3 +51,22 @@ def test_ratio_rounds_half_away_from_zero(spark):
     df = spark.createDataFrame([(n, d) for n, d, _, _ in cases], "n string, d long")
     got = [r.x for r in df.select(ratio(F.col("n").cast("decimal(18,4)"), F.col("d"), 2).alias("x")).collect()]
     assert got == [c[3] for c in cases]
+
+
+def test_group_medians_with_a_hot_group(spark):
+    from decimal import Decimal
+
+    from tillroll.functions.ranking import group_medians
+
+    # One group holds most rows and many distinct prices; others are small, one has an even count.
+    rows = [("hot", Decimal(i % 997) / Decimal(100)) for i in range(5000)]
+    rows += [("odd", Decimal("1.00")), ("odd", Decimal("3.00")), ("odd", Decimal("2.00"))]
+    rows += [("even", Decimal("1.0000")), ("even", Decimal("2.0001")), ("even", None)]
+    df = spark.createDataFrame(rows, "g string, v decimal(18,4)")
+    got = {r.g: r.m for r in group_medians(df, "g", "v", "m", rows_per_bucket=97).collect()}
+    pdf = df.toPandas().dropna()
+    for g, grp in pdf.groupby("g"):
+        vals = sorted(grp.v)
+        n = len(vals)
+        want = (vals[(n - 1) // 2] + vals[n // 2]) / 2
+        assert got[g] == want, (g, got[g], want)

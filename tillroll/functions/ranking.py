@@ -126,3 +126,35 @@ def value_ranks(df: DataFrame, keys: list[str], out: str, **kw) -> DataFrame:
     if n_h <= BROADCAST_ROWS:
         ranked = F.broadcast(ranked)
     return df.join(ranked, on=keys, how="inner")
+
+
+def group_medians(df: DataFrame, group: str, value: str, out: str, **kw) -> DataFrame:
+    """Exact median of ``value`` per ``group`` (mean of the two middle values for even counts).
+
+    No group is ever held in one task: the (group, value) histogram is
+    pre-aggregated, its running counts come from :func:`ordered_positions`
+    over the composite key (so a hot group spans many ranges), each group's
+    start and size come from one aggregate, and only the one or two histogram
+    rows holding the middle positions are kept. NULL values are ignored.
+    """
+    hist = materialize(
+        df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("__cnt")),
+        "median-histogram",
+    )
+    n_h = hist.count()
+    placed = ordered_positions(hist, [group, value], "__before", weight=F.col("__cnt"), n=n_h, **kw)
+    placed = materialize(placed, "median-positions")
+    sizes = placed.groupBy(group).agg(F.min("__before").alias("__start"), F.sum("__cnt").alias("__n"))
+    lo = F.col("__start") + F.floor((F.col("__n") + 1) / 2)
+    hi = F.col("__start") + F.ceil((F.col("__n") + 1) / 2)
+    covers = placed.join(sizes, on=group, how="inner").withColumns({"__lo": lo, "__hi": hi})
+
+    def holds(pos):
+        return (F.col("__before") < pos) & (pos <= F.col("__before") + F.col("__cnt"))
+
+    middle = covers.where(holds(F.col("__lo")) | holds(F.col("__hi")))
+    picked = middle.groupBy(group).agg(
+        F.max(F.when(holds(F.col("__lo")), F.col(value))).alias("__a"),
+        F.max(F.when(holds(F.col("__hi")), F.col(value))).alias("__b"),
+    )
+    return picked.select(group, ((F.col("__a") + F.col("__b")) / F.lit(2)).alias(out))

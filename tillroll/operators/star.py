@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.ranking import BROADCAST_ROWS, row_positions
+from tillroll.functions.ranking import BROADCAST_ROWS, group_medians, row_positions
 from tillroll.operators.cleaning import CLEAN_LINES_SQL
 from tillroll.session import materialize
 
@@ -86,20 +86,19 @@ def product_attributes(lines: DataFrame) -> DataFrame:
     """Per stock code: first line, first description and category, median price.
 
     Cancelled lines count. The median is exact (mean of the two middle values
-    for an even count); Spark computes it in double precision and five decimal
-    places recover the exact value for any realistic price.
+    for an even count) and computed without holding a product's prices in one
+    task (:func:`tillroll.functions.ranking.group_medians`), so a product
+    carrying a large share of all lines does not overload a task.
     """
     first = F.min_by(F.struct("description", "category"), F.col("file_line"))
-    return lines.groupBy("stock_code").agg(
-        F.min("file_line").alias("first_line"),
-        first.alias("__first"),
-        F.median("unit_price").cast("decimal(19,5)").alias("unit_price"),
-    ).select(
+    firsts = lines.groupBy("stock_code").agg(F.min("file_line").alias("first_line"), first.alias("__first"))
+    medians = group_medians(lines, "stock_code", "unit_price", "__median")
+    return firsts.join(medians, on="stock_code", how="left").select(
         "stock_code",
         "first_line",
         F.col("__first.description").alias("description"),
         F.col("__first.category").alias("category"),
-        "unit_price",
+        F.col("__median").cast("decimal(19,5)").alias("unit_price"),
     )
 
 
