@@ -143,7 +143,9 @@ def group_medians(df: DataFrame, group: str, value: str, out: str, **kw) -> Data
     )
     n_h = hist.count()
     placed = ordered_positions(hist, [group, value], "__before", weight=F.col("__cnt"), n=n_h, **kw)
-    placed = materialize(placed, "median-positions")
+    if n_h > kw.get("rows_per_bucket", ROWS_PER_BUCKET):
+        # Read twice below; above one range, recomputing it would rerun the ranging jobs.
+        placed = materialize(placed, "median-positions")
     sizes = placed.groupBy(group).agg(F.min("__before").alias("__start"), F.sum("__cnt").alias("__n"))
     lo = F.col("__start") + F.floor((F.col("__n") + 1) / 2)
     hi = F.col("__start") + F.ceil((F.col("__n") + 1) / 2)

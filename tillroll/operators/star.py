@@ -82,16 +82,24 @@ def calendar_days(spark: SparkSession, start: dt.date, end: dt.date, pad_names:
     )
 
 
-def product_attributes(lines: DataFrame) -> DataFrame:
+def product_attributes(lines: DataFrame, with_price: bool = True) -> DataFrame:
     """Per stock code: first line, first description and category, median price.
 
     Cancelled lines count. The median is exact (mean of the two middle values
     for an even count) and computed without holding a product's prices in one
     task (:func:`tillroll.functions.ranking.group_medians`), so a product
-    carrying a large share of all lines does not overload a task.
+    carrying a large share of all lines does not overload a task. Reports
+    that only label products pass ``with_price=False`` and skip it.
     """
     first = F.min_by(F.struct("description", "category"), F.col("file_line"))
     firsts = lines.groupBy("stock_code").agg(F.min("file_line").alias("first_line"), first.alias("__first"))
+    if not with_price:
+        return firsts.select(
+            "stock_code",
+            "first_line",
+            F.col("__first.description").alias("description"),
+            F.col("__first.category").alias("category"),
+        )
     medians = group_medians(lines, "stock_code", "unit_price", "__median")
     return firsts.join(medians, on="stock_code", how="left").select(
         "stock_code",

@@ -189,9 +189,9 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
 def cohort_ltv(fact: DataFrame) -> DataFrame:
     """Lifetime value per acquisition cohort.
 
-    Lines are first reduced to (customer, invoice); the cohort of each
-    customer is joined to that grain (adaptive execution splits a heavy
-    account's partition), then one aggregate per cohort.
+    Lines are first reduced to (customer, invoice) and written once; the
+    cohort of each customer is joined to that grain (adaptive execution
+    splits a heavy account's partition), then one aggregate per cohort.
     """
     pairs = (
         sales(fact)
@@ -203,6 +203,8 @@ def cohort_ltv(fact: DataFrame) -> DataFrame:
             F.min("date_id").alias("first_day"),
         )
     )
+    # Read twice (cohorts and their join); written once so the lines are scanned once.
+    pairs = materialize(pairs, "customer-invoices")
     cohorts = pairs.groupBy("customer_id").agg(F.trunc(F.min("first_day"), "month").alias("cohort_month"))
     joined = pairs.join(cohorts, on="customer_id", how="inner")
     agg = joined.groupBy("cohort_month").agg(

@@ -231,13 +231,13 @@ def revenue_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products ranked by revenue from positive-quantity sales."""
     lines = _clean(spark, tables_dir)
-    return views.top_products(star.sales_lines(lines), star.product_attributes(lines), "stock_code")
+    return views.top_products(star.sales_lines(lines), star.product_attributes(lines, with_price=False), "stock_code")
 
 
 def top_n_products(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The top ``n`` products by revenue, ties included."""
     lines = _clean(spark, tables_dir)
-    return views.top_n_products(star.sales_lines(lines), star.product_attributes(lines), n, "stock_code")
+    return views.top_n_products(star.sales_lines(lines), star.product_attributes(lines, with_price=False), n, "stock_code")
 
 
 def customer_type_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,7 +268,7 @@ def kpi_summary(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) ->
 def revenue_by_category_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly revenue, units and orders per product category."""
     lines = _clean(spark, tables_dir)
-    return views.revenue_by_category_monthly(star.sales_lines(lines), star.product_attributes(lines), "stock_code")
+    return views.revenue_by_category_monthly(star.sales_lines(lines), star.product_attributes(lines, with_price=False), "stock_code")
 
 
 def late_arrivals_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
