@@ -94,14 +94,17 @@ def _parsed(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_lines(raw: DataFrame, keep_load_columns: bool = False) -> DataFrame:
-    """Parsed, valid export lines with a cancellation flag and product category.
+def parsed_lines(raw: DataFrame) -> DataFrame:
+    """Every raw line with its parsed values and ``reason`` (NULL when the line is kept).
 
-    Repeated lines stay. Text values are kept as read (no trimming) except
-    quantity and customer code, which are read from trimmed text.
-    ``keep_load_columns`` also keeps ``batch_file`` and ``loaded_at``.
+    Jobs that need both the clean lines and the cleaning counts write this
+    once and derive both from it with :func:`clean_from_parsed` and
+    :func:`counts_from_parsed`, so the text is parsed in a single pass.
     """
-    parsed = _keep_where(_parsed(raw), F.col("reason").isNull())
+    return _parsed(raw)
+
+
+def _clean_columns(kept: DataFrame, keep_load_columns: bool) -> DataFrame:
     cols = [
         *CLEAN_COLUMNS[:9],
         F.coalesce(F.col("invoice_no").startswith("C"), F.lit(False)).alias("is_cancelled"),
@@ -109,7 +112,38 @@ def clean_lines(raw: DataFrame, keep_load_columns: bool = False) -> DataFrame:
     ]
     if keep_load_columns:
         cols += ["batch_file", "loaded_at"]
-    return parsed.select(*cols)
+    return kept.select(*cols)
+
+
+def clean_from_parsed(parsed: DataFrame, keep_load_columns: bool = False) -> DataFrame:
+    """The clean lines of written :func:`parsed_lines` output.
+
+    A plain filter on ``reason``, which reaches the Parquet scan of the
+    written table as a pushed filter.
+    """
+    return _clean_columns(parsed.where(F.col("reason").isNull()), keep_load_columns)
+
+
+def counts_from_parsed(parsed: DataFrame) -> DataFrame:
+    """The cleaning counts of :func:`parsed_lines` output, in one aggregate."""
+    kept = F.col("reason").isNull()
+    cancelled = kept & F.coalesce(F.col("invoice_no").startswith("C"), F.lit(False))
+    return parsed.agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(~kept).alias("rows_removed"),
+        F.count_if(kept).alias("rows_kept"),
+        F.count_if(cancelled).alias("cancelled_lines"),
+    )
+
+
+def clean_lines(raw: DataFrame, keep_load_columns: bool = False) -> DataFrame:
+    """Parsed, valid export lines with a cancellation flag and product category.
+
+    Repeated lines stay. Text values are kept as read (no trimming) except
+    quantity and customer code, which are read from trimmed text.
+    ``keep_load_columns`` also keeps ``batch_file`` and ``loaded_at``.
+    """
+    return _clean_columns(_keep_where(_parsed(raw), F.col("reason").isNull()), keep_load_columns)
 
 
 def _keep_where(df: DataFrame, cond: Column) -> DataFrame:
@@ -131,15 +165,7 @@ def cleaning_counts(raw: DataFrame) -> DataFrame:
 
     A single pass with conditional counts; repeated lines count each time.
     """
-    p = _parsed(raw)
-    kept = F.col("reason").isNull()
-    cancelled = kept & F.coalesce(F.col("invoice_no").startswith("C"), F.lit(False))
-    return p.agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(~kept).alias("rows_removed"),
-        F.count_if(kept).alias("rows_kept"),
-        F.count_if(cancelled).alias("cancelled_lines"),
-    )
+    return counts_from_parsed(_parsed(raw))
 
 
 def drop_redelivered(raw: DataFrame) -> DataFrame:

@@ -69,9 +69,11 @@ def star_load(
     """
     root = warehouse or scratch_path(spark, "warehouse")
     raw = read_invoice_lines(spark, tables_dir)
-    counts = cleaning.cleaning_counts(raw).first().asDict()
+    # One parsing pass: the parsed lines are written once, then counted and filtered.
+    parsed = materialize(cleaning.parsed_lines(raw), "parsed-lines")
+    counts = cleaning.counts_from_parsed(parsed).first().asDict()
     log.info("cleaning: %s", counts)
-    lines = cleaning.clean_lines(raw)
+    lines = cleaning.clean_from_parsed(parsed)
     if augment_on:
         lines = augment.augment_lines(lines, as_of, months, seed)
     lines = materialize(lines, "load-lines")
