@@ -83,7 +83,7 @@ def test_every_line_is_kept_or_rejected_once(spark, small_dir):
     assert both.count() == raw.count() == both.distinct().count()
 
 
-def test_clean_lines_match_reference_sql(spark, small_dir):
+def test_clean_lines_match_equivalent_sql(spark, small_dir):
     assert_same_rows(cleaning.clean_lines(read_invoice_lines(spark, small_dir)), duck(small_dir), cleaning.CLEAN_LINES_SQL)
 
 

@@ -70,7 +70,7 @@ def con(small_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, small_dir, con, name):
+def test_matches_equivalent_sql(spark, small_dir, con, name):
     fn, sql = CASES[name]
     assert assert_same_rows(fn(spark, small_dir), con, sql) > 0
 

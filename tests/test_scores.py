@@ -1,4 +1,4 @@
-"""Scoring rules and the distributed scoring path against the reference SQL."""
+"""Scoring rules and the distributed scoring path against equivalent DuckDB SQL."""
 
 from __future__ import annotations
 

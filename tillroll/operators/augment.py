@@ -81,7 +81,7 @@ def _u_sql(tag: str, seed: int = 42) -> str:
     return f"(('0x' || left(md5('{seed}|{tag}|' || CAST(file_line AS VARCHAR)), 8))::BIGINT / 4294967296.0)"
 
 
-# Reference SQL (DuckDB) over ``invoice_lines``.
+# Equivalent DuckDB SQL over ``invoice_lines``.
 SAMPLE_LINES_SQL = f"""
 SELECT * FROM ({CLEAN_LINES_SQL}) c WHERE NOT is_cancelled AND {_u_sql('pick')} < 0.10
 """

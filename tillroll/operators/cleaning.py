@@ -228,7 +228,7 @@ def _sql_whole(col: str) -> str:
     )
 
 
-# Reference SQL (DuckDB) of the parsed lines with their rejection reason, over
+# Equivalent DuckDB SQL of the parsed lines with their rejection reason, over
 # the table ``invoice_lines``. The clean and rejected line queries below build
 # on it and serve as independent checks of the Spark operators.
 PARSED_LINES_SQL = f"""

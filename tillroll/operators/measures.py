@@ -299,14 +299,14 @@ FROM t
 """
 
 
-# Reference SQL (DuckDB) over ``invoice_lines``: the full monthly board, and
+# Equivalent DuckDB SQL over ``invoice_lines``: the full monthly board, and
 # each monthly measure as its columns of it.
 MONTHLY_BOARD_SQL = _board_sql()
 MONTHLY_KPI_BOARD_SQL = f"SELECT {', '.join(BOARD_COLUMNS)} FROM ({MONTHLY_BOARD_SQL}) b"
 
 
 def measure_sql(*cols: str) -> str:
-    """Reference SQL of the monthly measures ``cols`` (with their month)."""
+    """Equivalent DuckDB SQL of the monthly measures ``cols`` (with their month)."""
     return f"SELECT month, {', '.join(cols)} FROM ({MONTHLY_BOARD_SQL}) b"
 
 

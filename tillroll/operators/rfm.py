@@ -284,7 +284,7 @@ def _bucket_sql(p: str) -> str:
     )
 
 
-# Reference SQL (DuckDB) over ``invoice_lines``.
+# Equivalent DuckDB SQL over ``invoice_lines``.
 RFM_BASE_SQL = f"SELECT customer_code, recency_days, frequency, monetary FROM ({_base_sql(DEFAULT_AS_OF)}) b"
 
 RFM_SCORES_SQL = f"""

@@ -287,7 +287,7 @@ def audit_star(
     return out
 
 
-# Reference SQL (DuckDB) over ``invoice_lines``.
+# Equivalent DuckDB SQL over ``invoice_lines``.
 PRODUCT_DIMENSION_SQL = f"""
 WITH c AS ({CLEAN_LINES_SQL}),
 p AS (

@@ -308,7 +308,7 @@ def _ratio_sql(n: str, d: str, s: int) -> str:
 
 _SALES_SQL = f"SELECT * FROM ({SALES_FACT_SQL}) f WHERE NOT is_cancelled"
 
-# Reference SQL (DuckDB) over ``invoice_lines``.
+# Equivalent DuckDB SQL over ``invoice_lines``.
 REVENUE_DAILY_SQL = f"""
 SELECT date_id, monthname(date_id) AS month_name, CAST(year(date_id) AS INTEGER) AS year,
   CAST(sum(total_amount) AS DECIMAL(38,4)) AS ca_day, count(DISTINCT invoice_no) AS nb_orders,

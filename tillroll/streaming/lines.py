@@ -176,7 +176,7 @@ def read_customer_activity(spark: SparkSession, sink_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over ``invoice_lines`` of the state after the whole stream.
+# Equivalent DuckDB SQL over ``invoice_lines`` of the state after the whole stream.
 CUSTOMER_ACTIVITY_SQL = f"""
 SELECT customer_id AS customer_code, max(CAST(invoice_date AS DATE)) AS last_sale_date,
   count(DISTINCT invoice_no) AS frequency, CAST(sum(quantity * unit_price) AS DECIMAL(38,4)) AS monetary
