@@ -188,10 +188,12 @@ def revenue_mtd(fact: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
 
 def active_customers(fact: DataFrame, as_of: dt.date = DEFAULT_AS_OF, days: int = 90) -> DataFrame:
     """Customers with a sale on or after ``as_of - days``; anonymous counts as one."""
-    window = sales(fact).where(F.col("date_id") >= F.date_sub(F.lit(as_of), days))
-    agg = window.agg(
-        F.count_distinct("customer_id").alias("identified_customers"),
-        F.max(F.col("customer_id").isNull().cast("int")).alias("__anon"),
+    # Conditional aggregation rather than a date filter: a filter would be pushed
+    # below the parsing projections and parse the sale time a second time.
+    recent = F.col("date_id") >= F.date_sub(F.lit(as_of), days)
+    agg = sales(fact).agg(
+        F.count_distinct(F.when(recent, F.col("customer_id"))).alias("identified_customers"),
+        F.max(F.when(recent, F.col("customer_id").isNull().cast("int"))).alias("__anon"),
     )
     return agg.select(
         (F.col("identified_customers") + F.coalesce(F.col("__anon"), F.lit(0))).cast("bigint").alias("active_customers"),
