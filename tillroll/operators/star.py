@@ -287,9 +287,10 @@ def audit_star(
     return out
 
 
-# Equivalent DuckDB SQL over ``invoice_lines``.
-PRODUCT_DIMENSION_SQL = f"""
-WITH c AS ({CLEAN_LINES_SQL}),
+def product_dimension_sql(lines_sql: str) -> str:
+    """Equivalent DuckDB SQL of the product dimension over the lines of ``lines_sql``."""
+    return f"""
+WITH c AS ({lines_sql}),
 p AS (
   SELECT stock_code, min(file_line) AS first_line,
     arg_min_null(description, file_line) AS description,
@@ -301,6 +302,21 @@ SELECT CAST(row_number() OVER (ORDER BY first_line) AS BIGINT) AS product_id,
 FROM p
 """
 
+
+def sales_fact_sql(lines_sql: str) -> str:
+    """Equivalent DuckDB SQL of the sales facts over the lines of ``lines_sql``."""
+    return f"""
+WITH c AS ({lines_sql}), d AS ({product_dimension_sql(lines_sql)})
+SELECT c.file_line, c.invoice_no, CAST(c.invoice_date AS DATE) AS date_id, d.product_id,
+  c.customer_id, c.quantity, c.unit_price,
+  CAST(c.quantity * c.unit_price AS DECIMAL(38,4)) AS total_amount, c.is_cancelled, c.country
+FROM c JOIN d USING (stock_code)
+"""
+
+
+# Equivalent DuckDB SQL over ``invoice_lines``.
+PRODUCT_DIMENSION_SQL = product_dimension_sql(CLEAN_LINES_SQL)
+
 CUSTOMER_DIMENSION_SQL = f"""
 WITH c AS ({CLEAN_LINES_SQL})
 SELECT customer_id AS customer_code, arg_min_null(country, file_line) AS country,
@@ -308,13 +324,7 @@ SELECT customer_id AS customer_code, arg_min_null(country, file_line) AS country
 FROM c WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
 
-SALES_FACT_SQL = f"""
-WITH c AS ({CLEAN_LINES_SQL}), d AS ({PRODUCT_DIMENSION_SQL})
-SELECT c.file_line, c.invoice_no, CAST(c.invoice_date AS DATE) AS date_id, d.product_id,
-  c.customer_id, c.quantity, c.unit_price,
-  CAST(c.quantity * c.unit_price AS DECIMAL(38,4)) AS total_amount, c.is_cancelled, c.country
-FROM c JOIN d USING (stock_code)
-"""
+SALES_FACT_SQL = sales_fact_sql(CLEAN_LINES_SQL)
 
 CALENDAR_SQL = f"""
 WITH c AS ({CLEAN_LINES_SQL}),

@@ -93,6 +93,10 @@ def star_load(
     return facts
 
 
+# Equivalent DuckDB SQL over ``invoice_lines`` of the facts the default full load writes.
+STAR_LOAD_SQL = star.sales_fact_sql(augment.AUGMENT_LINES_SQL)
+
+
 def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The warehouse tables written by :func:`star_load`."""
     return {
