@@ -337,3 +337,37 @@ SELECT date_id, CAST(isodow(date_id) AS INTEGER) AS day_of_week, dayname(date_id
   CAST(year(date_id) AS INTEGER) AS year, isodow(date_id) >= 6 AS is_weekend, false AS is_holiday
 FROM d
 """
+
+
+PRODUCT_KEY_MERGE_SQL = f"""
+WITH c AS ({CLEAN_LINES_SQL}),
+seen AS (SELECT DISTINCT stock_code FROM c),
+dims AS ({PRODUCT_DIMENSION_SQL}),
+fresh AS (SELECT d.* FROM dims d WHERE d.stock_code NOT IN (SELECT stock_code FROM product_keys)),
+top AS (SELECT COALESCE(max(product_id), 0) AS m FROM product_keys)
+SELECT k.product_id, k.stock_code, k.description, CAST(k.unit_price AS DECIMAL(19,5)) AS unit_price,
+  k.is_active OR k.stock_code IN (SELECT stock_code FROM seen) AS is_active, false AS is_new
+FROM product_keys k
+UNION ALL
+SELECT CAST(top.m + row_number() OVER (ORDER BY f.product_id) AS BIGINT), f.stock_code, f.description,
+  f.unit_price, true, true
+FROM fresh f, top
+"""
+
+# Violation counts of a freshly built star: every key, reference, length and range
+# rule holds by construction except the NOT NULL rule on fact quantities, which
+# counts the lines whose quantity text was unreadable.
+AUDIT_STAR_SQL = f"""
+WITH f AS ({SALES_FACT_SQL}),
+r(rule) AS (VALUES ('dim_date_pk'), ('dim_product_pk'), ('dim_product_code_unique'), ('dim_customer_pk'),
+  ('rfm_pk'), ('fact_not_null'), ('fact_date_fk'), ('fact_product_fk'), ('fact_customer_fk'),
+  ('rfm_customer_fk'), ('length_limits'), ('score_range'))
+SELECT rule, CAST(CASE WHEN rule = 'fact_not_null'
+  THEN (SELECT count(*) FROM f WHERE invoice_no IS NULL OR quantity IS NULL OR unit_price IS NULL)
+  WHEN rule = 'length_limits'
+  THEN (SELECT count(*) FROM f WHERE length(invoice_no) > 20 OR length(country) > 100)
+     + (SELECT count(*) FROM ({PRODUCT_DIMENSION_SQL}) p WHERE length(stock_code) > 20 OR length(description) > 500)
+     + (SELECT count(*) FROM ({CUSTOMER_DIMENSION_SQL}) d WHERE length(country) > 100)
+  ELSE 0 END AS BIGINT) AS violations
+FROM r
+"""

@@ -97,6 +97,31 @@ def star_load(
 STAR_LOAD_SQL = star.sales_fact_sql(augment.AUGMENT_LINES_SQL)
 
 
+def _count_sql(label: str, name: str, sql: str, cap: int | None = None) -> str:
+    n = f"(SELECT count(*) FROM ({sql}) q)"
+    return f"SELECT '{name}' AS {label}, CAST({n if cap is None else f'least({n}, {cap})'} AS BIGINT) AS row_count"
+
+
+_REPORT_SQL = [
+    ("kpis_summary", "v_kpis_summary", views.KPI_SUMMARY_SQL, None),
+    ("ca_monthly", "v_ca_monthly", views.REVENUE_MONTHLY_SQL, None),
+    ("ca_daily", "v_ca_daily", views.REVENUE_DAILY_SQL, 365),
+    ("top_products", "v_top_products", views.TOP_PRODUCTS_SQL, 50),
+    ("rfm_current", "v_rfm_current", rfm.RFM_CURRENT_SQL, None),
+    ("cohort_retention", "v_cohort_retention", views.COHORT_RETENTION_SQL, None),
+    ("ltv_cohort", "v_ltv_cohort", views.COHORT_LTV_SQL, None),
+    ("customer_type", "v_customer_type_monthly", views.CUSTOMER_TYPE_MONTHLY_SQL, None),
+]
+
+# Equivalent DuckDB SQL of the exported row counts and of the registered views' row counts.
+EXPORT_REPORTS_SQL = " UNION ALL ".join(
+    _count_sql("export_name", e, q, cap) for e, _, q, cap in _REPORT_SQL
+)
+REGISTER_VIEWS_SQL = " UNION ALL ".join(
+    _count_sql("view_name", v, q) for _, v, q, _ in _REPORT_SQL
+)
+
+
 def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The warehouse tables written by :func:`star_load`."""
     return {
