@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, duck
 from tillroll.operators import augment, cleaning, measures, rfm, star, views
-from tillroll.plans import retail
+from tillroll.plans import jobs, retail
 
 CASES = {
     "reject_invalid_lines": (retail.reject_invalid_lines, cleaning.REJECTED_LINES_SQL),
@@ -61,6 +61,11 @@ CASES = {
     "trend_color": (retail.trend_color, measures.TREND_COLOR_SQL),
     "trend_icon": (retail.trend_icon, measures.TREND_ICON_SQL),
     "non_cancelled_share": (retail.non_cancelled_share, measures.NON_CANCELLED_SHARE_SQL),
+    "product_key_merge": (retail.product_key_merge, star.PRODUCT_KEY_MERGE_SQL),
+    "star_load": (jobs.star_load, jobs.STAR_LOAD_SQL),
+    "audit_star": (jobs.audit_star, star.AUDIT_STAR_SQL),
+    "register_views": (jobs.register_views, jobs.REGISTER_VIEWS_SQL),
+    "export_reports": (jobs.export_reports, jobs.EXPORT_REPORTS_SQL),
 }
 
 
