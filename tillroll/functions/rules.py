@@ -41,9 +41,13 @@ SEGMENTS = [
 ]
 
 
-def category_of(description: Column) -> Column:
-    """Category of a product description by the first matching keyword."""
-    upper = F.upper(description)
+def category_of(description: Column, upper_description: Column | None = None) -> Column:
+    """Category of a product description by the first matching keyword.
+
+    ``upper_description``, when given, is the already upper-cased text, so a
+    caller can compute it once in an earlier projection.
+    """
+    upper = F.upper(description) if upper_description is None else upper_description
     expr = None
     for keyword, category in CATEGORY_RULES:
         cond = upper.contains(keyword)

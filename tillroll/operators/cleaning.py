@@ -66,6 +66,7 @@ def _parsed(raw: DataFrame) -> DataFrame:
         text,
         sale_time_format(text).alias("__fmt"),
         parse_price(F.col("UnitPrice")).alias("unit_price"),
+        F.upper(F.col("Description")).alias("__upper"),
     )
     step2 = step1.withColumn("__fields", sale_time_fields(F.col("InvoiceDate"), F.col("__fmt")))
     step3 = step2.withColumn("invoice_date", sale_time_from_fields(F.col("__fields"), F.col("__fmt")))
@@ -90,6 +91,8 @@ def _parsed(raw: DataFrame) -> DataFrame:
         unit_price,
         normalize_customer(F.col("CustomerID")).alias("customer_id"),
         F.col("Country").alias("country"),
+        F.coalesce(invoice_no.startswith("C"), F.lit(False)).alias("is_cancelled"),
+        category_of(F.col("Description"), F.col("__upper")).alias("category"),
         reason.alias("reason"),
     )
 
@@ -105,11 +108,7 @@ def parsed_lines(raw: DataFrame) -> DataFrame:
 
 
 def _clean_columns(kept: DataFrame, keep_load_columns: bool) -> DataFrame:
-    cols = [
-        *CLEAN_COLUMNS[:9],
-        F.coalesce(F.col("invoice_no").startswith("C"), F.lit(False)).alias("is_cancelled"),
-        category_of(F.col("description")).alias("category"),
-    ]
+    cols = list(CLEAN_COLUMNS)
     if keep_load_columns:
         cols += ["batch_file", "loaded_at"]
     return kept.select(*cols)
