@@ -284,9 +284,11 @@ def late_arrivals_daily(lines: DataFrame) -> DataFrame:
 
     ``lines`` are clean lines that kept their ``loaded_at``.
     """
-    delay = F.datediff(F.to_date("loaded_at"), F.to_date("invoice_date"))
+    # Load day in UTC from the instant itself, whatever the session time zone.
+    load_date = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / F.lit(86400)).cast("int"))
+    delay = F.datediff(load_date, F.to_date("invoice_date"))
     return (
-        lines.groupBy(F.to_date("loaded_at").alias("load_date"))
+        lines.groupBy(load_date.alias("load_date"))
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.count_if(delay > 2).cast("bigint").alias("late_lines"),
