@@ -42,6 +42,8 @@ CASES = {
     "kpi_summary": (retail.kpi_summary, views.KPI_SUMMARY_SQL),
     "revenue_by_category_monthly": (retail.revenue_by_category_monthly, views.REVENUE_BY_CATEGORY_MONTHLY_SQL),
     "late_arrivals_daily": (retail.late_arrivals_daily, views.LATE_ARRIVALS_DAILY_SQL),
+    "product_returns_monthly": (retail.product_returns_monthly, views.PRODUCT_RETURNS_MONTHLY_SQL),
+    "customer_country_drift": (retail.customer_country_drift, views.CUSTOMER_COUNTRY_DRIFT_SQL),
     "country_kpi_board": (retail.country_kpi_board, measures.COUNTRY_KPI_BOARD_SQL),
     "monthly_kpi_board": (retail.monthly_kpi_board, measures.MONTHLY_KPI_BOARD_SQL),
     "revenue_total": (retail.revenue_total, measures.REVENUE_TOTAL_SQL),

@@ -110,6 +110,17 @@ def product_attributes(lines: DataFrame, with_price: bool = True) -> DataFrame:
     )
 
 
+def product_keys(lines: DataFrame) -> DataFrame:
+    """Stock code and its surrogate key (1-based, in order of first appearance) only.
+
+    For facts that need the product key but no product attribute.
+    """
+    firsts = materialize(lines.groupBy("stock_code").agg(F.min("file_line").alias("first_line")), "product-firsts")
+    return row_positions(firsts, ["first_line"], "product_id").select(
+        "stock_code", F.col("product_id").cast("bigint")
+    )
+
+
 def dim_product(lines: DataFrame) -> DataFrame:
     """Product dimension with a dense 1-based key in order of first appearance."""
     attrs = materialize(product_attributes(lines), "product-attributes")

@@ -410,3 +410,74 @@ SELECT CAST(timezone('UTC', l.loaded_at) AS DATE) AS load_date, count(*) AS line
   CAST(max(CAST(timezone('UTC', l.loaded_at) AS DATE) - CAST(c.invoice_date AS DATE)) AS INTEGER) AS max_delay_days
 FROM ({CLEAN_LINES_SQL}) c JOIN invoice_lines l USING (file_line) GROUP BY 1
 """
+
+
+def product_returns_monthly(fact: DataFrame, product_col: str = "product_id") -> DataFrame:
+    """Per (month, product): units sold, units returned through cancellations, and their ratio.
+
+    Sold units are positive quantities of sales lines; returned units are the
+    absolute quantities of cancellation lines. ``return_rate`` is returned over
+    sold units, NULL when nothing was sold that month. One grouped aggregate.
+    """
+    sold = ~F.col("is_cancelled") & (F.col("quantity") > 0)
+    returned = F.col("is_cancelled") & F.col("quantity").isNotNull()
+    agg = fact.groupBy(_month().alias("month"), product_col).agg(
+        F.sum(F.when(sold, F.col("quantity"))).cast("bigint").alias("units_sold"),
+        F.sum(F.when(returned, F.abs(F.col("quantity")))).cast("bigint").alias("units_returned"),
+    )
+    return agg.select(
+        "month",
+        product_col,
+        F.coalesce(F.col("units_sold"), F.lit(0)).cast("bigint").alias("units_sold"),
+        F.coalesce(F.col("units_returned"), F.lit(0)).cast("bigint").alias("units_returned"),
+        F.try_divide(F.col("units_returned").cast("double"), F.col("units_sold").cast("double")).alias("return_rate"),
+    ).orderBy("month", product_col)
+
+
+def customer_country_drift(lines: DataFrame) -> DataFrame:
+    """Identified customers whose clean lines carry more than one country value.
+
+    Per (customer, country): lines and their share of the customer's lines,
+    with the customer's first-line country (the dimension's) flagged. Lines
+    are reduced to (customer, country) first, so a heavy account is a few rows.
+    """
+    per = (
+        lines.where(F.col("customer_id").isNotNull())
+        .groupBy(F.col("customer_id").alias("customer_code"), "country")
+        .agg(F.count(F.lit(1)).alias("lines"), F.min("file_line").alias("__first"))
+    )
+    w = Window.partitionBy("customer_code")
+    with_totals = per.withColumns(
+        {
+            "__countries": F.count(F.lit(1)).over(w),
+            "__total": F.sum("lines").over(w),
+            "__first_any": F.min("__first").over(w),
+        }
+    )
+    return with_totals.where(F.col("__countries") > 1).select(
+        "customer_code",
+        "country",
+        F.col("lines").cast("bigint").alias("lines"),
+        (F.col("lines").cast("double") / F.col("__total").cast("double")).alias("share"),
+        (F.col("__first") == F.col("__first_any")).alias("is_dimension_country"),
+    )
+
+
+PRODUCT_RETURNS_MONTHLY_SQL = f"""
+SELECT CAST(date_trunc('month', date_id) AS DATE) AS month, product_id,
+  CAST(COALESCE(sum(quantity) FILTER (WHERE NOT is_cancelled AND quantity > 0), 0) AS BIGINT) AS units_sold,
+  CAST(COALESCE(sum(abs(quantity)) FILTER (WHERE is_cancelled AND quantity IS NOT NULL), 0) AS BIGINT) AS units_returned,
+  CAST(sum(abs(quantity)) FILTER (WHERE is_cancelled AND quantity IS NOT NULL) AS DOUBLE)
+    / NULLIF(CAST(sum(quantity) FILTER (WHERE NOT is_cancelled AND quantity > 0) AS DOUBLE), 0) AS return_rate
+FROM ({SALES_FACT_SQL}) f GROUP BY 1, 2
+"""
+
+CUSTOMER_COUNTRY_DRIFT_SQL = f"""
+WITH per AS (SELECT customer_id AS customer_code, country, count(*) AS lines, min(file_line) AS first_line
+             FROM ({CLEAN_LINES_SQL}) c WHERE customer_id IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT *, count(*) OVER (PARTITION BY customer_code) AS n_countries,
+        sum(lines) OVER (PARTITION BY customer_code) AS total,
+        min(first_line) OVER (PARTITION BY customer_code) AS first_any FROM per)
+SELECT customer_code, country, lines, CAST(lines AS DOUBLE) / total AS share, first_line = first_any AS is_dimension_country
+FROM t WHERE n_countries > 1
+"""

@@ -271,6 +271,17 @@ def revenue_by_category_monthly(spark: SparkSession, tables_dir: str) -> DataFra
     return views.revenue_by_category_monthly(star.sales_lines(lines), star.product_attributes(lines, with_price=False), "stock_code")
 
 
+def product_returns_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold and returned through cancellations per month and product, with the return rate."""
+    lines = _clean(spark, tables_dir)
+    return views.product_returns_monthly(star.fact_sales(lines, star.product_keys(lines)))
+
+
+def customer_country_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose lines carry several country values, with each value's share."""
+    return views.customer_country_drift(_clean(spark, tables_dir))
+
+
 def late_arrivals_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean lines landed per day and how late they were."""
     return views.late_arrivals_daily(_clean(spark, tables_dir, keep_load_columns=True))
