@@ -70,3 +70,9 @@ def test_group_medians_with_a_hot_group(spark):
         n = len(vals)
         want = (vals[(n - 1) // 2] + vals[n // 2]) / 2
         assert got[g] == want, (g, got[g], want)
+
+
+def test_value_ranks_with_null_keys(spark):
+    df = spark.createDataFrame([(1, None), (2, 5), (3, None), (4, 3), (5, 5)], "id int, v int")
+    got = {r.id: r.r for r in value_ranks(df, ["v"], "r").collect()}
+    assert got == {1: 1, 3: 1, 4: 3, 2: 4, 5: 4}

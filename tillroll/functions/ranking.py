@@ -115,17 +115,22 @@ def row_positions(df: DataFrame, keys: list[str], out: str, **kw) -> DataFrame:
 def value_ranks(df: DataFrame, keys: list[str], out: str, **kw) -> DataFrame:
     """``out`` = 1 + number of rows whose ``keys`` sort strictly before (SQL ``RANK``).
 
-    Rows sharing the keys share the rank. The histogram of distinct keys is
-    ranked with :func:`ordered_positions` and joined back; it is broadcast only
-    when its row count is below ``BROADCAST_ROWS``.
+    Rows sharing the keys share the rank; NULL keys sort first. The histogram
+    of distinct keys is ranked with :func:`ordered_positions` and joined back;
+    it is broadcast only when its row count is below ``BROADCAST_ROWS``.
     """
     hist = materialize(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__cnt")), "value-histogram")
     n_h = hist.count()
     ranked = ordered_positions(hist, keys, "__before", weight=F.col("__cnt"), n=n_h, **kw)
-    ranked = ranked.select(*keys, (F.col("__before") + 1).alias(out))
+    ranked = ranked.select(
+        *[F.col(k).alias(f"__rk{i}") for i, k in enumerate(keys)], (F.col("__before") + 1).alias(out)
+    )
     if n_h <= BROADCAST_ROWS:
         ranked = F.broadcast(ranked)
-    return df.join(ranked, on=keys, how="inner")
+    # NULL keys form their own group (sorting first), as in SQL ranking.
+    cond = [F.col(k).eqNullSafe(F.col(f"__rk{i}")) for i, k in enumerate(keys)]
+    joined = df.join(ranked, on=cond, how="inner")
+    return joined.drop(*[f"__rk{i}" for i in range(len(keys))])
 
 
 def group_medians(df: DataFrame, group: str, value: str, out: str, **kw) -> DataFrame:
