@@ -1,0 +1,2 @@
+"""DataFrame -> DataFrame building blocks: cleaning, augmentation, star schema, scores, views,
+measures, estimates and models."""

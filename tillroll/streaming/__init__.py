@@ -1,0 +1 @@
+"""Structured Streaming jobs: cleaning landing files and keeping incremental reports current."""
