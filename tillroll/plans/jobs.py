@@ -252,11 +252,12 @@ def incremental_load_run(spark: SparkSession, raw: DataFrame, root: str, up_to_u
         prev_products = spark.read.parquet(f"{root}/dim_product").where(F.col("run_id") == last_run).drop("run_id")
         prev_customers = spark.read.parquet(f"{root}/dim_customer").where(F.col("run_id") == last_run).drop("run_id")
 
-    attrs = star.product_attributes(lines)
     if prev_products is None:
-        keyed = star.dim_product(lines).join(attrs.select("stock_code", "first_line"), on="stock_code")
+        firsts = star.product_attributes(lines, with_price=False).select("stock_code", "first_line")
+        keyed = star.dim_product(lines).join(firsts, on="stock_code")
     else:
-        fresh = materialize(attrs.join(prev_products.select("stock_code"), on="stock_code", how="left_anti"), "new-codes")
+        new_lines = lines.join(prev_products.select("stock_code"), on="stock_code", how="left_anti")
+        fresh = materialize(star.product_attributes(new_lines), "new-codes")
         top = prev_products.agg(F.max("product_id")).first()[0] or 0
         fresh = row_positions(fresh, ["first_line"], "__pos").select(
             (F.col("__pos") + F.lit(top)).cast("bigint").alias("product_id"),
