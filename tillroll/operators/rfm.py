@@ -124,21 +124,8 @@ def segment_counts(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def rfm_current(
-    fact: DataFrame,
-    customers: DataFrame,
-    as_of: dt.date = DEFAULT_AS_OF,
-    best_is_high: bool = False,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-) -> DataFrame:
-    """The dashboard's score view: five equal-count groups per measure.
-
-    By default group 1 holds the lowest recency, highest frequency and highest
-    spend, so 1 is best and the segment rules (written for 5 = best) label the
-    best customers as weak ones; ``best_is_high`` reverses the three orders.
-    Ties go by customer code.
-    """
-    base = materialize(rfm_base(fact, as_of, with_last_date=True), "rfm-current-base")
+def _score_view(base: DataFrame, best_is_high: bool, rows_per_bucket: int) -> DataFrame:
+    # base: customer_code, country, last_order_date, recency_days, frequency, monetary (written once).
     n = base.count()
     kw = {"rows_per_bucket": rows_per_bucket, "n": n}
     sign = -1 if best_is_high else 1
@@ -157,31 +144,83 @@ def rfm_current(
     df = _checkpointed(df, n)
     df = row_positions(df, ["__m0", "__m1", "customer_code"], "__p_m", **kw)
     nn = F.lit(n)
-    scored = df.select(
+    r, f, m = (ntile_group(F.col(c), nn) for c in ("__p_r", "__p_f", "__p_m"))
+    return df.select(
         "customer_code",
+        "country",
         "last_order_date",
         "recency_days",
         "frequency",
         "monetary",
-        ntile_group(F.col("__p_r"), nn).alias("r_score"),
-        ntile_group(F.col("__p_f"), nn).alias("f_score"),
-        ntile_group(F.col("__p_m"), nn).alias("m_score"),
+        r.alias("r_score"),
+        f.alias("f_score"),
+        m.alias("m_score"),
+        segment_of(r, f, m).alias("rfm_segment"),
     )
-    country = customers.select("customer_code", "country")
-    return scored.join(country, on="customer_code", how="left").select(
+
+
+def rfm_current(
+    fact: DataFrame,
+    customers: DataFrame,
+    as_of: dt.date = DEFAULT_AS_OF,
+    best_is_high: bool = False,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
+    """The dashboard's score view: five equal-count groups per measure.
+
+    By default group 1 holds the lowest recency, highest frequency and highest
+    spend, so 1 is best and the segment rules (written for 5 = best) label the
+    best customers as weak ones; ``best_is_high`` reverses the three orders.
+    Ties go by customer code. ``customers`` is the customer dimension (for the
+    country).
+    """
+    base = rfm_base(fact, as_of, with_last_date=True).join(
+        customers.select("customer_code", "country"), on="customer_code", how="left"
+    )
+    return _score_view(materialize(base, "rfm-current-base"), best_is_high, rows_per_bucket)
+
+
+def customer_activity(lines: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """One pass over clean lines: per identified customer with a sale, the country of
+    the first line (as the customer dimension keeps it) and the sales measures.
+
+    Equal to :func:`rfm_base` joined to the dimension's country, without a
+    second scan of the lines.
+    """
+    sale = ~F.col("is_cancelled")
+    amount = (F.col("quantity") * F.col("unit_price")).cast("decimal(38,4)")
+    agg = (
+        lines.where(F.col("customer_id").isNotNull())
+        .groupBy(F.col("customer_id").alias("customer_code"))
+        .agg(
+            F.min_by(F.struct("country"), F.col("file_line")).alias("__first"),
+            F.max(F.when(sale, F.to_date("invoice_date"))).alias("last_order_date"),
+            F.count_distinct(F.when(sale, F.col("invoice_no"))).alias("frequency"),
+            F.sum(F.when(sale, amount)).cast("decimal(38,4)").alias("monetary"),
+            F.count_if(sale).alias("__sales"),
+        )
+    )
+    return agg.where(F.col("__sales") > 0).select(
         "customer_code",
-        "country",
+        F.col("__first.country").alias("country"),
         "last_order_date",
-        "recency_days",
-        "frequency",
+        F.datediff(F.lit(as_of), F.col("last_order_date")).cast("int").alias("recency_days"),
+        F.col("frequency").cast("bigint").alias("frequency"),
         "monetary",
-        "r_score",
-        "f_score",
-        "m_score",
-        segment_of(F.col("r_score"), F.col("f_score"), F.col("m_score")).alias("rfm_segment"),
     )
 
 
+def rfm_current_from_lines(
+    lines: DataFrame,
+    as_of: dt.date = DEFAULT_AS_OF,
+    best_is_high: bool = False,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
+    """:func:`rfm_current` computed straight from clean lines in a single scan."""
+    base = materialize(customer_activity(lines, as_of), "rfm-current-base")
+    return _score_view(base, best_is_high, rows_per_bucket)
+
+
 def dedupe_history(history: DataFrame) -> DataFrame:
     """One row per (customer, analysis date): the latest written, best scores on ties.
 

@@ -161,14 +161,12 @@ def segment_counts(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF)
 
 def rfm_current(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The dashboard's score view (1 best)."""
-    lines = _clean(spark, tables_dir)
-    return rfm.rfm_current(star.sales_lines(lines), star.dim_customer(lines), as_of)
+    return rfm.rfm_current_from_lines(_clean(spark, tables_dir), as_of)
 
 
 def rfm_current_best_high(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The dashboard's score view with the orders reversed (5 best)."""
-    lines = _clean(spark, tables_dir)
-    return rfm.rfm_current(star.sales_lines(lines), star.dim_customer(lines), as_of, best_is_high=True)
+    return rfm.rfm_current_from_lines(_clean(spark, tables_dir), as_of, best_is_high=True)
 
 
 def rfm_history_merge(
