@@ -180,6 +180,52 @@ def rfm_current(
     return _score_view(materialize(base, "rfm-current-base"), best_is_high, rows_per_bucket)
 
 
+def customer_profile(lines: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """One pass over clean lines: every identified customer with the dimension's
+    attributes (first line's country, first order date including cancellations)
+    and the sales measures of :func:`rfm_base` (NULL recency and 0 frequency
+    when the customer has no sale; ``has_sales`` tells them apart).
+    """
+    sale = ~F.col("is_cancelled")
+    amount = (F.col("quantity") * F.col("unit_price")).cast("decimal(38,4)")
+    agg = (
+        lines.where(F.col("customer_id").isNotNull())
+        .groupBy(F.col("customer_id").alias("customer_code"))
+        .agg(
+            F.min_by(F.struct("country"), F.col("file_line")).alias("__first"),
+            F.to_date(F.min("invoice_date")).alias("first_order_date"),
+            F.max(F.when(sale, F.to_date("invoice_date"))).alias("last_order_date"),
+            F.count_distinct(F.when(sale, F.col("invoice_no"))).alias("frequency"),
+            F.sum(F.when(sale, amount)).cast("decimal(38,4)").alias("monetary"),
+            F.count_if(sale).alias("__sales"),
+        )
+    )
+    return agg.select(
+        "customer_code",
+        F.col("__first.country").alias("country"),
+        "first_order_date",
+        "last_order_date",
+        F.datediff(F.lit(as_of), F.col("last_order_date")).cast("int").alias("recency_days"),
+        F.col("frequency").cast("bigint").alias("frequency"),
+        "monetary",
+        (F.col("__sales") > 0).alias("has_sales"),
+    )
+
+
+def segments_from_lines(lines: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Customer dimension with current segments, from one scan of the clean lines.
+
+    Equal to :func:`apply_segments` over the dimension and the snapshot; the
+    customer-level profile is written once and feeds both.
+    """
+    profile = materialize(customer_profile(lines, as_of), "customer-profile")
+    dim = profile.select(
+        "customer_code", "country", "first_order_date", F.lit("Unknown").alias("segment"), F.lit(True).alias("is_active")
+    )
+    base = profile.where("has_sales").select("customer_code", "recency_days", "frequency", "monetary")
+    return apply_segments(dim, rfm_snapshot(rfm_scores(base), as_of))
+
+
 def customer_activity(lines: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """One pass over clean lines: per identified customer with a sale, the country of
     the first line (as the customer dimension keeps it) and the sales measures.

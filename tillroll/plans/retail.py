@@ -196,9 +196,7 @@ def segment_trend(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF)
 
 def apply_segments(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, warehouse: str | None = None) -> DataFrame:
     """Customer dimension with current segments, written in place of the dimension."""
-    lines = _clean(spark, tables_dir)
-    snapshot = rfm.rfm_snapshot(rfm.rfm_scores(rfm.rfm_base(star.sales_lines(lines), as_of)), as_of)
-    updated = rfm.apply_segments(star.dim_customer(lines), snapshot)
+    updated = rfm.segments_from_lines(_clean(spark, tables_dir), as_of)
     return sinks.replace_table(updated, f"{_warehouse(spark, warehouse)}/dim_customer")
 
 
