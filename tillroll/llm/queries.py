@@ -6,13 +6,18 @@ result.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import licenses, mixing, pii, secrets
+from tillroll.llm import licenses, mixing, packing, pii, secrets, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    # Python workers import this package from where the session found it, unless they are told otherwise
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
@@ -57,3 +62,15 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(secrets.listed(F.col("strong_spans")), 256).alias("base_sha256"),
         secrets.listed(F.col("secret_spans")).alias("spans"),
     )
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as pieces of 1024-token training sequences; the tokenizer's folder is in TOKENIZER_DIR."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer)
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and group of near copies of every document."""
+    found = simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
