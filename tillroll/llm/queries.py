@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import licenses, mixing, packing, pii, secrets, simhash
+from tillroll.llm import licenses, mixing, neighbours, packing, pii, repetition, secrets, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -74,3 +74,17 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and group of near copies of every document."""
     found = simhash.near_duplicates(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector with all others."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def repetition_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures of every document, and whether the rules keep it."""
+    found = repetition.text_measures(_table(spark, tables_dir, "documents"))
+    base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    more = ["covered_words", "longest_repeat", "n_capitals"]
+    return found.select("doc_id", *base, F.col("failed_basics").alias("base_failed"), "kept", *more)
