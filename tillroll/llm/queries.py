@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import licenses, mixing, neighbours, packing, pii, repetition, secrets, simhash
+from tillroll.llm import licenses, mixing, neighbours, packing, pages, pii, quality, repetition, secrets, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -88,3 +88,17 @@ def repetition_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     more = ["covered_words", "longest_repeat", "n_capitals"]
     return found.select("doc_id", *base, F.col("failed_basics").alias("base_failed"), "kept", *more)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of every web page."""
+    return pages.extract_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the ids is held out from training."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    out = quality.held_out(F.col("doc_id"))
+    model = quality.train(docs, labels.where(~out), "quality")
+    scored = quality.score_documents(docs, model)
+    return scored.select("doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
