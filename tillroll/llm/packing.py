@@ -22,6 +22,7 @@ result.
 from __future__ import annotations
 
 import re
+import string
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
@@ -42,7 +43,13 @@ NEARLY_FULL = 0.01
 #: A further round needs at least this share of pieces finished by the last one.
 LEAST_PROGRESS = 0.05
 #: Entries and characters up to which a worker remembers the ids of text between spaces.
-KNOWN_CHUNKS, KNOWN_CHARS = 400_000, 40
+KNOWN_CHUNKS, KNOWN_CHARS = 1_000_000, 40
+#: Characters of punctuation up to which its ids are remembered.
+KNOWN_TAIL = 3
+
+#: Signs that stand for bytes in byte-level vocabularies: printable ones for themselves, the others from U+0100 on.
+_HIDDEN = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xFF and b != 0xAD)]
+BYTE_SIGNS = {b: 0x100 + i for i, b in enumerate(_HIDDEN)}
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = f"{PIECES}, sequence_id long, offset long, finished boolean"
@@ -51,8 +58,9 @@ PACKED = f"{PIECES}, sequence_id long, offset long, finished boolean"
 class ChunkIds(dict):
     """Token ids of `` `` + chunk as little-endian 32-bit bytes, by chunk.
 
-    The tokenizer starts a new word at every space between two visible
-    characters, so the ids of a text are those of its chunks in a row.
+    Byte-level tokenizers of this family start a new word at every space
+    between two visible characters, so the ids of a text are those of its
+    chunks in a row.
     """
 
     CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -65,12 +73,28 @@ class ChunkIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
+        self.tails: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _new(self, chunk: str) -> bytes:
+        stem = chunk.rstrip(string.punctuation)
+        if not stem.isalpha():
+            return self.encode(" " + chunk)
+        # letters and the punctuation after them are split before either is merged into tokens
+        tail = chunk[len(stem) :]
+        if tail and len(tail) <= KNOWN_TAIL:
+            if tail not in self.tails:
+                self.tails[tail] = self.encode(tail)
+            return self[stem] + self.tails[tail]
+        if tail:
+            return self[stem] + self.encode(tail)
+        merged = self.tokenizer.model.tokenize((" " + stem).encode().decode("latin-1").translate(BYTE_SIGNS))
+        return array("I", [token.id for token in merged]).tobytes()
+
     def __missing__(self, chunk: str) -> bytes:
-        ids = self.encode(" " + chunk)
+        ids = self._new(chunk)
         if len(chunk) <= KNOWN_CHARS:
             if len(self) >= KNOWN_CHUNKS:
                 self.clear()
