@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import licenses, mixing, neighbours, packing, pages, pii, quality, repetition, secrets, simhash
 
 
-def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     # Python workers import this package from where the session found it, unless they are told otherwise
     spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -23,19 +23,19 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents a training run reads how often, and in which order, for balanced sources."""
-    mix = mixing.mix_sources(_table(spark, tables_dir, "documents").select("doc_id", "source", "text"))
+    mix = mixing.mix_sources(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text"))
     return mix.drop("text")
 
 
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with personal data replaced by consistent surrogates."""
-    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return pii.replace_personal_data(docs, key="tillroll")
 
 
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences named in each document, with places of the common phrases."""
-    scanned = licenses.scan_licenses(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    scanned = licenses.scan_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return scanned.select(
         "doc_id",
         "n_words",
@@ -50,7 +50,7 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials found in each document, by kind and position."""
-    found = secrets.find_secrets(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    found = secrets.find_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     count = lambda kind: F.size(
         F.filter("strong_spans", lambda s: s["kind"] == secrets.KINDS.index(kind))
     ).cast("long")
@@ -67,24 +67,24 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as pieces of 1024-token training sequences; the tokenizer's folder is in TOKENIZER_DIR."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer)
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer)
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and group of near copies of every document."""
-    found = simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+    found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 largest inner products of every twentieth vector with all others."""
-    vectors = _table(spark, tables_dir, "embeddings")
+    vectors = read_table(spark, tables_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, k=20)
 
 
 def repetition_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of every document, and whether the rules keep it."""
-    found = repetition.text_measures(_table(spark, tables_dir, "documents"))
+    found = repetition.text_measures(read_table(spark, tables_dir, "documents"))
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     more = ["covered_words", "longest_repeat", "n_capitals"]
     return found.select("doc_id", *base, F.col("failed_basics").alias("base_failed"), "kept", *more)
@@ -92,12 +92,12 @@ def repetition_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The visible text of every web page."""
-    return pages.extract_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return pages.extract_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document; a fifth of the ids is held out from training."""
-    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
     out = quality.held_out(F.col("doc_id"))
     model = quality.train(docs, labels.where(~out), "quality")
     scored = quality.score_documents(docs, model)
