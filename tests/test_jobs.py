@@ -39,10 +39,9 @@ def test_exports_have_bom_header_and_caps(spark, small_dir):
     counts = {r.export_name: r.row_count for r in jobs.export_reports(spark, small_dir, out).collect()}
     assert counts["kpis_summary"] == 1 and counts["top_products"] <= 50 and counts["ca_daily"] <= 365
     for name, rows in counts.items():
-        parts = [f for f in os.listdir(f"{out}/{name}") if f.endswith(".csv")]
-        assert len(parts) == 1
-        with open(f"{out}/{name}/{parts[0]}", encoding="utf-8") as fh:
+        with open(f"{out}/{name}.csv", encoding="utf-8") as fh:
             lines = fh.read().splitlines()
+        assert sum(line.count("\ufeff") for line in lines) == 1
         assert lines[0].startswith("﻿")
         assert len(lines) - 1 == rows
 

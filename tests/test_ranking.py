@@ -20,7 +20,7 @@ def _frame(spark, n=3000):
 
 def test_row_positions_many_ranges(spark):
     df = _frame(spark)
-    got = row_positions(df, ["v", "code"], "pos", rows_per_bucket=200)
+    got = row_positions(df, ["v", "code"], "pos", ranges=15)
     want = df.withColumn("want", F.row_number().over(Window.orderBy("v", "code")))
     joined = got.join(want, on=["id", "v", "code"])
     assert joined.count() == 3000
@@ -29,7 +29,7 @@ def test_row_positions_many_ranges(spark):
 
 def test_value_ranks_many_ranges(spark):
     df = _frame(spark)
-    got = value_ranks(df, ["v"], "r", rows_per_bucket=5)
+    got = value_ranks(df, ["v"], "r", ranges=20)
     want = df.withColumn("want", F.rank().over(Window.orderBy("v")))
     joined = got.join(want, on=["id", "v", "code"])
     assert joined.count() == 3000
@@ -63,7 +63,7 @@ def test_group_medians_with_a_hot_group(spark):
     rows += [("odd", Decimal("1.00")), ("odd", Decimal("3.00")), ("odd", Decimal("2.00"))]
     rows += [("even", Decimal("1.0000")), ("even", Decimal("2.0001")), ("even", None)]
     df = spark.createDataFrame(rows, "g string, v decimal(18,4)")
-    got = {r.g: r.m for r in group_medians(df, "g", "v", "m", rows_per_bucket=97).collect()}
+    got = {r.g: r.m for r in group_medians(df, "g", "v", "m", ranges=50).collect()}
     pdf = df.toPandas().dropna()
     for g, grp in pdf.groupby("g"):
         vals = sorted(grp.v)

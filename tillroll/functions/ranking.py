@@ -1,15 +1,11 @@
 """Exact global positions without a single-partition window.
 
 ``Window.orderBy(...)`` with no partition key moves every row into one task.
-For ranks over customers or products that does not scale, so positions are
-computed in three distributed steps:
-
-1. A bounded sample of the sort keys gives range boundaries, used as literals.
-2. Each row gets its range (a binary ``CASE`` tree over the boundaries) and one
-   aggregate counts rows per range; the running offsets of the ranges are a
-   literal array of at most ``max_buckets`` numbers.
-3. A window partitioned by range numbers rows inside each range; the range's
-   offset turns that into a global position.
+For ranks over customers or products that does not scale. Here Spark sorts the
+rows, which deals them into ranges by its own sampling, and numbers them within
+each range. The sorted rows are written once, one small aggregate gives each
+range's total, and the totals of earlier ranges turn a number within a range
+into a global position.
 
 Ranks with ties ("1 + rows with a smaller value") go through a histogram of
 the values first, so a value shared by a third of all rows is one histogram
@@ -18,93 +14,48 @@ row and never one oversized task.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.session import materialize
 
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
-SAMPLES_PER_BUCKET = 64
 # Largest histogram joined back by broadcast; larger ones use a shuffle join.
 BROADCAST_ROWS = 2_000_000
-
-_KEY = "__sort_key"
-_BUCKET = "__range"
-
-
-def _literal_key(row, fields) -> Column:
-    return F.struct(*[F.lit(row[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(fields)])
-
-
-def _bucket_tree(key: Column, bounds: list, fields, lo: int, hi: int) -> Column:
-    # Buckets lo..hi; bounds[j] separates bucket j (key < bounds[j]) from j + 1.
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(
-        key >= _literal_key(bounds[mid], fields),
-        _bucket_tree(key, bounds, fields, mid + 1, hi),
-    ).otherwise(_bucket_tree(key, bounds, fields, lo, mid))
+# monotonically_increasing_id() holds the range in the bits above these and the row's number in it below.
+_NUMBER_BITS = 33
 
 
 def ordered_positions(
-    df: DataFrame,
-    keys: list[str],
-    out: str,
-    weight: Column | None = None,
-    n: int | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
-    seed: int = 17,
+    df: DataFrame, keys: list[str], out: str, weight: Column | None = None, ranges: int | None = None
 ) -> DataFrame:
     """Add ``out``: the sum of ``weight`` over all rows strictly before each row.
 
     ``keys`` are non-null columns whose ascending lexicographic order is total
     (no two rows share all keys). With the default weight of 1, ``out + 1`` is
-    the row number. ``df`` is read several times; pass a materialized frame.
+    the row number. ``ranges`` sets the number of ranges, which Spark chooses
+    by default.
     """
     w = F.lit(1).cast("bigint") if weight is None else weight.cast("bigint")
-    base = df.withColumn(_KEY, F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)]))
-    if n is None:
-        n = df.count()
-    buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
-    if buckets == 1:
-        bucket = F.lit(0)
+    weighted = df.withColumn("__weight", w)
+    if ranges is None:
+        ordered = weighted.orderBy(*keys)
     else:
-        frac = min(1.0, SAMPLES_PER_BUCKET * buckets / n)
-        sample = base.select(_KEY).sample(False, frac, seed)
-        rn, m = F.col("__rn"), F.col("__m")
-        picked = (
-            sample.withColumn("__rn", F.row_number().over(Window.orderBy(_KEY)))
-            .withColumn("__m", F.count(F.lit(1)).over(Window.partitionBy()))
-            .where(F.floor(rn * buckets / m) > F.floor((rn - 1) * buckets / m))
-            .where(rn < m)
-            .orderBy(_KEY)
-            .select(_KEY)
-            .collect()
-        )
-        bounds = []
-        for r in picked:
-            if not bounds or r[0] != bounds[-1]:
-                bounds.append(r[0])
-        fields = base.schema[_KEY].dataType.fields
-        bucket = _bucket_tree(F.col(_KEY), bounds, fields, 0, len(bounds)) if bounds else F.lit(0)
-        buckets = len(bounds) + 1
-    ranged = base.withColumn(_BUCKET, bucket)
-    if buckets == 1:
-        offset = F.lit(0).cast("bigint")
+        ordered = weighted.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys)
+    at = F.monotonically_increasing_id()
+    placed = materialize(
+        ordered.withColumn("__at", at).withColumn("__range", F.shiftright("__at", _NUMBER_BITS)), "ordered-rows"
+    )
+    # one row for each range that Spark made
+    totals = placed.groupBy("__range").agg(F.sum("__weight").alias("__total"))
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__range", F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__offset"))
+    if weight is None:
+        inside = F.col("__at").bitwiseAND(F.lit((1 << _NUMBER_BITS) - 1))
     else:
-        totals = dict(ranged.groupBy(_BUCKET).agg(F.sum(w).alias("t")).collect())
-        offsets, acc = [], 0
-        for j in range(buckets):
-            offsets.append(acc)
-            acc += int(totals.get(j) or 0)
-        offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col(_BUCKET) + 1)
-    before = Window.partitionBy(_BUCKET).orderBy(_KEY).rowsBetween(Window.unboundedPreceding, -1)
-    return ranged.withColumn(out, offset + F.coalesce(F.sum(w).over(before), F.lit(0))).drop(_KEY, _BUCKET)
+        before = Window.partitionBy("__range").orderBy("__at").rowsBetween(Window.unboundedPreceding, -1)
+        inside = F.coalesce(F.sum("__weight").over(before), F.lit(0))
+    numbered = placed.withColumn("__inside", inside).join(F.broadcast(offsets), "__range")
+    return numbered.withColumn(out, F.col("__offset") + F.col("__inside")).select(*df.columns, out)
 
 
 def row_positions(df: DataFrame, keys: list[str], out: str, **kw) -> DataFrame:
@@ -119,13 +70,12 @@ def value_ranks(df: DataFrame, keys: list[str], out: str, **kw) -> DataFrame:
     of distinct keys is ranked with :func:`ordered_positions` and joined back;
     it is broadcast only when its row count is below ``BROADCAST_ROWS``.
     """
-    hist = materialize(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__cnt")), "value-histogram")
-    n_h = hist.count()
-    ranked = ordered_positions(hist, keys, "__before", weight=F.col("__cnt"), n=n_h, **kw)
-    ranked = ranked.select(
+    hist = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__cnt"))
+    placed = materialize(ordered_positions(hist, keys, "__before", weight=F.col("__cnt"), **kw), "value-ranks")
+    ranked = placed.select(
         *[F.col(k).alias(f"__rk{i}") for i, k in enumerate(keys)], (F.col("__before") + 1).alias(out)
     )
-    if n_h <= BROADCAST_ROWS:
+    if placed.count() <= BROADCAST_ROWS:
         ranked = F.broadcast(ranked)
     # NULL keys form their own group (sorting first), as in SQL ranking.
     cond = [F.col(k).eqNullSafe(F.col(f"__rk{i}")) for i, k in enumerate(keys)]
@@ -142,15 +92,8 @@ def group_medians(df: DataFrame, group: str, value: str, out: str, **kw) -> Data
     start and size come from one aggregate, and only the one or two histogram
     rows holding the middle positions are kept. NULL values are ignored.
     """
-    hist = materialize(
-        df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("__cnt")),
-        "median-histogram",
-    )
-    n_h = hist.count()
-    placed = ordered_positions(hist, [group, value], "__before", weight=F.col("__cnt"), n=n_h, **kw)
-    if n_h > kw.get("rows_per_bucket", ROWS_PER_BUCKET):
-        # Read twice below; above one range, recomputing it would rerun the ranging jobs.
-        placed = materialize(placed, "median-positions")
+    hist = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("__cnt"))
+    placed = ordered_positions(hist, [group, value], "__before", weight=F.col("__cnt"), **kw)
     sizes = placed.groupBy(group).agg(F.min("__before").alias("__start"), F.sum("__cnt").alias("__n"))
     lo = F.col("__start") + F.floor((F.col("__n") + 1) / 2)
     hi = F.col("__start") + F.ceil((F.col("__n") + 1) / 2)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import fraction
@@ -26,22 +26,6 @@ ICON_UP = "▲"
 ICON_DOWN = "▼"
 
 
-def month_grid(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
-    """One row per calendar month from ``start`` to ``end``, as its first day."""
-    return spark.range(1).select(
-        F.explode(
-            F.sequence(F.trunc(F.lit(start), "month"), F.trunc(F.lit(end), "month"), F.expr("INTERVAL 1 MONTH"))
-        ).alias("month")
-    )
-
-
-def day_grid(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
-    """One row per calendar day from ``start`` to ``end``."""
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("date_id")
-    )
-
-
 def _year_bounds(periods: DataFrame, col: str, as_of: dt.date) -> DataFrame:
     # One row: 1 January of the first period's year and the last year covering
     # both the periods and ``as_of`` (``as_of``'s year alone when there are none).
@@ -81,32 +65,56 @@ def change(cur: Column, prev: Column) -> Column:
     )
 
 
-def monthly_aggregates(fact: DataFrame, product_col: str = "product_id") -> DataFrame:
-    """Per month with facts: every base aggregate the monthly measures use.
+#: Base aggregates behind the measures that need more than revenue.
+_NEEDS = {
+    "revenue_all_lines": {"revenue_all_lines"},
+    "orders": {"orders"},
+    "avg_basket": {"revenue", "orders"},
+    "avg_basket_prev_month": {"revenue", "orders"},
+    "customers": {"customers"},
+    "revenue_per_customer": {"revenue", "customers"},
+    "products": {"products"},
+    "non_cancelled_share": {"all_lines", "sale_lines"},
+}
+
+
+def monthly_aggregates(fact: DataFrame, product_col: str = "product_id", measures: list[str] | None = None) -> DataFrame:
+    """Per month with facts: the base aggregates that ``measures`` use (all by default).
 
     Revenue over sales and over all lines, distinct orders, identified
-    customers and positively sold products over sales, and line counts.
+    customers and positively sold products over sales, and line counts. Those
+    not needed are NULL, so a plain sum never pays for a distinct count.
     """
-    m = F.trunc("date_id", "month").alias("month")
     s = ~F.col("is_cancelled")
-    return fact.groupBy(m).agg(
-        F.sum(F.when(s, F.col("total_amount"))).cast(MONEY).alias("revenue"),
-        F.sum("total_amount").cast(MONEY).alias("revenue_all_lines"),
-        F.count_distinct(F.when(s, F.col("invoice_no"))).alias("orders"),
-        F.count_distinct(F.when(s, F.col("customer_id"))).alias("customers"),
-        F.count_distinct(F.when(s & (F.col("quantity") > 0), F.col(product_col))).alias("products"),
-        F.count(F.lit(1)).alias("all_lines"),
-        F.count_if(s).alias("sale_lines"),
-    )
-
-
-def monthly_board(fact: DataFrame, as_of: dt.date = DEFAULT_AS_OF, product_col: str = "product_id") -> DataFrame:
-    """Every monthly dashboard measure, one row per month of the calendar.
+    base = {
+        "revenue": F.sum(F.when(s, F.col("total_amount"))).cast(MONEY),
+        "revenue_all_lines": F.sum("total_amount").cast(MONEY),
+        "orders": F.count_distinct(F.when(s, F.col("invoice_no"))),
+        "customers": F.count_distinct(F.when(s, F.col("customer_id"))),
+        "products": F.count_distinct(F.when(s & (F.col("quantity") > 0), F.col(product_col))),
+        "all_lines": F.count(F.lit(1)),
+        "sale_lines": F.count_if(s),
+    }
+    needed = set(base) if measures is None else set().union(*(_NEEDS.get(m, {"revenue"}) for m in measures))
+    agg = fact.groupBy(F.trunc("date_id", "month").alias("month")).agg(*(base[k].alias(k) for k in base if k in needed))
+    blank = {k: F.lit(None).cast(MONEY if k.startswith("revenue") else "bigint") for k in base if k not in needed}
+    return agg.withColumns(blank) if blank else agg
+
+
+def monthly_board(
+    fact: DataFrame,
+    as_of: dt.date = DEFAULT_AS_OF,
+    product_col: str = "product_id",
+    measures: list[str] | None = None,
+) -> DataFrame:
+    """Monthly dashboard measures, one row per month of the calendar.
 
     The calendar covers whole years around the facts' months and ``as_of``.
+    With ``measures``, only those columns are meaningful, and only what they
+    need is computed.
     """
     # One row per month: written once, then read by the grid and the join.
-    agg = materialize(monthly_aggregates(fact, product_col), "monthly-aggregates")
+    agg = materialize(monthly_aggregates(fact, product_col, measures), "monthly-aggregates")
     grid = covering_months(agg, as_of).join(F.broadcast(agg), on="month", how="left")
     by_month = Window.orderBy("month")
     ytd_w = Window.partitionBy(F.year("month")).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)

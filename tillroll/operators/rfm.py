@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import fraction, ntile_group, quintile_bucket
-from tillroll.functions.ranking import ROWS_PER_BUCKET, row_positions, value_ranks
+from tillroll.functions.ranking import row_positions, value_ranks
 from tillroll.functions.rules import segment_of, segment_sql
 from tillroll.operators.cleaning import CLEAN_LINES_SQL
 from tillroll.operators.star import DEFAULT_AS_OF, SALES_FACT_SQL
@@ -65,12 +65,7 @@ def rfm_base(fact: DataFrame, as_of: dt.date = DEFAULT_AS_OF, with_last_date: bo
     return agg.select(*cols)
 
 
-def _checkpointed(df: DataFrame, n: int) -> DataFrame:
-    # Above one range the position helper runs several jobs on its input.
-    return materialize(df, "scores-step") if n > ROWS_PER_BUCKET else df
-
-
-def rfm_scores(base: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def rfm_scores(base: DataFrame, ranges: int | None = None) -> DataFrame:
     """Quintile scores 1..5 where 5 is best.
 
     Recency uses ``1 + customers with a smaller recency`` so ties share a
@@ -79,16 +74,14 @@ def rfm_scores(base: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataF
     """
     base = materialize(base, "rfm-base")
     n = base.count()
-    kw = {"rows_per_bucket": rows_per_bucket}
+    kw = {"ranges": ranges}
     nn = F.lit(n)
     df = value_ranks(base, ["recency_days"], "__p_r", **kw)
-    df = _checkpointed(df, n)
-    df = row_positions(df, ["frequency", "customer_code"], "__p_f", n=n, **kw)
-    df = _checkpointed(df, n)
+    df = row_positions(df, ["frequency", "customer_code"], "__p_f", **kw)
     df = df.withColumn("__m0", F.col("monetary").isNotNull()).withColumn(
         "__m1", F.coalesce(F.col("monetary"), F.lit(0).cast("decimal(38,4)"))
     )
-    df = row_positions(df, ["__m0", "__m1", "customer_code"], "__p_m", n=n, **kw)
+    df = row_positions(df, ["__m0", "__m1", "customer_code"], "__p_m", **kw)
     return df.select(
         "customer_code",
         "recency_days",
@@ -124,10 +117,10 @@ def segment_counts(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def _score_view(base: DataFrame, best_is_high: bool, rows_per_bucket: int) -> DataFrame:
+def _score_view(base: DataFrame, best_is_high: bool, ranges: int | None) -> DataFrame:
     # base: customer_code, country, last_order_date, recency_days, frequency, monetary (written once).
     n = base.count()
-    kw = {"rows_per_bucket": rows_per_bucket, "n": n}
+    kw = {"ranges": ranges}
     sign = -1 if best_is_high else 1
     df = base.withColumns(
         {
@@ -139,9 +132,7 @@ def _score_view(base: DataFrame, best_is_high: bool, rows_per_bucket: int) -> Da
         }
     )
     df = row_positions(df, ["__r", "customer_code"], "__p_r", **kw)
-    df = _checkpointed(df, n)
     df = row_positions(df, ["__f", "customer_code"], "__p_f", **kw)
-    df = _checkpointed(df, n)
     df = row_positions(df, ["__m0", "__m1", "customer_code"], "__p_m", **kw)
     nn = F.lit(n)
     r, f, m = (ntile_group(F.col(c), nn) for c in ("__p_r", "__p_f", "__p_m"))
@@ -164,7 +155,7 @@ def rfm_current(
     customers: DataFrame,
     as_of: dt.date = DEFAULT_AS_OF,
     best_is_high: bool = False,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    ranges: int | None = None,
 ) -> DataFrame:
     """The dashboard's score view: five equal-count groups per measure.
 
@@ -177,7 +168,7 @@ def rfm_current(
     base = rfm_base(fact, as_of, with_last_date=True).join(
         customers.select("customer_code", "country"), on="customer_code", how="left"
     )
-    return _score_view(materialize(base, "rfm-current-base"), best_is_high, rows_per_bucket)
+    return _score_view(materialize(base, "rfm-current-base"), best_is_high, ranges)
 
 
 def customer_profile(lines: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -260,11 +251,11 @@ def rfm_current_from_lines(
     lines: DataFrame,
     as_of: dt.date = DEFAULT_AS_OF,
     best_is_high: bool = False,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    ranges: int | None = None,
 ) -> DataFrame:
     """:func:`rfm_current` computed straight from clean lines in a single scan."""
     base = materialize(customer_activity(lines, as_of), "rfm-current-base")
-    return _score_view(base, best_is_high, rows_per_bucket)
+    return _score_view(base, best_is_high, ranges)
 
 
 def dedupe_history(history: DataFrame) -> DataFrame:

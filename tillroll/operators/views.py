@@ -412,12 +412,12 @@ FROM ({CLEAN_LINES_SQL}) c JOIN invoice_lines l USING (file_line) GROUP BY 1
 """
 
 
-def product_returns_monthly(fact: DataFrame, product_col: str = "product_id") -> DataFrame:
+def product_returns_monthly(fact: DataFrame, product_col: str = "stock_code") -> DataFrame:
     """Per (month, product): units sold, units returned through cancellations, and their ratio.
 
     Sold units are positive quantities of sales lines; returned units are the
     absolute quantities of cancellation lines. ``return_rate`` is returned over
-    sold units, NULL when nothing was sold that month. One grouped aggregate.
+    sold units: 0 when nothing was returned, NULL when nothing was sold that month.
     """
     sold = ~F.col("is_cancelled") & (F.col("quantity") > 0)
     returned = F.col("is_cancelled") & F.col("quantity").isNotNull()
@@ -425,13 +425,9 @@ def product_returns_monthly(fact: DataFrame, product_col: str = "product_id") ->
         F.sum(F.when(sold, F.col("quantity"))).cast("bigint").alias("units_sold"),
         F.sum(F.when(returned, F.abs(F.col("quantity")))).cast("bigint").alias("units_returned"),
     )
-    return agg.select(
-        "month",
-        product_col,
-        F.coalesce(F.col("units_sold"), F.lit(0)).cast("bigint").alias("units_sold"),
-        F.coalesce(F.col("units_returned"), F.lit(0)).cast("bigint").alias("units_returned"),
-        F.try_divide(F.col("units_returned").cast("double"), F.col("units_sold").cast("double")).alias("return_rate"),
-    ).orderBy("month", product_col)
+    units = agg.na.fill(0, ["units_sold", "units_returned"])
+    rate = F.try_divide(F.col("units_returned").cast("double"), F.col("units_sold").cast("double"))
+    return units.withColumn("return_rate", rate).orderBy("month", product_col)
 
 
 def customer_country_drift(lines: DataFrame) -> DataFrame:
@@ -464,12 +460,12 @@ def customer_country_drift(lines: DataFrame) -> DataFrame:
 
 
 PRODUCT_RETURNS_MONTHLY_SQL = f"""
-SELECT CAST(date_trunc('month', date_id) AS DATE) AS month, product_id,
+SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS month, stock_code,
   CAST(COALESCE(sum(quantity) FILTER (WHERE NOT is_cancelled AND quantity > 0), 0) AS BIGINT) AS units_sold,
   CAST(COALESCE(sum(abs(quantity)) FILTER (WHERE is_cancelled AND quantity IS NOT NULL), 0) AS BIGINT) AS units_returned,
-  CAST(sum(abs(quantity)) FILTER (WHERE is_cancelled AND quantity IS NOT NULL) AS DOUBLE)
+  CAST(COALESCE(sum(abs(quantity)) FILTER (WHERE is_cancelled AND quantity IS NOT NULL), 0) AS DOUBLE)
     / NULLIF(CAST(sum(quantity) FILTER (WHERE NOT is_cancelled AND quantity > 0) AS DOUBLE), 0) AS return_rate
-FROM ({SALES_FACT_SQL}) f GROUP BY 1, 2
+FROM ({CLEAN_LINES_SQL}) c GROUP BY 1, 2
 """
 
 CUSTOMER_COUNTRY_DRIFT_SQL = f"""

@@ -33,9 +33,12 @@ AS_OF = star.DEFAULT_AS_OF
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet; any other read error is raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -187,7 +190,7 @@ EXPORTS = [
 def export_reports(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of: dt.date = AS_OF
 ) -> DataFrame:
-    """Write the eight dashboard reports as CSV (UTF-8 with BOM, header) and count their rows.
+    """Write the eight dashboard reports as ``NAME.csv`` (UTF-8 with BOM, header) and count their rows.
 
     Daily revenue keeps the newest 365 days and products the first 50 by rank
     (then code); earlier exports in ``out_dir`` are replaced.
@@ -201,8 +204,7 @@ def export_reports(
             df = df.orderBy(F.desc("date_id")).limit(cap)
         elif export_name == "top_products":
             df = df.orderBy("revenue_rank", "stock_code").limit(cap)
-        df = materialize(df, f"export-{export_name}")
-        rows = sinks.write_csv_report(df, f"{root}/{export_name}")
+        rows = sinks.write_csv_report(df, f"{root}/{export_name}.csv")
         log.info("exported %s: %d rows", export_name, rows)
         counts.append((export_name, rows))
     return spark.createDataFrame(counts, "export_name string, row_count bigint")

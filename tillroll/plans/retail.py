@@ -268,8 +268,7 @@ def revenue_by_category_monthly(spark: SparkSession, tables_dir: str) -> DataFra
 
 def product_returns_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units sold and returned through cancellations per month and product, with the return rate."""
-    lines = _clean(spark, tables_dir)
-    return views.product_returns_monthly(star.fact_sales(lines, star.product_keys(lines)))
+    return views.product_returns_monthly(_facts(spark, tables_dir))
 
 
 def customer_country_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,8 +284,8 @@ def late_arrivals_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Measures ---------------------------------------------------------------------
 
 
-def _board(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return measures.monthly_board(_facts(spark, tables_dir), as_of, product_col="stock_code")
+def _board(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, needed: list[str] | None = None) -> DataFrame:
+    return measures.monthly_board(_facts(spark, tables_dir), as_of, product_col="stock_code", measures=needed)
 
 
 def monthly_kpi_board(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -296,14 +295,15 @@ def monthly_kpi_board(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_
 
 def _measure(*cols: str):
     def run(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-        return _board(spark, tables_dir, as_of).select("month", *cols).orderBy("month")
+        return _board(spark, tables_dir, as_of, list(cols)).select("month", *cols).orderBy("month")
 
     return run
 
 
 def revenue_total(spark: SparkSession, tables_dir: str, include_cancelled: bool = False, as_of: dt.date = AS_OF) -> DataFrame:
     """Monthly revenue over sales (or all lines), every calendar month."""
-    return measures.revenue_total(_board(spark, tables_dir, as_of), include_cancelled).orderBy("month")
+    needed = ["revenue_all_lines" if include_cancelled else "revenue"]
+    return measures.revenue_total(_board(spark, tables_dir, as_of, needed), include_cancelled).orderBy("month")
 
 
 def revenue_mtd(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -337,17 +337,17 @@ non_cancelled_share.__doc__ = "Share of fact lines that are not cancellations, p
 
 def order_count(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Distinct orders per month."""
-    return _board(spark, tables_dir, as_of).select("month", "orders").orderBy("month")
+    return _board(spark, tables_dir, as_of, ["orders"]).select("month", "orders").orderBy("month")
 
 
 def unique_customers(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Distinct identified customers buying per month."""
-    return _board(spark, tables_dir, as_of).select("month", "customers").orderBy("month")
+    return _board(spark, tables_dir, as_of, ["customers"]).select("month", "customers").orderBy("month")
 
 
 def products_sold(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Distinct products sold with positive quantity per month."""
-    return _board(spark, tables_dir, as_of).select("month", "products").orderBy("month")
+    return _board(spark, tables_dir, as_of, ["products"]).select("month", "products").orderBy("month")
 
 
 def active_customers(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, days: int = 90) -> DataFrame:

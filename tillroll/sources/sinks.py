@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import csv
+import io
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillroll.session import materialize
+from tillroll.session import materialize, scratch_path
 
 BOM = "﻿"
-# Reports at most this many rows are written as a single CSV file.
-SINGLE_FILE_ROWS = 5_000_000
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (replacing it) and return the written table.
 
     With ``partition_by`` the table is split in folders by those columns, so
-    readers filtering on them prune whole folders.
+    readers filtering on them prune whole folders. Rows are first gathered by
+    those columns, so that a folder gets few files; Spark splits a large
+    folder's rows over several tasks. Folders of an earlier version that the
+    new one does not have are removed too, whatever the session's setting.
     """
-    writer = df.write.mode(mode)
+    if partition_by:
+        df = df.hint("rebalance", *map(F.col, partition_by))
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -34,29 +40,43 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return write_table(materialize(df, "replacement"), path, partition_by)
 
 
-def write_csv_report(df: DataFrame, path: str, rows: int | None = None) -> int:
-    """Write a report as UTF-8 CSV with a byte-order mark and a header row.
+def write_csv_report(df: DataFrame, path: str) -> int:
+    """Write a report as the single file ``path`` and return its number of data rows.
 
-    The mark is the first character of the first header name. Reports up to
-    ``SINGLE_FILE_ROWS`` rows go to one file; larger ones are written in
-    parallel parts (each with a header). Returns the number of data rows.
+    The file is UTF-8 with one byte-order mark and one header row, at any
+    size, and replaces an earlier one. Tasks write parts in parallel; the parts
+    are then joined byte by byte in their order, without reading any row.
     """
-    if rows is None:
-        rows = df.count()
-    first = df.columns[0]
-    out = df.withColumnRenamed(first, BOM + first)
-    if rows <= SINGLE_FILE_ROWS:
-        out = out.coalesce(1)
+    spark = df.sparkSession
+    counted, parts = Observation(), scratch_path(spark, "csv-parts")
     (
-        out.write.mode("overwrite")
-        .option("header", True)
-        .option("encoding", "UTF-8")
+        df.observe(counted, F.count(F.lit(1)).alias("rows"))
+        .write.option("encoding", "UTF-8")
         .option("escape", '"')
         .option("ignoreTrailingWhiteSpace", False)
         .option("ignoreLeadingWhiteSpace", False)
-        .csv(path)
+        .csv(parts)
     )
-    return rows
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(df.columns)
+
+    hadoop, conf = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    source, target = hadoop.fs.Path(parts), hadoop.fs.Path(path)
+    read_from, write_to = source.getFileSystem(conf), target.getFileSystem(conf)
+    files = sorted((s.getPath() for s in read_from.listStatus(source)), key=lambda p: p.getName())
+    out = write_to.create(target, True)
+    try:
+        out.write(bytearray((BOM + header.getvalue()).encode("utf-8")))
+        for file in files:
+            if file.getName().startswith("part-"):
+                part = read_from.open(file)
+                try:
+                    hadoop.io.IOUtils.copyBytes(part, out, conf, False)
+                finally:
+                    part.close()
+    finally:
+        out.close()
+    return counted.get["rows"]
 
 
 def with_month_partition(df: DataFrame, date_col: str = "date_id", name: str = "sale_month") -> DataFrame:
