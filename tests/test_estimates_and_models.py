@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from tillroll.operators import modeling
+from tillroll.operators import measures, modeling, views
 from tillroll.plans import approximate, retail
 from tillroll.plans import modeling as model_plans
 from tillroll.plans.retail import _clean, _facts
+from tillroll.session import materialize
 from tillroll.sources.tables import read_rfm_history
 
 
@@ -65,7 +68,7 @@ def test_kmeans_segments_cover_every_customer(spark, medium_dir):
 
 def test_churn_model_beats_chance_on_held_out_customers(spark, medium_dir):
     facts = _facts(spark, medium_dir)
-    training = modeling.churn_training_set(read_rfm_history(spark, medium_dir), facts)
+    training = materialize(modeling.churn_training_set(read_rfm_history(spark, medium_dir), facts), "churn-training")
     train, test = training.randomSplit([0.7, 0.3], seed=3)
     model = modeling.fit_churn_model(train)
     scored = model.transform(modeling._rfm_features(test).withColumns(
@@ -81,3 +84,33 @@ def test_forecast_has_next_quarter(spark, small_dir):
     assert [str(r.month) for r in future] == ["2024-01-01", "2024-02-01", "2024-03-01"]
     assert all(r.forecast_revenue is not None for r in out)
     assert len(out) == 36 + 3
+
+
+def _monthly_facts(spark, months):
+    """One made-up sale of 100 each month, 30 more in every December."""
+    rows = [(dt.date(y, m, 5), 130.0 if m == 12 else 100.0, False) for y, m in months]
+    return spark.createDataFrame(rows, "date_id date, total_amount double, is_cancelled boolean")
+
+
+def test_forecast_follows_the_last_complete_month(spark):
+    facts = _monthly_facts(spark, [(y, m) for y in (2021, 2022, 2023) for m in range(1, 13)][2:32])
+    series = modeling.monthly_revenue_series(facts, dt.date(2023, 8, 15))
+    out = modeling.forecast_revenue(series).collect()
+    assert [str(r.month) for r in out if r.is_forecast] == ["2023-08-01", "2023-09-01", "2023-10-01"]
+    assert str(out[0].month) == "2021-03-01"
+    assert all(abs(r.forecast_revenue - 100) < 5 for r in out if r.is_forecast)
+
+
+def test_return_rate_is_zero_without_returns(spark):
+    rows = [
+        (dt.date(2023, 1, 2), "a", 10, False), (dt.date(2023, 1, 3), "a", -4, True),
+        (dt.date(2023, 1, 2), "b", 5, False), (dt.date(2023, 1, 2), "c", -1, True),
+    ]
+    facts = spark.createDataFrame(rows, "date_id date, stock_code string, quantity int, is_cancelled boolean")
+    found = {r.stock_code: (r.units_sold, r.units_returned, r.return_rate) for r in views.product_returns_monthly(facts).collect()}
+    assert found == {"a": (10, 4, 0.4), "b": (5, 0, 0.0), "c": (0, 1, None)}
+
+
+def test_single_measures_compute_only_what_they_need(spark, small_dir):
+    plan = measures.monthly_aggregates(_facts(spark, small_dir), "stock_code", ["revenue"])._jdf.queryExecution().toString()
+    assert "distinct" not in plan.lower()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -84,3 +85,50 @@ def test_incremental_load_survives_a_stopped_run(spark, small_dir, monkeypatch):
     with_codes = facts.join(spark.read.parquet(f"{root}/dim_product").select("product_id", "stock_code").distinct(), "product_id")
     assert with_codes.count() == facts.count()
     assert _one_to_one(with_codes, "product_id")
+
+
+def _made_up_lines(spark, rows):
+    """Raw lines from (file_line, invoice, code, quantity, date, price, load time); all values are made up."""
+    columns = (
+        "file_line long, InvoiceNo string, StockCode string, Description string, Quantity string, InvoiceDate string, "
+        "UnitPrice string, CustomerID string, Country string, batch_file string, loaded_at timestamp"
+    )
+    full = [
+        (i, inv, code, f"ITEM {code} {i}", qty, day, price, "17850", "France", "f1", dt.datetime.fromisoformat(at))
+        for i, inv, code, qty, day, price, at in rows
+    ]
+    return spark.createDataFrame(full, columns)
+
+
+def test_reload_with_fewer_months_leaves_no_old_rows(spark, tmp_path):
+    rows = [(i, f"5{i}", "10001", "1", f"2023-0{i}-10 09:00:00", "2.00", "2023-09-01") for i in range(1, 6)]
+    for count in (5, 2):
+        tables = str(tmp_path / f"in{count}")
+        _made_up_lines(spark, rows[:count]).write.parquet(f"{tables}/invoice_lines.parquet")
+        jobs.star_load(spark, tables, str(tmp_path / "star"), augment_on=False)
+    assert jobs.read_star(spark, str(tmp_path / "star"))["fact_sales"].count() == 2
+
+
+def test_stopped_run_redone_with_fewer_lines_counts_each_line_once(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "star")
+    raw = _made_up_lines(
+        spark,
+        [
+            (1, "51", "10001", "1", "2023-01-10 09:00:00", "2.00", "2023-02-01"),
+            (4, "52", "10002", "1", "2023-02-10 09:00:00", "5.00", "2023-03-01"),
+            (2, "53", "10001", "1", "2023-03-10 09:00:00", "4.00", "2023-04-01"),
+            (3, "54", "10002", "1", "2023-04-10 09:00:00", "7.00", "2023-05-01"),
+        ],
+    )
+    cut = lambda day: int(dt.datetime.fromisoformat(f"{day}T12:00:00+00:00").timestamp() * 1e6)
+    assert jobs.incremental_load_run(spark, raw, root, cut("2023-02-01"))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(jobs, "commit_mark", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.incremental_load_run(spark, raw, root, cut("2023-05-01"))
+    assert jobs.incremental_load_run(spark, raw, root, cut("2023-03-01"))
+    assert jobs.incremental_load_run(spark, raw, root)
+    assert sorted(r.file_line for r in jobs.committed_facts(spark, root).collect()) == [1, 2, 3, 4]
+    last = spark.read.parquet(f"{root}/dim_product").orderBy("run_id", ascending=False).limit(2).collect()
+    found = {r.stock_code: (float(r.unit_price), r.description) for r in last}
+    assert found == {"10001": (3.0, "ITEM 10001 1"), "10002": (6.0, "ITEM 10002 3")}

@@ -83,16 +83,18 @@ def value_ranks(df: DataFrame, keys: list[str], out: str, **kw) -> DataFrame:
     return joined.drop(*[f"__rk{i}" for i in range(len(keys))])
 
 
-def group_medians(df: DataFrame, group: str, value: str, out: str, **kw) -> DataFrame:
+def group_medians(df: DataFrame, group: str, value: str, out: str, count: Column | None = None, **kw) -> DataFrame:
     """Exact median of ``value`` per ``group`` (mean of the two middle values for even counts).
 
     No group is ever held in one task: the (group, value) histogram is
     pre-aggregated, its running counts come from :func:`ordered_positions`
     over the composite key (so a hot group spans many ranges), each group's
     start and size come from one aggregate, and only the one or two histogram
-    rows holding the middle positions are kept. NULL values are ignored.
+    rows holding the middle positions are kept. NULL values are ignored. A row
+    stands for ``count`` equal ones, by default for itself.
     """
-    hist = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("__cnt"))
+    n = F.count(F.lit(1)) if count is None else F.sum(count)
+    hist = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(n.alias("__cnt"))
     placed = ordered_positions(hist, [group, value], "__before", weight=F.col("__cnt"), **kw)
     sizes = placed.groupBy(group).agg(F.min("__before").alias("__start"), F.sum("__cnt").alias("__n"))
     lo = F.col("__start") + F.floor((F.col("__n") + 1) / 2)

@@ -2,15 +2,15 @@
 
 Each operator trades a documented, bounded error for a fixed-size state per
 group: HyperLogLog++ for distinct customers, Greenwald-Khanna quantile
-summaries for median prices, a frequent-items sketch for heavy products, and
-sampled quantile edges instead of exact global ranks for customer scores.
+summaries for median prices and for customer scores, and a frequent-items
+sketch for heavy products.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import quintile_bucket
@@ -24,8 +24,6 @@ from tillroll.session import materialize
 DISTINCT_RSD = 0.01
 # Quantile summary accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Largest sample of sort keys used to place score edges.
-EDGE_SAMPLE_ROWS = 200_000
 
 
 def approx_distinct_customers_monthly(fact: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -70,55 +68,51 @@ def approx_top_products(fact: DataFrame, share: float = 0.0075, k: int = 400, tr
     return items.where(F.col("est_lines") >= F.col("n") * F.lit(share)).select("stock_code", "est_lines")
 
 
-def _edge_literal(row, fields) -> Column:
-    return F.struct(*[F.lit(row[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(fields)])
+def _quintile(df: DataFrame, value: Column, code: Column) -> Column:
+    """Score 1..5 by approximate quintiles of (``value``, ``code``) over all rows.
 
-
-def _quintile_from_edges(df: DataFrame, keys: list[str], seed: int) -> Column:
-    """Score 1..5 from four sampled edges of the lexicographic order of ``keys``.
-
-    A bounded sample of the keys is sorted (at most ``EDGE_SAMPLE_ROWS``
-    rows in one small task); the keys at 1/5..4/5 of it become literal
-    edges, and a row's score is 1 plus the number of edges its key exceeds.
+    The first pass gives the four values at the edges and how many rows lie
+    below and on each. Many customers can share such a value, so a second pass
+    places the edge among them by their code. Both passes read every row and
+    keep summaries of fixed size.
     """
-    key = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)])
-    n = df.count()
-    frac = min(1.0, EDGE_SAMPLE_ROWS / max(n, 1))
-    sample = df.select(key.alias("key")).sample(False, frac, seed)
-    rn = F.row_number().over(Window.orderBy("key"))
-    m = F.count(F.lit(1)).over(Window.partitionBy())
-    ranked = sample.select("key", rn.alias("rn"), m.alias("m"))
-    at_edge = None
-    for j in range(1, 5):
-        # Last position of score j among m sorted keys: floor(j(m-1)/5) + 1.
-        cond = F.col("rn") == F.floor(F.lit(j) * (F.col("m") - F.lit(1)) / F.lit(5)) + F.lit(1)
-        at_edge = cond if at_edge is None else at_edge | cond
-    edges = [r["key"] for r in ranked.where(at_edge).orderBy("rn").select("key").collect()]
-    fields = df.select(key.alias("key")).schema["key"].dataType.fields
+    shares = [j / 5 for j in range(1, 5)]
+    rows = df.select(value.alias("v"), code.alias("c"))
+    edges = rows.agg(F.percentile_approx("v", shares, QUANTILE_ACCURACY)).first()[0]
+    if not edges:
+        return F.lit(1)
+    sums = [f for e in edges for f in (F.count_if(F.col("v") < F.lit(e)), F.count_if(F.col("v") == F.lit(e)))]
+    n, *counts = rows.agg(F.count(F.lit(1)), *sums).first()
+    within = [
+        min(1.0, max(0.0, (share * (n - 1) + 1 - below) / equal))
+        for share, below, equal in zip(shares, counts[::2], counts[1::2], strict=True)
+    ]
+    codes = rows.agg(
+        *(F.percentile_approx(F.when(F.col("v") == F.lit(e), F.col("c")), p, QUANTILE_ACCURACY) for e, p in zip(edges, within))
+    ).first()
     score = F.lit(1)
-    for e in edges:
-        score = score + F.when(key > _edge_literal(e, fields), 1).otherwise(0)
+    for edge, last in zip(edges, codes, strict=True):
+        score = score + F.when((value > F.lit(edge)) | ((value == F.lit(edge)) & (code > F.lit(last))), 1).otherwise(0)
     return score.cast("int")
 
 
-def approx_rfm_scores(base: DataFrame, seed: int = 7) -> DataFrame:
-    """Quintile scores from sampled edges instead of exact global positions.
+def approx_rfm_scores(base: DataFrame) -> DataFrame:
+    """Quintile scores from approximate quantiles instead of exact global positions.
 
-    Frequency and monetary (ties broken by customer code) use four literal
-    edges taken from a bounded sample, so scoring is a single narrow pass.
+    Frequency and monetary (ties broken by the first six characters of the
+    customer code) use four literal edges each, so scoring is a single narrow
+    pass. An edge is off by at most ``1 / QUANTILE_ACCURACY`` of all customers.
     Recency is ranked on its value histogram, which has at most one row per
     day of history and so stays small at any customer count.
     """
-    n = base.count()
-    with_keys = base.withColumns(
-        {"__m0": F.col("monetary").isNotNull(), "__m1": F.coalesce(F.col("monetary"), F.lit(0).cast("decimal(38,4)"))}
-    )
-    f_score = _quintile_from_edges(with_keys, ["frequency", "customer_code"], seed)
-    m_score = _quintile_from_edges(with_keys, ["__m0", "__m1", "customer_code"], seed + 1)
-    scored = value_ranks(with_keys, ["recency_days"], "__p_r")
+    base = materialize(base, "approx-base")
+    # codes in order as numbers: their first six bytes, the rest filled up with zeros
+    code = F.conv(F.rpad(F.substring(F.hex("customer_code"), 1, 12), 12, "0"), 16, 10).cast("double")
+    lowest = F.lit(-1e300)  # customers without a spend come first
+    scored = value_ranks(base, ["recency_days"], "__p_r")
     return scored.select(
         "customer_code",
-        (F.lit(6) - quintile_bucket(F.col("__p_r"), F.lit(n))).cast("int").alias("r_score"),
-        f_score.alias("f_score"),
-        m_score.alias("m_score"),
+        (F.lit(6) - quintile_bucket(F.col("__p_r"), F.lit(base.count()))).cast("int").alias("r_score"),
+        _quintile(base, F.col("frequency").cast("double"), code).alias("f_score"),
+        _quintile(base, F.coalesce(F.col("monetary").cast("double"), lowest), code).alias("m_score"),
     )

@@ -216,10 +216,8 @@ def product_key_merge(lines: DataFrame, keys: DataFrame) -> DataFrame:
         )
     )
     top = keys.agg(F.max("product_id")).first()[0] or 0
-    fresh = materialize(
-        product_attributes(lines).join(keys.select("stock_code"), on="stock_code", how="left_anti"),
-        "new-products",
-    )
+    unknown = lines.join(keys.select("stock_code"), on="stock_code", how="left_anti")
+    fresh = materialize(product_attributes(unknown), "new-products")
     fresh = row_positions(fresh, ["first_line"], "__pos").select(
         (F.col("__pos") + F.lit(top)).cast("bigint").alias("product_id"),
         "stock_code",

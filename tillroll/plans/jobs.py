@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.ranking import row_positions
+from tillroll.functions.ranking import group_medians, row_positions
 from tillroll.operators import augment, cleaning, rfm, star, views
 from tillroll.session import build_session, materialize, scratch_path
 from tillroll.sources import sinks
@@ -223,6 +223,44 @@ def _committed_runs(spark: SparkSession, root: str) -> tuple[int, object]:
     return (row[0] or 0), row[1]
 
 
+def _merged_products(spark: SparkSession, lines: DataFrame, root: str, run_id: int) -> DataFrame:
+    """The product dimension after the lines of run ``run_id``.
+
+    Counts of each code's prices are kept for every run, so the median of a
+    code over all runs needs no earlier line. Only codes in ``lines`` are
+    computed again.
+    """
+    prices = lines.groupBy("stock_code", "unit_price").agg(F.count(F.lit(1)).alias("lines"))
+    sinks.write_table(prices, f"{root}/product_prices/load_run={run_id}")
+    counted = spark.read.parquet(f"{root}/product_prices").where(F.col("load_run") <= run_id)
+    batch = materialize(star.product_attributes(lines, with_price=False), "batch-products")
+    touched = counted.join(batch.select("stock_code"), on="stock_code", how="left_semi")
+    medians = group_medians(touched, "stock_code", "unit_price", "__median", count=F.col("lines"))
+    batch = batch.join(medians, on="stock_code", how="left").select(
+        "stock_code", "first_line", "description", "category", F.col("__median").cast("decimal(19,5)").alias("unit_price")
+    )
+    columns = ["product_id", "stock_code", "description", "category", "unit_price", "is_active", "first_line"]
+    if run_id == 1:
+        keyed = row_positions(batch, ["first_line"], "product_id")
+        return keyed.withColumns({"product_id": F.col("product_id").cast("bigint"), "is_active": F.lit(True)}).select(*columns)
+
+    known = spark.read.parquet(f"{root}/dim_product").where(F.col("run_id") == run_id - 1).drop("run_id")
+    again = batch.select("stock_code", F.struct("first_line", "description", "category", "unit_price").alias("__new"))
+    earlier = F.col("__new.first_line") < F.col("first_line")
+    text = {c: F.when(earlier, F.col(f"__new.{c}")).otherwise(F.col(c)) for c in ("description", "category")}
+    price = F.when(F.col("__new").isNotNull(), F.col("__new.unit_price")).otherwise(F.col("unit_price"))
+    updated = (
+        known.join(again, on="stock_code", how="left")
+        .withColumns({**text, "unit_price": price})
+        .withColumn("first_line", F.least("first_line", "__new.first_line"))
+        .select(*columns)
+    )
+    top = known.agg(F.max("product_id")).first()[0] or 0
+    fresh = row_positions(batch.join(known.select("stock_code"), on="stock_code", how="left_anti"), ["first_line"], "__pos")
+    fresh = fresh.withColumns({"product_id": (F.col("__pos") + F.lit(top)).cast("bigint"), "is_active": F.lit(True)})
+    return updated.unionByName(fresh.select(*columns))
+
+
 def incremental_load_run(spark: SparkSession, raw: DataFrame, root: str, up_to_us: int | None = None) -> bool:
     """Load the lines landed after the committed high mark (and up to ``up_to_us``).
 
@@ -230,7 +268,8 @@ def incremental_load_run(spark: SparkSession, raw: DataFrame, root: str, up_to_u
     is involved in storing or comparing them.
 
     Products keep the key of their first load; new codes get the next keys in
-    order of first appearance. Customers keep the country of their smallest
+    order of first appearance. Their description, category and median price
+    are those of all lines loaded so far. Customers keep the country of their smallest
     ``file_line`` and their earliest order over all runs. Facts are appended
     under ``load_run``; the mark is committed last. Returns False when there
     was nothing to load.
@@ -248,31 +287,13 @@ def incremental_load_run(spark: SparkSession, raw: DataFrame, root: str, up_to_u
     lines = materialize(cleaning.clean_lines(batch), "increment-lines")
 
     dyn = {"partitionOverwriteMode": "dynamic"}
-    prev_products = None
     prev_customers = None
     if last_run:
-        prev_products = spark.read.parquet(f"{root}/dim_product").where(F.col("run_id") == last_run).drop("run_id")
         prev_customers = spark.read.parquet(f"{root}/dim_customer").where(F.col("run_id") == last_run).drop("run_id")
 
-    if prev_products is None:
-        firsts = star.product_attributes(lines, with_price=False).select("stock_code", "first_line")
-        keyed = star.dim_product(lines).join(firsts, on="stock_code")
-    else:
-        new_lines = lines.join(prev_products.select("stock_code"), on="stock_code", how="left_anti")
-        fresh = materialize(star.product_attributes(new_lines), "new-codes")
-        top = prev_products.agg(F.max("product_id")).first()[0] or 0
-        fresh = row_positions(fresh, ["first_line"], "__pos").select(
-            (F.col("__pos") + F.lit(top)).cast("bigint").alias("product_id"),
-            "stock_code",
-            "description",
-            "category",
-            "unit_price",
-            F.lit(True).alias("is_active"),
-            "first_line",
-        )
-        keyed = prev_products.unionByName(fresh)
+    products = _merged_products(spark, lines, root, run_id)
     (
-        keyed.withColumn("run_id", F.lit(run_id)).write.mode("overwrite").options(**dyn)
+        products.withColumn("run_id", F.lit(run_id)).write.mode("overwrite").options(**dyn)
         .partitionBy("run_id").parquet(f"{root}/dim_product")
     )
     products = spark.read.parquet(f"{root}/dim_product").where(F.col("run_id") == run_id).drop("run_id")
@@ -300,8 +321,9 @@ def incremental_load_run(spark: SparkSession, raw: DataFrame, root: str, up_to_u
         .partitionBy("run_id").parquet(f"{root}/dim_customer")
     )
 
-    facts = sinks.with_month_partition(star.fact_sales(lines, products)).withColumn("load_run", F.lit(run_id))
-    facts.write.mode("overwrite").options(**dyn).partitionBy("load_run", "sale_month").parquet(f"{root}/fact_sales")
+    # the run's whole folder is replaced, so nothing of a stopped attempt with other lines stays
+    facts = sinks.with_month_partition(star.fact_sales(lines, products))
+    sinks.write_table(facts, f"{root}/fact_sales/load_run={run_id}", partition_by=["sale_month"])
 
     commit_mark(spark, root, run_id, int(high))
     log.info("incremental run %d loaded up to %s", run_id, high)

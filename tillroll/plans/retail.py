@@ -13,8 +13,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators import augment, cleaning, measures, rfm, star, views
+from tillroll.operators import augment, baskets, cleaning, measures, rfm, star, views
 from tillroll.session import scratch_path
 from tillroll.sources import sinks
 from tillroll.sources.tables import read_invoice_lines, read_product_keys, read_rfm_history
@@ -281,6 +282,26 @@ def late_arrivals_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.late_arrivals_daily(_clean(spark, tables_dir, keep_load_columns=True))
 
 
+# Baskets ----------------------------------------------------------------------
+
+
+def invoice_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and revenue per invoice by invoice size."""
+    return baskets.invoice_size_distribution(_facts(spark, tables_dir))
+
+
+def bought_together(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
+    """Products often bought on one invoice, with support, confidence and lift."""
+    return baskets.bought_together(_facts(spark, tables_dir), min_support)
+
+
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each month's revenue grew as late lines landed."""
+    lines = _clean(spark, tables_dir, keep_load_columns=True)
+    amount = (F.col("quantity") * F.col("unit_price")).cast("decimal(38,4)")
+    return baskets.revenue_restatements(lines.withColumns({"date_id": F.to_date("invoice_date"), "total_amount": amount}))
+
+
 # Measures ---------------------------------------------------------------------
 
 
