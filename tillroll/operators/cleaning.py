@@ -25,6 +25,7 @@ from tillroll.functions.parsing import (
     sale_time_from_fields,
 )
 from tillroll.functions.rules import category_of, category_sql
+from tillroll.session import materialize
 from tillroll.sources.tables import EXPORT_COLUMNS
 
 # A stock code must begin with three capitals or digits (case-sensitive).
@@ -176,14 +177,22 @@ def drop_redelivered(raw: DataFrame) -> DataFrame:
     lines are exactly the leading lines of the first file: those of that file
     before the first line from any other file.
 
-    Plan: a partial aggregate per (line, file) keeps only the first position of
-    each file, a window limited to two rows per line finds the first and second
-    files, and a join on the line keys filters the raw lines. Hot groups of
-    copies are pre-aggregated map-side; the join side stays one row per group
-    and adaptive execution splits a skewed join partition.
+    Plan: hashes of lines that occur in more than one file are found first,
+    from two narrow columns. Only lines with such a hash, about as many as were
+    sent again, are compared in full. Hot groups of copies are pre-aggregated
+    map-side; the join side stays one row per group and adaptive execution
+    splits a skewed join partition.
     """
     keys = EXPORT_COLUMNS
-    per_file = raw.groupBy(*keys, "batch_file").agg(F.min("file_line").alias("first_in_file"))
+    digest = F.xxhash64(*keys)
+    spread = raw.select(digest.alias("__hash"), "batch_file").groupBy("__hash").agg(
+        F.min("batch_file").alias("__least"), F.max("batch_file").alias("__most")
+    )
+    repeated = spread.where(F.col("__least") != F.col("__most")).select("__hash")
+    suspects = raw.withColumn("__hash", digest).join(repeated, on="__hash", how="left_semi").drop("__hash")
+    suspects = materialize(suspects, "repeated-lines")
+
+    per_file = suspects.groupBy(*keys, "batch_file").agg(F.min("file_line").alias("first_in_file"))
     order = F.row_number().over(Window.partitionBy(*keys).orderBy("first_in_file"))
     top2 = per_file.withColumn("__rank", order).where(F.col("__rank") <= 2)
     firsts = top2.groupBy(*keys).agg(
@@ -192,11 +201,11 @@ def drop_redelivered(raw: DataFrame) -> DataFrame:
     )
     firsts = firsts.select(*[F.col(k).alias(f"__key{i}") for i, k in enumerate(keys)], "__first_file", "__other_start")
     cond = [F.col(k).eqNullSafe(F.col(f"__key{i}")) for i, k in enumerate(keys)]
-    joined = raw.join(firsts, on=cond, how="inner")
     keep = (F.col("batch_file") == F.col("__first_file")) & (
         F.col("__other_start").isNull() | (F.col("file_line") < F.col("__other_start"))
     )
-    return joined.where(keep).select(*raw.columns)
+    copies = suspects.join(firsts, on=cond, how="inner").where(~keep).select("file_line")
+    return raw.join(copies, on="file_line", how="left_anti").select(*raw.columns)
 
 
 def _sql_parse_date(col: str) -> str:
