@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from tillroll.operators import cleaning
-from tillroll.sources.csv_exports import read_export_csv
+from tillroll.sources.csv_exports import NULL_TOKENS, read_csv_records, read_export_csv
 
 # Made-up export files: odd header spellings, accents, commas and doubled
 # quotes inside quoted text, an 'NA' quantity and a float-formatted customer.
@@ -39,3 +42,24 @@ def test_exports_read_in_file_order(spark):
     assert clean[1].customer_id == "17850" and clean[1].category == "Gifts"
     assert clean[2].quantity is None and clean[2].category == "Home & Decoration"
     assert clean[4].customer_id is None and clean[4].category == "Seasonal"
+
+
+def test_files_with_own_headers_line_breaks_and_null_tokens(spark):
+    # made-up files: reversed columns, a line break and quotes inside a value, missing values
+    folder = tempfile.mkdtemp(prefix="tillroll-csv-")
+    texts = {
+        "a.csv": 'country,customerid,description,invoiceno\nNorway,NA,"TWO\nLINES, ""SO""",1\n,,"",2\n',
+        "b.csv": "InvoiceNo,Shop,Description\n3,x,None\n",
+        "c.csv": "InvoiceNo,Description\n",
+    }
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="latin-1", newline="") as fh:
+            fh.write(text)
+    found = read_csv_records(spark, folder, null_tokens=NULL_TOKENS).orderBy("batch_file", "record_no").collect()
+    assert [(r.batch_file, r.record_no, r.InvoiceNo, r.Description, r.CustomerID, r.Country) for r in found] == [
+        ("a.csv", 1, "1", 'TWO\nLINES, "SO"', None, "Norway"),
+        ("a.csv", 2, "2", None, None, None),
+        ("b.csv", 1, "3", None, None, None),
+    ]
+    with pytest.raises(AnalysisException):
+        read_csv_records(spark, os.path.join(folder, "missing"))

@@ -132,3 +132,13 @@ def test_stopped_run_redone_with_fewer_lines_counts_each_line_once(spark, tmp_pa
     last = spark.read.parquet(f"{root}/dim_product").orderBy("run_id", ascending=False).limit(2).collect()
     found = {r.stock_code: (float(r.unit_price), r.description) for r in last}
     assert found == {"10001": (3.0, "ITEM 10001 1"), "10002": (6.0, "ITEM 10002 3")}
+
+
+def test_dashboard_refresh_replaces_its_files(spark, small_dir, tmp_path):
+    warehouse, out = str(tmp_path / "star"), tmp_path / "reports"
+    first = jobs.dashboard_refresh(spark, small_dir, warehouse, str(out)).collect()
+    again = {r.file_name: r for r in jobs.dashboard_refresh(spark, small_dir, warehouse, str(out)).collect()}
+    assert {r.file_name: r for r in first} == again
+    assert sorted(p.name for p in out.iterdir() if p.suffix == ".csv") == sorted(again)
+    assert again["kpis_summary.csv"].control_total == again["ca_monthly.csv"].control_total
+    assert again["customer_type.csv"].control_total is None

@@ -1,4 +1,4 @@
-"""Reports on invoices as baskets, on odd prices, and on how late lines change earlier figures."""
+"""Reports on invoices as baskets, and on how late lines change earlier figures."""
 
 from __future__ import annotations
 

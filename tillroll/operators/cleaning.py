@@ -146,6 +146,13 @@ def clean_lines(raw: DataFrame, keep_load_columns: bool = False) -> DataFrame:
     return _clean_columns(_keep_where(_parsed(raw), F.col("reason").isNull()), keep_load_columns)
 
 
+def priced_lines(raw: DataFrame) -> DataFrame:
+    """Clean lines together with those that only their zero or negative price keeps from being clean."""
+    priced = F.col("unit_price").isNotNull() & F.col("stock_code").rlike(STOCK_CODE_PATTERN)
+    odd_price = (F.col("reason") == "bad_price") & priced
+    return _clean_columns(_keep_where(_parsed(raw), F.col("reason").isNull() | odd_price), False)
+
+
 def _keep_where(df: DataFrame, cond: Column) -> DataFrame:
     # Keep the rows where ``cond`` holds by exploding a one-element array,
     # which drops the others. Unlike a filter, the optimizer does not push it

@@ -259,13 +259,14 @@ def rfm_current_from_lines(
 
 
 def dedupe_history(history: DataFrame) -> DataFrame:
-    """One row per (customer, analysis date): the latest written, best scores on ties.
+    """One row per (customer, analysis date): the latest written, best scores on ties, then the first segment by name.
 
-    A grouped ``max_by`` with partial aggregation; ``created_at`` is dropped.
+    A grouped ``min_by`` with partial aggregation; ``created_at`` is dropped.
     """
     payload = F.struct(*[c for c in SNAPSHOT_COLUMNS if c not in ("customer_code", "analysis_date")])
-    order = F.struct("created_at", "r_score", "f_score", "m_score")
-    kept = history.groupBy("customer_code", "analysis_date").agg(F.max_by(payload, order).alias("__row"))
+    falling = [(-c).alias(f"o{i}") for i, c in enumerate([F.unix_micros("created_at"), *map(F.col, ("r_score", "f_score", "m_score"))])]
+    order = F.struct(*falling, F.col("rfm_segment").isNull().alias("unnamed"), "rfm_segment", "recency_days", "frequency", "monetary")
+    kept = history.groupBy("customer_code", "analysis_date").agg(F.min_by(payload, order).alias("__row"))
     return kept.select("customer_code", "analysis_date", "__row.*").select(*SNAPSHOT_COLUMNS)
 
 
@@ -321,6 +322,41 @@ def segment_trend(merged: DataFrame) -> DataFrame:
     return grouped.withColumn("share", fraction(F.col("customers"), total))
 
 
+def revenue_by_segment_at_sale(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """Monthly revenue, orders and customers by the segment that each customer held at the sale.
+
+    That is the customer's last stored segment on or before the sale's day:
+    'Unknown' if it is NULL, 'Unscored' if nothing was stored by then, and
+    'Anonymous' without a customer. Later snapshots never change earlier months.
+    Each stored row holds until the customer's next one, so a sale meets one
+    row at most. Anonymous sales, often a large share, take no part in the join.
+    """
+    per = fact.where(~F.col("is_cancelled")).groupBy("date_id", "customer_id", "invoice_no").agg(
+        F.sum("total_amount").cast("decimal(38,4)").alias("amount")
+    )
+    by_date = Window.partitionBy("customer_code").orderBy("analysis_date")
+    held = dedupe_history(history).select(
+        "customer_code",
+        F.coalesce(F.col("rfm_segment"), F.lit("Unknown")).alias("held"),
+        F.col("analysis_date").alias("since"),
+        F.lead("analysis_date").over(by_date).alias("until"),
+    )
+    at_sale = (
+        (F.col("customer_id") == F.col("customer_code"))
+        & (F.col("date_id") >= F.col("since"))
+        & (F.col("until").isNull() | (F.col("date_id") < F.col("until")))
+    )
+    known = per.where(F.col("customer_id").isNotNull()).join(held, at_sale, "left").select(
+        *per.columns, F.coalesce(F.col("held"), F.lit("Unscored")).alias("rfm_segment")
+    )
+    anonymous = per.where(F.col("customer_id").isNull()).withColumn("rfm_segment", F.lit("Anonymous"))
+    return known.unionByName(anonymous).groupBy(F.trunc("date_id", "month").alias("month"), "rfm_segment").agg(
+        F.sum("amount").cast("decimal(38,4)").alias("revenue"),
+        F.count_distinct("invoice_no").alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+    )
+
+
 def apply_segments(customers: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Customer dimension with each customer's current segment, 'Unknown' if unscored."""
     seg = snapshot.select("customer_code", F.col("rfm_segment").alias("__seg"))

@@ -16,6 +16,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -71,7 +72,14 @@ def star_load(
     previous version. Returns the written fact rows.
     """
     root = warehouse or scratch_path(spark, "warehouse")
-    raw = read_invoice_lines(spark, tables_dir)
+    return load_star(read_invoice_lines(spark, tables_dir), root, as_of, augment_on, months, seed)
+
+
+def load_star(
+    raw: DataFrame, root: str, as_of: dt.date = AS_OF, augment_on: bool = True, months: int = 18, seed: int = 42
+) -> DataFrame:
+    """Clean the raw lines and write all star tables of :func:`star_load` from them below ``root``."""
+    spark = raw.sparkSession
     # One parsing pass: the parsed lines are written once, then counted and filtered.
     parsed = materialize(cleaning.parsed_lines(raw), "parsed-lines")
     counts = cleaning.counts_from_parsed(parsed).first().asDict()
@@ -196,7 +204,12 @@ def export_reports(
     (then code); earlier exports in ``out_dir`` are replaced.
     """
     root = out_dir or scratch_path(spark, "exports")
-    frames = report_frames(_unaugmented_star(spark, tables_dir, as_of), as_of)
+    counts = write_reports(report_frames(_unaugmented_star(spark, tables_dir, as_of), as_of), root)
+    return spark.createDataFrame(counts, "export_name string, row_count bigint")
+
+
+def write_reports(frames: dict[str, DataFrame], root: str) -> list[tuple[str, int]]:
+    """Write each report of ``EXPORTS`` as a file below ``root``; return names and row counts."""
     counts = []
     for export_name, view, cap in EXPORTS:
         df = frames[view]
@@ -207,7 +220,44 @@ def export_reports(
         rows = sinks.write_csv_report(df, f"{root}/{export_name}.csv")
         log.info("exported %s: %d rows", export_name, rows)
         counts.append((export_name, rows))
-    return spark.createDataFrame(counts, "export_name string, row_count bigint")
+    return counts
+
+
+#: The amount column of each exported report, added up as a control total.
+CONTROL_COLUMNS = {
+    "kpis_summary": "total_revenue",
+    "ca_monthly": "ca_month",
+    "ca_daily": "ca_day",
+    "top_products": "revenue",
+    "rfm_current": "monetary",
+    "ltv_cohort": "total_revenue",
+}
+
+
+def dashboard_refresh(
+    spark: SparkSession, tables_dir: str, warehouse: str | None = None, out_dir: str | None = None, as_of: dt.date = AS_OF
+) -> DataFrame:
+    """Refresh the dashboard end to end, and describe the published files.
+
+    Lines that arrived again in a later file are dropped, the others are cleaned and
+    loaded as the star, and the eight reports replace those of the last refresh
+    in ``out_dir``. The row count and control total of each come from the file as
+    written, so a cut or damaged file shows.
+    """
+    root, target = warehouse or scratch_path(spark, "warehouse"), out_dir or scratch_path(spark, "exports")
+    load_star(cleaning.drop_redelivered(read_invoice_lines(spark, tables_dir)), root, as_of, augment_on=False)
+    frames = report_frames(read_star(spark, root), as_of)
+    write_reports(frames, target)
+    described = []
+    for name, view, _ in EXPORTS:
+        fields = ", ".join(f"`{c}` string" for c in frames[view].columns)
+        written = spark.read.schema(fields).option("header", True).option("multiLine", True).option("escape", '"').csv(f"{target}/{name}.csv")
+        total = F.sum(F.col(CONTROL_COLUMNS[name]).cast("decimal(38,4)")) if name in CONTROL_COLUMNS else F.lit(None)
+        described.append(
+            written.agg(F.count(F.lit(1)).alias("row_count"), total.cast("decimal(38,4)").alias("control_total"))
+            .select(F.lit(f"{name}.csv").alias("file_name"), "row_count", "control_total")
+        )
+    return reduce(DataFrame.unionByName, described)
 
 
 # Incremental load -------------------------------------------------------------

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import augment, baskets, cleaning, measures, rfm, star, views
+from tillroll.operators import augment, baskets, cleaning, measures, prices, rfm, slices, star, views
 from tillroll.session import scratch_path
 from tillroll.sources import sinks
 from tillroll.sources.tables import read_invoice_lines, read_product_keys, read_rfm_history
@@ -302,6 +302,19 @@ def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.revenue_restatements(lines.withColumns({"date_id": F.to_date("invoice_date"), "total_amount": amount}))
 
 
+def price_outliers(spark: SparkSession, tables_dir: str, factor: int = 5, out_path: str | None = None) -> DataFrame:
+    """Lines priced far from their product's median per month and product; the lines are written to ``out_path``."""
+    lines = cleaning.priced_lines(read_invoice_lines(spark, tables_dir))
+    outliers = sinks.write_table(prices.outlying_lines(lines, factor), out_path or scratch_path(spark, "price-outliers"))
+    return prices.price_outliers(lines, outliers).orderBy("month", "stock_code")
+
+
+def revenue_by_segment_at_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue by the segment each customer held when the sale was made."""
+    found = rfm.revenue_by_segment_at_sale(_facts(spark, tables_dir), read_rfm_history(spark, tables_dir))
+    return found.orderBy("month", "rfm_segment")
+
+
 # Measures ---------------------------------------------------------------------
 
 
@@ -379,3 +392,12 @@ def active_customers(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_O
 def country_kpi_board(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Monthly revenue, change, orders and customers per country."""
     return measures.country_board(_facts(spark, tables_dir), as_of).orderBy("month", "country")
+
+
+def kpi_slices(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The measures by day, month, quarter and year, overall, by country and by product category."""
+    lines = _clean(spark, tables_dir)
+    categories = star.product_attributes(lines, with_price=False).select("stock_code", "category")
+    # one row for each product: adaptive execution broadcasts it if it is small
+    facts = star.sales_lines(lines).drop("category").join(categories, on="stock_code")
+    return slices.kpi_slices(facts, as_of)

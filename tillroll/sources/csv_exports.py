@@ -1,79 +1,103 @@
 """Reading point-of-sale CSV exports into the raw line layout.
 
-Exports are Latin-1 CSV files with a header row whose spelling varies
-(case, blanks, underscores). Every value is read as text, exactly as written.
-Each line gets its landing file (``batch_file``), the file's modification
-time (``loaded_at``) and a ``file_line`` that follows file name and position
-in the file, numbered with the distributed ranking (no single-task window).
+Exports are Latin-1 CSV files with a header row whose spelling (case, blanks,
+underscores) and column order vary from file to file. Values are read as text,
+exactly as written; quoted ones may hold commas, quotes and line breaks.
+
+A line break inside quotes looks like the end of a record, so a file cannot be
+read from its middle: each file is one task, and many files are read in
+parallel. Since a task then sees its files from the start, records are
+numbered while they are read, and nothing is sorted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tillroll.functions.ranking import row_positions
+from tillroll.operators.star import broadcast_if_small
 from tillroll.session import materialize
 from tillroll.sources.tables import EXPORT_COLUMNS
 
-# Header spellings are compared after trimming, lower-casing and removing
-# blanks and underscores: ' Invoice No', 'invoice_no' and 'InvoiceNo' match.
-_CANONICAL = {c.lower(): c for c in EXPORT_COLUMNS}
-
+#: Columns that a file may have, export columns and others.
+MOST_COLUMNS = 64
+#: Files up to which their headers are broadcast.
+BROADCAST_FILES = 100_000
+#: Texts that spreadsheets and data tools write for a missing value.
+NULL_TOKENS = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
 
-def _header_key(name: str) -> str:
-    return name.strip().lower().replace(" ", "").replace("_", "")
 
+def _header_key(name: Column) -> Column:
+    """Header spelling without case, blanks and underscores: ' Invoice No', 'invoice_no' and 'InvoiceNo' match."""
+    return F.regexp_replace(F.lower(name), r"[\s_]", "")
 
-def normalize_columns(df: DataFrame) -> DataFrame:
-    """Rename export columns to their canonical names, whatever the header spelling.
 
-    Columns that are not export columns keep their names; missing export
-    columns are added as NULL text so cleaning rejects or keeps lines by the
-    usual rules.
-    """
-    renamed = {}
-    for c in df.columns:
-        key = _header_key(c)
-        if key in _CANONICAL:
-            renamed[c] = _CANONICAL[key]
-    out = df.withColumnsRenamed(renamed)
-    for c in EXPORT_COLUMNS:
-        if c not in out.columns:
-            out = out.withColumn(c, F.lit(None).cast("string"))
-    return out
-
-
-def read_export_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
-    """Raw export lines from CSV files under ``path``, in the raw line layout.
+def read_csv_records(
+    spark: SparkSession, path: str, encoding: str = "ISO-8859-1", null_tokens: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per record of the CSV files under ``path``.
 
-    Columns: ``file_line``, the eight export columns as text, ``batch_file``
-    (file name) and ``loaded_at`` (file modification time). A missing path is
-    an error. Doubled quotes inside quoted values are read as one quote;
-    tokens such as 'NA' stay text.
+    Columns: ``batch_file`` (file name), ``record_no`` (position in the file, from 1, without
+    the header), the eight export columns as text, found by each file's own header,
+    ``file_path`` and ``loaded_at`` (file modification time). Empty fields, values equal to one
+    of ``null_tokens`` and columns that a file lacks are NULL. A missing path is an error.
     """
+    names = [f"c{i}" for i in range(MOST_COLUMNS)]
     raw = (
-        spark.read.option("header", True)
+        spark.read.schema(", ".join(f"{n} string" for n in names))
+        .option("multiLine", True)
         .option("encoding", encoding)
         .option("quote", '"')
         .option("escape", '"')
-        .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
+        .option("maxCharsPerColumn", -1)
         .csv(path)
     )
-    raw = normalize_columns(raw)
-    located = raw.select(
-        *[F.col(c).cast(T.StringType()).alias(c) for c in EXPORT_COLUMNS],
-        F.col("_metadata.file_name").alias("batch_file"),
-        F.col("_metadata.file_path").alias("__path"),
-        F.col("_metadata.file_block_start").alias("__block"),
-        F.col("_metadata.file_modification_time").alias("loaded_at"),
-        # Increases with the position inside each split of a file.
-        F.monotonically_increasing_id().alias("__pos"),
+    records = materialize(
+        raw.select(
+            F.array(*names).alias("fields"),
+            F.col("_metadata.file_name").alias("batch_file"),
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_modification_time").alias("loaded_at"),
+            # counts the records of a file without gaps, since one task reads all of it
+            F.monotonically_increasing_id().alias("at"),
+        ),
+        "csv-records",
+    )
+    headers = records.groupBy("file_path").agg(F.min("at").alias("header_at"), F.min_by("fields", "at").alias("header"))
+    spelled = F.transform("header", _header_key)
+    places = headers.select(
+        "file_path", "header_at", *(F.array_position(spelled, c.lower()).cast("int").alias(f"at_{c}") for c in EXPORT_COLUMNS)
+    )
+
+    def value(name: str) -> Column:
+        text = F.get("fields", F.col(f"at_{name}") - 1)
+        return F.when(~text.isin("", *null_tokens), text).alias(name)
+
+    return (
+        records.join(broadcast_if_small(places, BROADCAST_FILES), on="file_path")
+        .where(F.col("at") > F.col("header_at"))
+        .select("batch_file", (F.col("at") - F.col("header_at")).alias("record_no"), *map(value, EXPORT_COLUMNS), "file_path", "loaded_at")
+    )
+
+
+def read_export_csv(
+    spark: SparkSession, path: str, encoding: str = "ISO-8859-1", null_tokens: tuple[str, ...] = ()
+) -> DataFrame:
+    """Raw export lines from CSV files under ``path``, in the raw line layout.
+
+    The records of :func:`read_csv_records` with a ``file_line`` that counts through all files in
+    order of their paths.
+    """
+    records = read_csv_records(spark, path, encoding, null_tokens)
+    sizes = records.groupBy("file_path").agg(F.count(F.lit(1)).alias("records"))
+    # one row for each file
+    earlier = Window.orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("file_path", F.coalesce(F.sum("records").over(earlier), F.lit(0)).alias("start"))
+    return records.join(broadcast_if_small(starts, BROADCAST_FILES), on="file_path").select(
+        (F.col("start") + F.col("record_no")).alias("file_line"), *EXPORT_COLUMNS, "batch_file", "loaded_at"
     )
-    located = materialize(located, "csv-lines")
-    numbered = row_positions(located, ["__path", "__block", "__pos"], "file_line")
-    return numbered.select("file_line", *EXPORT_COLUMNS, "batch_file", "loaded_at")
