@@ -48,6 +48,18 @@ def test_redaction_masks_each_secret_once_and_keeps_the_rest(make_docs):
     assert out[1].score == "x" and secrets.redact_secrets(docs).columns == docs.columns
 
 
+def test_dense_texts_are_scanned_whole(make_docs):
+    n = 5000
+    docs = make_docs(["user_name: alice42 x token=abcdefgh12345 y " * n, "the mit license of x " * n])
+    found = {r.doc_id: r for r in secrets.find_secrets(docs).collect()}
+    assert len(found[1].strong_spans) == n and len(found[1].secret_spans) == 2 * n and found[2].secret_spans == []
+    assert [(s.start, s.end) for s in found[1].secret_spans[-2:]] == [(43 * n - 43, 43 * n - 25), (43 * n - 22, 43 * n - 3)]
+    clean = {r.doc_id: r.text for r in secrets.redact_secrets(docs).collect()}
+    assert clean[1] == "<secret> x <secret> y " * n
+    places = {r.doc_id: r.phrase_words for r in licenses.scan_licenses(docs).collect()}
+    assert places[2] == [5 * i + 1 for i in range(n)]
+
+
 def test_licence_phrases_and_rules(make_docs):
     texts = [
         "Released under the MIT License. mit-license!", "GNU Lesser General Public License v3", "Licensed under CC BY-NC 4.0.",

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.spans import match_spans
+from tillroll.llm.spans import match_spans, sweep
 
 #: A word: digits, letters a-z (any case) and everything beyond ASCII.
 ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -28,6 +28,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Phrases that are counted wherever they stand, whatever the rules decide.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+DETECTION = "struct<start:int,last:int,tier:int,label:string>"
+
 #: Words of which every rule needs one.
 GATES = ["licen", "spdx", "public domain", "copyleft", "creative commons"]
 
@@ -162,20 +164,20 @@ def _outermost(detections: Column) -> Column:
     one reaches as far; one running end for each tier decides that.
     """
     tiers = range(len(TIERS))
+    none = F.array().cast(f"array<{DETECTION}>")
 
-    def step(acc: Column, d: Column) -> Column:
+    def step(ends: Column, d: Column) -> tuple[Column, Column]:
         end = -d["last"]
-        reach = F.greatest(*(F.when(d["tier"] >= t, acc[f"end{t}"]).otherwise(-1) for t in tiers))
-        kept = F.when(reach >= end, acc["kept"]).otherwise(F.concat(acc["kept"], F.array(d)))
-        ends = (
-            F.when(d["tier"] == t, F.greatest(acc[f"end{t}"], end)).otherwise(acc[f"end{t}"]).alias(f"end{t}")
-            for t in tiers
+        reach = F.greatest(*(F.when(d["tier"] >= t, ends[f"end{t}"]).otherwise(-1) for t in tiers))
+        following = F.struct(
+            *(
+                F.when(d["tier"] == t, F.greatest(ends[f"end{t}"], end)).otherwise(ends[f"end{t}"]).alias(f"end{t}")
+                for t in tiers
+            )
         )
-        return F.struct(kept.alias("kept"), *ends)
+        return following, F.when(reach >= end, none).otherwise(F.array(d))
 
-    none = F.array().cast("array<struct<start:int,last:int,tier:int,label:string>>")
-    start = F.struct(none.alias("kept"), *(F.lit(-1).alias(f"end{t}") for t in tiers))
-    return F.aggregate(detections, start, step, lambda acc: acc["kept"])
+    return sweep(detections, F.struct(*(F.lit(-1).alias(f"end{t}") for t in tiers)), step, DETECTION)
 
 
 def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -192,8 +194,8 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
         gate = gate | low.contains(word)
     words = F.array_join(F.regexp_extract_all(F.translate(whole, UPPER, LOWER), F.lit(WORD), F.lit(0)), " ")
     phrase = r"(?<![^ ])(?:" + "|".join(PHRASES) + r")(?![^ ])"
-    before = lambda s: F.substring(F.col("_words"), 1, s["start"])
-    index = lambda s: F.length(before(s)) - F.length(F.replace(before(s), F.lit(" "), F.lit("")))
+    # counted in spaces, the start of a phrase is the number of its first word
+    spaces = lambda part: F.length(part) - F.length(F.replace(part, F.lit(" "), F.lit("")))
     names = F.create_map(*(F.lit(x) for pair in PHRASES.items() for x in pair))
     strings = F.array().cast("array<string>")
     confidence = F.array(*(F.lit(c) for _, c in TIERS))
@@ -201,9 +203,9 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     return (
         docs.withColumn("n_words", F.regexp_count(whole, F.lit(ANY_CASE_WORD)).cast("long"))
         .withColumn("_words", F.when(gate, words))
-        .withColumn("_places", F.when(open_text, match_spans(F.col("_words"), F.lit(phrase))))
+        .withColumn("_places", F.when(open_text, match_spans(F.col("_words"), F.lit(phrase), spaces)))
         .withColumn("_found", F.when(open_text, _outermost(_detections(F.col("_words")))))
-        .withColumn("phrase_words", F.coalesce(F.transform("_places", index), F.array().cast("array<int>")))
+        .withColumn("phrase_words", F.coalesce(F.transform("_places", lambda s: s["start"]), F.array().cast("array<int>")))
         .withColumn(
             "phrase_labels",
             F.coalesce(F.array_sort(F.array_distinct(F.transform("_places", lambda s: names[s["hit"]]))), strings),

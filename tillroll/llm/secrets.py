@@ -9,9 +9,8 @@ characters of each other: a random-looking string near an identifier, an
 identifier near a secret, an address near both.
 
 All work is done in built-in functions within the row. Parts are sorted by
-position and joined by two sweeps, one in each direction, that carry the
-nearest part of each type, so a text with many parts costs no more than
-sorting them.
+position and joined by sweeps in both directions that carry the nearest part
+of each type, so a text with many parts costs little more than sorting them.
 
 Null texts count as empty. Repeated rows and ties give the same result each
 time; other columns of the input are left as they are.
@@ -22,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.spans import match_spans, no_spans, replace_spans
+from tillroll.llm.spans import match_spans, no_spans, replace_spans, sweep
 
 ASSIGN = (
     r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
@@ -38,6 +37,8 @@ KINDS = ["assign", "access", "hex", "identifier", "endpoint", "linked"]
 #: Distance in characters within which parts of one credential stand.
 SCOPE = 300
 FOUND = "struct<start:int,kind:int,end:int>"
+#: A part with whether an identifier and a secret stand near it.
+NEAR = "struct<start:int,kind:int,end:int,by_id:boolean,by_secret:boolean>"
 
 
 def _of_kind(spans: Column, kind: str) -> Column:
@@ -65,57 +66,61 @@ def strong_spans(text: Column) -> Column:
 
 
 def linked_spans(text: Column, strong: Column, scope: int = SCOPE) -> Column:
-    """Weak parts near complementary parts, as an array of (start, kind, end)."""
-    number = {k: KINDS.index(k) for k in KINDS}
-    alone = lambda spans: F.filter(
-        spans, lambda s: ~F.exists(strong, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    )
-    weak = F.concat(
-        _of_kind(match_spans(text, F.lit(IDENTIFIER)), "identifier"),
-        _of_kind(match_spans(text, F.lit(ENDPOINT)), "endpoint"),
-        _of_kind(match_spans(text, F.lit(RANDOM)), "linked"),
-    )
-    parts = F.array_sort(F.concat(strong, alone(weak)))
+    """Weak parts near complementary parts, as an array of (start, kind, end).
 
-    far = F.lit(-(2**30))
+    Parts stand in order of their starts. Weak ones that overlap a strong one
+    are left out, then each gets what stands near it on either side.
+    """
+    number = {k: KINDS.index(k) for k in KINDS}
+    far = F.lit(2**30)
+    is_strong = lambda p: p["kind"] <= number["hex"]
     is_id = lambda p: p["kind"].isin(number["access"], number["identifier"])
     is_secret = lambda p: p["kind"].isin(number["assign"], number["hex"], number["linked"])
 
-    def sweep(items: Column, forward: bool) -> Column:
-        """Add to each part whether an identifier and a secret stand within the scope on one side."""
-
-        def step(acc: Column, p: Column) -> Column:
-            near, edge = (p["start"], p["end"]) if forward else (-p["end"], -p["start"])
-            row = F.struct(
-                p["start"].alias("start"), p["kind"].alias("kind"), p["end"].alias("end"),
-                (p["by_id"] | (near - acc["id"] <= scope)).alias("by_id"),
-                (p["by_secret"] | (near - acc["secret"] <= scope)).alias("by_secret"),
-            )
-            return F.struct(
-                F.concat(acc["rows"], F.array(row)).alias("rows"),
-                F.when(is_id(p), F.greatest(acc["id"], edge)).otherwise(acc["id"]).alias("id"),
-                F.when(is_secret(p), F.greatest(acc["secret"], edge)).otherwise(acc["secret"]).alias("secret"),
-            )
-
-        none = F.array().cast("array<struct<start:int,kind:int,end:int,by_id:boolean,by_secret:boolean>>")
-        start = F.struct(none.alias("rows"), far.alias("id"), far.alias("secret"))
-        return F.aggregate(items, start, step, lambda acc: acc["rows"])
-
-    bare = F.transform(
-        parts,
-        lambda p: F.struct(
+    def only(condition: Column, row: Column, kind: str) -> Column:
+        return F.when(condition, F.array(row)).otherwise(F.array().cast(f"array<{kind}>"))
+
+    def clear_of_next(next_start: Column, p: Column) -> tuple[Column, Column]:
+        clear = is_strong(p) | (next_start >= p["end"])
+        return F.when(is_strong(p), p["start"]).otherwise(next_start), only(clear, p, FOUND)
+
+    def from_left(acc: Column, p: Column) -> tuple[Column, Column]:
+        clear = is_strong(p) | (acc["reach"] <= p["start"])
+        following = F.struct(
+            F.when(is_strong(p), F.greatest(acc["reach"], p["end"])).otherwise(acc["reach"]).alias("reach"),
+            F.when(clear & is_id(p), F.greatest(acc["id"], p["end"])).otherwise(acc["id"]).alias("id"),
+            F.when(clear & is_secret(p), F.greatest(acc["secret"], p["end"])).otherwise(acc["secret"]).alias("secret"),
+        )
+        row = F.struct(
             p["start"].alias("start"), p["kind"].alias("kind"), p["end"].alias("end"),
-            F.lit(False).alias("by_id"), F.lit(False).alias("by_secret"),
-        ),
-    )
-    joined = sweep(F.reverse(sweep(bare, True)), False)
-    complete = F.filter(
-        joined,
-        lambda p: ((p["kind"] == number["linked"]) & p["by_id"])
-        | ((p["kind"] == number["identifier"]) & p["by_secret"])
-        | ((p["kind"] == number["endpoint"]) & p["by_id"] & p["by_secret"]),
+            (p["start"] - acc["id"] <= scope).alias("by_id"), (p["start"] - acc["secret"] <= scope).alias("by_secret"),
+        )
+        return following, only(clear, row, NEAR)
+
+    def from_right(acc: Column, p: Column) -> tuple[Column, Column]:
+        following = F.struct(
+            F.when(is_id(p), p["start"]).otherwise(acc["id"]).alias("id"),
+            F.when(is_secret(p), p["start"]).otherwise(acc["secret"]).alias("secret"),
+        )
+        by_id = p["by_id"] | (acc["id"] - p["end"] <= scope)
+        by_secret = p["by_secret"] | (acc["secret"] - p["end"] <= scope)
+        complete = (
+            F.when(p["kind"] == number["linked"], by_id)
+            .when(p["kind"] == number["identifier"], by_secret)
+            .when(p["kind"] == number["endpoint"], by_id & by_secret)
+        )
+        return following, only(complete, F.struct(p["start"], p["kind"], p["end"]).cast(FOUND), FOUND)
+
+    weak = F.concat(
+        _of_kind(match_spans(text, F.lit(IDENTIFIER)), "identifier"),
+        _of_kind(match_spans(text, F.lit(ENDPOINT)), "endpoint"),
+        _of_kind(match_spans(text, F.lit(RANDOM)), "linked"),
     )
-    return F.transform(complete, lambda p: F.struct(p["start"], p["kind"], p["end"]).cast(FOUND))
+    backwards = F.reverse(F.array_sort(F.concat(strong, weak)))
+    parts = F.reverse(sweep(backwards, far, clear_of_next, FOUND))
+    left = F.struct(F.lit(0).alias("reach"), (-far).alias("id"), (-far).alias("secret"))
+    right = F.struct(far.alias("id"), far.alias("secret"))
+    return sweep(F.reverse(sweep(parts, left, from_left, NEAR)), right, from_right, FOUND)
 
 
 def find_secrets(docs: DataFrame, text: str = "text", scope: int = SCOPE) -> DataFrame:
