@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import augment, baskets, cleaning, measures, prices, rfm, slices, star, views
+from tillroll.operators import augment, baskets, cleaning, measures, prices, returns, rfm, slices, star, views
 from tillroll.session import scratch_path
 from tillroll.sources import sinks
 from tillroll.sources.tables import read_invoice_lines, read_product_keys, read_rfm_history
@@ -302,6 +302,12 @@ def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.revenue_restatements(lines.withColumns({"date_id": F.to_date("invoice_date"), "total_amount": amount}))
 
 
+def return_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units of each cancellation by the sale they reverse, for identified customers."""
+    lines = cleaning.drop_redelivered(read_invoice_lines(spark, tables_dir))
+    return returns.allocate_returns(cleaning.clean_lines(lines))
+
+
 def price_outliers(spark: SparkSession, tables_dir: str, factor: int = 5, out_path: str | None = None) -> DataFrame:
     """Lines priced far from their product's median per month and product; the lines are written to ``out_path``."""
     lines = cleaning.priced_lines(read_invoice_lines(spark, tables_dir))
