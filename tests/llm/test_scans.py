@@ -81,6 +81,45 @@ def test_every_licence_rule_finds_its_own_label(make_docs):
     assert len(licenses.rules()) > 200
 
 
+def ways(parsed):
+    """Every text that a parsed expression of words matches, with repeated classes taken as one letter."""
+    out = [""]
+    for op, arg in parsed:
+        op = str(op)
+        if op == "LITERAL":
+            each = [chr(arg)]
+        elif op == "IN":
+            each = [chr(a) for o, a in arg if str(o) == "LITERAL"] or ["x"]
+        elif op == "BRANCH":
+            each = [w for branch in arg[1] for w in ways(branch)]
+        elif op == "SUBPATTERN":
+            each = ways(arg[3])
+        else:
+            assert op == "MAX_REPEAT"
+            each = [*([""] if arg[0] == 0 else []), *ways(arg[2])]
+        out = [a + b for a in out for b in each]
+    return out
+
+
+def test_every_way_to_name_a_licence_is_found(make_docs):
+    named = [(label, way) for label, (_, name) in licenses.LICENCES.items() for way in ways(re._parser.parse(name))]
+    rows = licenses.scan_licenses(make_docs([f"Foo,\n{way.replace(' ', chr(10)).upper()}." for _, way in named])).collect()
+    scores = {r.doc_id: r.license_score for r in rows}
+    assert [way for i, (_, way) in enumerate(named) if scores[i + 1] < 0.6] == []
+    missed = lambda way, keywords: not any(k in way for k in keywords.split("|"))
+    assert [(label, way) for label, way in named if missed(way, licenses.LICENCES[label][0])] == []
+
+
+def test_licences_named_without_the_word(make_docs):
+    texts = {
+        "Released under the GNU GPL v3": ("gpl-3.0", 0.9), "Distributed under Apache 2.0": ("apache-2.0", 0.9), "CC BY-SA 4.0": ("cc-by-sa-4.0", 0.6),
+        "Creative Commons Attribution 4.0 International": ("cc-by-4.0", 0.6), "the Expat License": ("mit", 0.6), "given to the public\ndomain": ("public-domain", 0.6),
+        "FreeBSD": ("bsd-2-clause", 0.6), "3-clause BSD": ("bsd-3-clause", 0.6), "CC0": ("cc0-1.0", 0.6), "MIT-0": ("mit-0", 0.6), "submit 0 accounts by post": (None, 0.0),
+    }
+    rows = sorted(licenses.scan_licenses(make_docs(list(texts))).collect(), key=lambda r: r.doc_id)
+    assert [(r.license_labels, r.license_score) for r in rows] == [([label] if label else [], score) for label, score in texts.values()]
+
+
 def test_surrogates_are_consistent_distinct_and_keep_the_format(make_docs):
     texts = [
         "write ann.lee7@mail.example.com or ANN.LEE7@MAIL.EXAMPLE.COM", "Call +1 (017) 555-7713 or 10.20.30.40.", None,

@@ -1,20 +1,22 @@
 """Detect software and content licences named in text by ordered signature rules.
 
 A rule is a regular expression over the text's words (lower case, joined by
-single spaces), gated by a keyword that must occur before the expression is
-tried. Rules come in tiers: an identifier tag is stronger than a sentence that
+single spaces), gated by keywords of which one must occur before the expression
+is tried. Rules come in tiers: an identifier tag is stronger than a sentence that
 grants a licence, which is stronger than a bare mention. Where one detection
 lies inside another of the same or a stronger tier, only the outer one counts,
 so "GNU Lesser General Public License" is not also reported as another GNU
 licence.
 
 Everything happens within the row. Texts without any gate word, nearly all of
-them, cost one substring search. Null and empty texts have no words and no
+them, cost one search. Null and empty texts have no words and no
 licences; repeated rows and ties give the same result every time.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,15 +25,14 @@ from tillroll.llm.spans import SPAN
 #: A word: digits, letters a-z (any case) and everything beyond ASCII.
 ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What stands between two words.
+GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: Phrases that are counted wherever they stand, whatever the rules decide.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Words of which every rule needs one.
-GATES = ["licen", "spdx", "public domain", "copyleft", "creative commons"]
-
-#: label: (keyword, how the licence is named, as an expression over words)
+#: label: (keywords of which every way to name the licence contains one, how it is named, as an expression over words)
 LICENCES = {
     "0bsd": ("bsd", r"(?:zero clause bsd|0 ?bsd|bsd zero clause)"),
     "afl-3.0": ("academic free", r"academic free licen[cs]e(?: v(?:ersion)? ?3(?: 0)?)?"),
@@ -48,17 +49,17 @@ LICENCES = {
     "bsl-1.0": ("boost", r"boost software licen[cs]e(?: (?:version )?1 0)?"),
     "busl-1.1": ("business source", r"business source licen[cs]e(?: (?:version )?1 1)?"),
     "cc0-1.0": ("cc0", r"(?:creative commons )?cc0(?: 1 0)?(?: universal)?"),
-    "cc-by-2.0": ("by", r"(?:cc|creative commons) (?:by|attribution) 2 0"),
-    "cc-by-3.0": ("by", r"(?:cc|creative commons) (?:by|attribution) 3 0"),
-    "cc-by-4.0": ("by", r"(?:cc by|creative commons attribution)(?: 4 0)?(?: international)?"),
-    "cc-by-sa-3.0": ("sa", r"(?:cc by sa|creative commons attribution share ?alike) 3 0"),
-    "cc-by-sa-4.0": ("sa", r"(?:cc by sa)(?: 4 0)?(?: international)?"),
-    "cc-by-nc-4.0": ("nc", r"(?:cc by nc)(?: 4 0)?(?: international)?"),
-    "cc-by-nd-4.0": ("nd", r"(?:cc by nd)(?: 4 0)?(?: international)?"),
-    "cc-by-nc-sa-4.0": ("nc sa", r"(?:cc by nc sa)(?: 4 0)?(?: international)?"),
-    "cc-by-nc-nd-4.0": ("nc nd", r"(?:cc by nc nd)(?: 4 0)?(?: international)?"),
-    "cc-by-sa": ("alike", r"creative commons attribution share ?alike(?: 4 0)?(?: international)?"),
-    "cc-by-nc": ("commercial", r"creative commons attribution non ?commercial(?: 4 0)?(?: international)?"),
+    "cc-by-2.0": ("cc by|cc attribution|creative commons", r"(?:cc|creative commons) (?:by|attribution) 2 0"),
+    "cc-by-3.0": ("cc by|cc attribution|creative commons", r"(?:cc|creative commons) (?:by|attribution) 3 0"),
+    "cc-by-4.0": ("cc by|creative commons", r"(?:cc by|creative commons attribution)(?: 4 0)?(?: international)?"),
+    "cc-by-sa-3.0": ("cc by sa|creative commons", r"(?:cc by sa|creative commons attribution share ?alike) 3 0"),
+    "cc-by-sa-4.0": ("cc by sa", r"(?:cc by sa)(?: 4 0)?(?: international)?"),
+    "cc-by-nc-4.0": ("cc by nc", r"(?:cc by nc)(?: 4 0)?(?: international)?"),
+    "cc-by-nd-4.0": ("cc by nd", r"(?:cc by nd)(?: 4 0)?(?: international)?"),
+    "cc-by-nc-sa-4.0": ("cc by nc sa", r"(?:cc by nc sa)(?: 4 0)?(?: international)?"),
+    "cc-by-nc-nd-4.0": ("cc by nc nd", r"(?:cc by nc nd)(?: 4 0)?(?: international)?"),
+    "cc-by-sa": ("creative commons", r"creative commons attribution share ?alike(?: 4 0)?(?: international)?"),
+    "cc-by-nc": ("creative commons", r"creative commons attribution non ?commercial(?: 4 0)?(?: international)?"),
     "cddl-1.0": ("common development", r"common development and distribution licen[cs]e(?: (?:version )?1 [01])?"),
     "cecill-2.1": ("cecill", r"cecill(?: [bc])?(?: free software)?(?: licen[cs]e)?(?: (?:version )?2(?: [01])?)?"),
     "cpal-1.0": ("common public attribution", r"common public attribution licen[cs]e"),
@@ -80,8 +81,8 @@ LICENCES = {
     "lgpl-3.0": ("lesser", r"(?:gnu )?lesser general public licen[cs]e(?: (?:version |v)?3(?: 0)?)?"),
     "lgpl-2.0": ("library general", r"(?:gnu )?library general public licen[cs]e(?: (?:version |v)?2(?: 0)?)?"),
     "lppl-1.3c": ("latex", r"latex project public licen[cs]e(?: (?:version )?1 3[ac]?)?"),
-    "mit": ("mit", r"(?:mit|expat|x11) licen[cs]e"),
-    "mit-0": ("mit", r"mit (?:no attribution|0)(?: licen[cs]e)?"),
+    "mit": ("mit|expat|x11", r"(?:mit|expat|x11) licen[cs]e"),
+    "mit-0": ("mit no attribution|mit 0", r"mit (?:no attribution|0)(?: licen[cs]e)?"),
     "mpl-1.1": ("mozilla", r"mozilla public licen[cs]e (?:version |v)?1 [01]"),
     "mpl-2.0": ("mozilla", r"mozilla public licen[cs]e(?: (?:version |v)?2 0)?"),
     "ms-pl": ("microsoft", r"microsoft public licen[cs]e"),
@@ -121,16 +122,25 @@ TIERS = [
 ]
 
 
+def gates() -> list[str]:
+    """Words of which every named licence has one: "licen", or a keyword of those that can be named without it."""
+    found = {"licen"}
+    for keywords, name in LICENCES.values():
+        if "licen" not in re.sub(r"\(\?:[^()]*\)\?", "", name):  # without its optional parts
+            found.update(keywords.split("|"))
+    return sorted(g for g in found if not any(other in g for other in found - {g}))
+
+
 def rules() -> list[tuple[str, int, str, str]]:
-    """Every rule as (label, tier, keyword, expression); identifier tags also match the label itself."""
+    """Every rule as (label, tier, keywords, expression); identifier tags also match the label itself."""
     out = []
     for tier, (frame, _) in enumerate(TIERS):
-        for label, (keyword, name) in LICENCES.items():
+        for label, (keywords, name) in LICENCES.items():
             tag = label.replace("-short", "")
             words = tag.replace("-", " ").replace(".", " ")
             if tier == 0:
-                keyword, name = "spdx", f"(?:{name}|{words}(?: only| or later)?)"
-            out.append((tag, tier, keyword, rf"(?<![^ ]){frame.format(name)}(?![^ ])"))
+                keywords, name = "spdx", f"(?:{name}|{words}(?: only| or later)?)"
+            out.append((tag, tier, keywords, rf"(?<![^ ]){frame.format(name)}(?![^ ])"))
     return out
 
 
@@ -161,11 +171,14 @@ def _detections(words: Column) -> Column:
     """All rules' matches in space-joined words as a sorted array of (start, last, tier, label); last is minus the end."""
     table = F.array(
         *(
-            F.struct(*(F.lit(v).alias(n) for n, v in zip(("label", "tier", "keyword", "rule"), r, strict=True)))
-            for r in rules()
+            F.struct(
+                F.lit(label).alias("label"), F.lit(tier).alias("tier"), F.lit(rule).alias("rule"),
+                F.array(*map(F.lit, keywords.split("|"))).alias("keywords"),
+            )
+            for label, tier, keywords, rule in rules()
         )
     )
-    tried = F.filter(table, lambda r: words.contains(r["keyword"]))
+    tried = F.filter(table, lambda r: F.exists(r["keywords"], lambda k: words.contains(k)))
     found = F.transform(
         tried,
         lambda r: F.transform(
@@ -209,10 +222,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     second holds the phrases' and the rules' labels) and ``license_score``.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    low = F.lower(whole)
-    gate = low.contains(GATES[0])
-    for word in GATES[1:]:
-        gate = gate | low.contains(word)
+    gate = whole.rlike("(?i)" + "|".join(g.replace(" ", GAP) for g in gates()))
     words = F.array_join(F.regexp_extract_all(F.translate(whole, UPPER, LOWER), F.lit(WORD), F.lit(0)), " ")
     phrase = r"(?<![^ ])(?:" + "|".join(PHRASES) + r")(?![^ ])"
     before = lambda s: F.substring(F.col("_words"), 1, s["start"])
