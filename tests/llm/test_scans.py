@@ -140,6 +140,29 @@ def test_surrogates_are_consistent_distinct_and_keep_the_format(make_docs):
     assert [out[i].n_surrogates for i in (1, 2, 3, 7)] == [2, 2, 0, 0]
 
 
+def test_names_are_replaced_without_their_title_too(make_docs):
+    texts = [
+        "Smith came. Mr. John Smith called. Smith's wife and John said SMITH, not Smithson or a smith.", "Prof. Dr. Smith met Dr. Jane O'Brien",
+        "Mrs. Jane O'Brien's car: O'Brien sold it", "Smith alone", "Herr Dr. Weber ruft an, Weber@mail.example.com", "O’Mr. Smith",
+    ]
+    out = {r.doc_id: r for r in pii.replace_personal_data(make_docs(texts), "k").collect()}
+    pattern = r"(\w+) came\. Mr\. (\w+) (\w+) called\. (\w+)'s wife and (\w+) said (\w+), not Smithson or a smith\."
+    before, given, surname, owner, again, loud = re.fullmatch(pattern, out[1].text).groups()
+    assert before == surname == owner == loud.capitalize() != "Smith" and again == given != "John" and out[1].n_surrogates == 5
+    other, jane, brien = re.fullmatch(r"Prof\. Dr\. (\w+) met Dr\. (\w+) (\w+)", out[2].text).groups()
+    assert other == surname and out[3].text == f"Mrs. {jane} {brien}'s car: {brien} sold it" and jane.endswith("na")
+    assert (out[4].text, out[4].n_surrogates) == ("Smith alone", 0)
+    assert len(out) == len(texts)
+    assert "Weber" not in out[5].text and re.fullmatch(r"Herr Dr\. \w+ ruft an, \w+@[\w.]+", out[5].text)
+
+
+def test_phone_numbers_get_one_surrogate_however_written(make_docs):
+    texts = ["555-123-4567", "555.123.4567", "555 123 4567", "version 1.555.123.4567 or 12345 123 4567"]
+    out = {r.doc_id: r.text for r in pii.replace_personal_data(make_docs(texts), "k").collect()}
+    digits = out[1].replace("-", "")
+    assert digits != "5551234567" and out[2] == f"{digits[:3]}.{digits[3:6]}.{digits[6:]}" and out[3] == out[2].replace(".", " ")
+
+
 def test_many_surrogates_do_not_collide(spark):
     rows = spark.range(3000).selectExpr("'digits' AS kind", "lpad(id, 4, '0') AS value")
     drawn = pii.draw_surrogates(rows, "k").toPandas()

@@ -8,6 +8,11 @@ however it is written. It keeps the format: separators, digit and letter
 positions, letter case, script, the gender that a title tells, and the check
 digit of card numbers.
 
+A name is known by a title before it. Its parts are then replaced wherever
+they stand capitalised in the same text, with or without a title. After a
+title that tells no gender, a first name has the gender that other titles in
+the corpus give it.
+
 Draws are checked: no two originals share a surrogate, and no surrogate is
 itself an original that occurs in the corpus. Colliding draws are repeated
 with the next attempt number until none is left (``ATTEMPTS`` at most, which
@@ -25,17 +30,25 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.spans import once
 from tillroll.session import materialize
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 IP = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"
-PHONE = r"(?<!\w)(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])"
+PHONE = r"(?<!\w)(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)|(?<![\w-]|\d\.)(?:1[ .-])?\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}(?![\w-]|\.\d)"
 CARD = r"(?<!\w)(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{13,19})(?!\w)"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
-MALE_TITLE = r"Mr|Herr|Monsieur|Señor|Sr|г-н|господин"
-FEMALE_TITLE = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|г-жа|госпожа"
-NAME = rf"(?<![\p{{L}}-])(?:{MALE_TITLE}|{FEMALE_TITLE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
+MALE_TITLE = r"Mr|Mister|Sir|Herrn?|Monsieur|M(?=\.)|Señor|Sr|Don|г-н|господин"
+FEMALE_TITLE = r"Mrs|Ms|Miss|Madam|Lady|Dame|Frau|Fräulein|Madame|Mme|Mademoiselle|Mlle|Señora|Sra|Señorita|Srta|Doña|Dra|г-жа|госпожа"
+OTHER_TITLE = r"Mx|Dr|Doctor|Prof|Professor|Rev|Reverend|Doktor|Docteur|Professeur|Profesor|[Дд]-р|[Дд]октор|[Пп]рофессор"
+TITLE = rf"(?:{MALE_TITLE}|{FEMALE_TITLE}|{OTHER_TITLE})(?![\p{{L}}-])"
+TITLES = rf"(?:{TITLE}\.? ){{1,4}}"
+#: A capitalised word of two letters or more, without the ending 's.
+WORD = r"\p{Lu}(?:\p{L}++|(?=['’]\p{L}{2}))(?:['’-](?!s(?!\p{L}))\p{L}++){0,3}"
+NAME = rf"(?<![\p{{L}}-]){TITLES}(?!{TITLE}){WORD}(?: (?!{TITLE}){WORD})?"
 ANY = "|".join((EMAIL, IP, PHONE, CARD, SOCIAL, NAME))
+#: The same and every capitalised word, for texts in which names are known.
+ANY_OR_WORD = rf"{ANY}|(?<![\p{{L}}\p{{N}}_]){WORD}(?![\w.%+-]*+@)"
 
 #: Syllables and endings of made-up names, by script.
 SYLLABLES = {
@@ -61,10 +74,14 @@ def _kind(hit: Column) -> Column:
 
 
 def _units(hit: Column) -> Column:
-    """The parts of a written entity that get a surrogate each, as (kind, canonical form)."""
+    """The parts of a written entity that get a surrogate each, as (kind, canonical form).
+
+    The kind of a first name is its gender, or "given" if no title tells it.
+    """
     unit = lambda kind, value: F.struct(F.lit(kind).alias("kind") if isinstance(kind, str) else kind.alias("kind"), value.alias("value"))
-    words = F.split(F.regexp_replace(hit, r"^\S+ ", ""), " ")
-    gender = F.when(hit.rlike(rf"^(?:{FEMALE_TITLE})\b"), "female").otherwise("male")
+    words = F.split(F.regexp_replace(hit, f"^{TITLES}", ""), " ")
+    told = lambda titles: hit.rlike(rf"^(?:{TITLE}\.? )*(?:{titles})\.? ")
+    gender = F.when(told(FEMALE_TITLE), "female").when(told(MALE_TITLE), "male").otherwise("given")
     low = F.lower(hit)
     return (
         F.when(_kind(hit) == "name", F.when(
@@ -167,39 +184,73 @@ def _written(hit: Column, parts: Column) -> Column:
         ).otherwise(F.struct(F.concat(acc["out"], c).alias("out"), acc["i"].alias("i"))),
         lambda acc: acc["out"],
     )
-    name = F.concat(F.regexp_extract(hit, r"^\S+ ", 0), F.initcap(F.array_join(parts, " ")))
+    name = F.concat(F.regexp_extract(hit, f"^{TITLES}", 0), F.initcap(F.array_join(parts, " ")))
     out = F.when(_kind(hit).isin("email", "ip"), joined).when(_kind(hit) == "name", name).otherwise(digits)
     return F.when((F.upper(hit) == hit) & (F.lower(hit) != hit), F.upper(out)).otherwise(out)
 
 
+def _entities(whole: Column) -> Column:
+    """Everything that ``_pattern`` finds in a text, as (hit, part).
+
+    ``part`` is the kind of name that a word without a title is part of, null
+    for a word that is none, and empty for all other entities.
+    """
+
+    def name_parts(hits: Column) -> Column:
+        titled = F.filter(hits, lambda h: h.rlike(f"^{TITLES}"))
+        parts = F.transform(titled, lambda h: F.transform(_units(h), lambda u: F.concat_ws("|", u["kind"], u["value"])))
+        return F.array_distinct(F.flatten(parts))
+
+    def judge(hits: Column, names: Column) -> Column:
+        part = lambda h: F.coalesce(*(
+            F.when(F.array_contains(names, F.concat(F.lit(f"{kind}|"), F.lower(h))), kind) for kind in ("surname", "female", "male", "given")
+        ))
+        return F.transform(hits, lambda h: F.struct(h.alias("hit"), F.when(h.rlike(f"^{WORD}$"), part(h)).otherwise("").alias("part")))
+
+    found = F.regexp_extract_all(whole, _pattern(whole), F.lit(0))
+    return once(found, lambda hits: once(name_parts(hits), lambda names: judge(hits, names)))
+
+
+def _pattern(whole: Column) -> Column:
+    return F.when(whole.rlike(NAME), ANY_OR_WORD).otherwise(ANY)
+
+
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """All rows with personal data in ``text`` replaced, and ``n_surrogates``, the number of replacements."""
     whole = F.col(text)
     likely = whole.contains("@") | whole.rlike(r"\d[\d.() -]{6}") | whole.rlike(NAME)
-    hits = F.when(likely, F.regexp_extract_all(whole, F.lit(ANY), F.lit(0)))
+    hits = F.when(likely, _entities(whole))
     rows = docs.select(F.struct("*").alias("row"), whole.alias("whole"), hits.alias("hits"))
-    plain = rows.where(F.coalesce(F.size("hits"), F.lit(0)) <= 0)
-    found = rows.where(F.size("hits") > 0).withColumn("key", F.xxhash64("whole"))
+    personal = F.coalesce(F.exists("hits", lambda h: h["part"].isNotNull()), F.lit(False))
+    plain = rows.where(~personal)
+    found = rows.where(personal).withColumn("key", F.xxhash64("whole"))
 
     # equal texts have equal entities, so copies of a text are looked up once
-    entities = materialize(found.select("key", F.explode("hits").alias("hit")).distinct(), "pii-entities")
-    written = entities.select("hit").distinct().select("hit", F.posexplode(_units(F.col("hit"))).alias("at", "unit"))
-    written = written.select("hit", "at", "unit.kind", "unit.value")
+    each = found.select("key", F.explode(F.filter("hits", lambda h: h["part"].isNotNull())).alias("hit"))
+    entities = materialize(each.select("key", "hit.hit", "hit.part").distinct(), "pii-entities")
+    word = F.array(F.struct(F.col("part").alias("kind"), F.lower("hit").alias("value")))
+    units = F.when(F.col("part") == "", _units(F.col("hit"))).otherwise(word)
+    written = entities.select("hit", "part").distinct().select("hit", "part", F.posexplode(units).alias("at", "unit"))
+    written = written.select("hit", "part", "at", "unit.kind", "unit.value")
+    genders = written.where(F.col("kind").isin("male", "female")).groupBy("value").agg(F.min("kind").alias("gender"))
+    given = written.where("kind = 'given'").join(genders, "value", "left").withColumn("kind", F.coalesce("gender", F.lit("male")))
+    written = written.where("kind <> 'given'").unionByName(given.drop("gender"))
     lookup = (
         written.join(draw_surrogates(written, key), ["kind", "value"])
-        .groupBy("hit")
+        .groupBy("hit", "part")
         .agg(F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("parts"))
-        .select("hit", _written(F.col("hit"), F.transform("parts", lambda p: p["surrogate"])).alias("surrogate"))
+        .select("hit", "part", _written(F.col("hit"), F.transform("parts", lambda p: p["surrogate"])).alias("surrogate"))
     )
     known = (
-        entities.join(lookup, "hit").groupBy("key")
+        entities.join(lookup, ["hit", "part"]).groupBy("key")
         .agg(F.map_from_entries(F.collect_list(F.struct("hit", "surrogate"))).alias("known"))
     )
     pieces = F.zip_with(
-        F.split(F.col("whole"), F.lit(ANY), -1), F.col("hits"),
-        lambda gap, hit: F.concat(gap, F.coalesce(F.col("known")[hit], F.lit(""))),
+        F.split(F.col("whole"), _pattern(F.col("whole")), -1), F.col("hits"),
+        lambda gap, hit: F.concat(gap, F.coalesce(F.when(hit["part"].isNotNull(), F.col("known")[hit["hit"]]), hit["hit"], F.lit(""))),
     )
-    changed = found.join(known, "key").select("row", F.array_join(pieces, "").alias("whole"), F.size("hits").alias("n"))
+    count = F.size(F.filter("hits", lambda h: h["part"].isNotNull()))
+    changed = found.join(known, "key").select("row", F.array_join(pieces, "").alias("whole"), count.alias("n"))
     both = plain.select("row", "whole", F.lit(0).alias("n")).unionByName(changed)
     return both.select(
         *(F.col("whole").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns), F.col("n").alias("n_surrogates")
