@@ -140,6 +140,23 @@ def test_page_text_layout():
     ]
 
 
+def test_text_ends_an_open_head():
+    head = "<html><head><title>t</title> <style>s</style> "
+    assert pages.page_text(head + "plain <b>bold</b><p>block") == "plain bold\n\nblock"
+    assert pages.page_text(head + "<font>one</font> <a>two</a><br>three") == "one two\nthree"
+    assert pages.page_text(head + "<meta name=a><script>x</script></head><body>shown") == "shown"
+
+
+def test_deeply_nested_elements_stay_hidden_and_close_in_order():
+    deep = "<div>" * 300
+    inner = "<script>x</script><style>y</style><span hidden>z<b>z</b>z</span><div>a</div>b<table><tr><td>c<td>d</table>"
+    assert pages.page_text(deep + inner + "</div>" * 300 + "end").split() == ["a", "b", "c", "d", "end"]
+    assert pages.page_text(deep + "a<div hidden>x</div>b") == "ab"
+    outer = "<div hidden>" + deep + "x" + "</div>" * 300 + "still hidden</div>shown"
+    assert pages.page_text(outer) == "shown"
+    assert pages.page_text("<b>" * 50000 + "<p>a</i>" * 50000).split() == ["a"] * 50000
+
+
 def test_page_text_of_odd_pages(spark):
     odd = [None, "", "plain", "<", "<div" * 50, "</p></table>x", "<p>" * 3000 + "deep", "<table><td>a<table><td>b</table></table>", "<!-- x"]
     frame = spark.createDataFrame([(i, h, "old") for i, h in enumerate(odd)], "page_id long, html string, text string")

@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -25,6 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HIDDEN = set("head script style template noscript iframe object svg math canvas audio video datalist select title meta link".split())
+#: Elements that may stand in a head; any other one, or text, ends it.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCK = set(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 "
@@ -50,7 +54,7 @@ IMPLIED_ENDS = {
 SCOPES = {"td", "th", "table", "button", "caption", "object"}
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 SPACES = re.compile(r"[ \t\n\r\f]+")
-#: Depth beyond which elements are kept as siblings.
+#: Depth beyond which the content of visible elements stands beside them, not in them.
 DEEPEST = 200
 
 
@@ -69,25 +73,46 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html")
         self.open = [self.root]
+        self.tags = ["html"]  # of the open elements
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where each tag is open, the root aside
+
+    def _last(self, tags: set[str]) -> int:
+        """Place of the innermost open element of ``tags``, 0 if there is none."""
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+
+    def _close(self, place: int) -> None:
+        """End the open element at ``place`` and all within it."""
+        while len(self.open) > place:
+            node, tag = self.open.pop(), self.tags.pop()
+            self.places[tag].pop()
+            if len(self.open) >= DEEPEST and not node.hidden:
+                self._part(tag)
+
+    def _part(self, tag: str) -> None:
+        """Keep what stands before and after the edge of a too deep element apart."""
+        if tag in BLOCK or tag == "tr":
+            self.open[-1].children.append(Node("div"))
+        elif tag in {"td", "th"}:
+            self.open[-1].children.append(" ")
 
     def _end(self, tags: set[str], limits: set[str]) -> None:
         """End the outermost open element of ``tags`` that is not beyond one of ``limits``."""
-        found = None
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in limits:
-                break
-            if self.open[i].tag in tags:
-                found = i
-        if found:
-            del self.open[found:]
+        floor = self._last(limits)
+        inside = [places[i] for t in tags if (places := self.places[t]) and (i := bisect_right(places, floor)) < len(places)]
+        if inside:
+            self._close(min(inside))
+
+    def _end_head(self) -> None:
+        if self.tags[-1] == "head":
+            self._close(len(self.open) - 1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in IMPLIED_ENDS:
             self._end(*IMPLIED_ENDS[tag])
         if tag in BLOCK:
             self._end({"p"}, SCOPES)
-            if self.open[-1].tag == "head":
-                self.open.pop()
+        if tag not in IN_HEAD:
+            self._end_head()
         values = dict(attrs) if attrs else {}
         hidden = tag in HIDDEN or "hidden" in values or bool(INVISIBLE.search(values.get("style") or ""))
         first = values.get("start") or ""
@@ -95,8 +120,15 @@ class TreeBuilder(HTMLParser):
         self.open[-1].children.append(node)
         if tag == "img" and not hidden and values.get("alt"):
             node.children.append(values["alt"])
-        if tag not in VOID and len(self.open) < DEEPEST:
-            self.open.append(node)
+        if tag in VOID:
+            return
+        if len(self.open) >= DEEPEST and not hidden:
+            self._part(tag)
+            node = Node(tag)
+            node.children = self.open[-1].children
+        self.places[tag].append(len(self.open))
+        self.open.append(node)
+        self.tags.append(tag)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a slash does not close an HTML element
@@ -105,14 +137,13 @@ class TreeBuilder(HTMLParser):
         if tag == "br":
             self.open[-1].children.append(Node("br"))
         limits = {"table"} if tag not in {"table", "body", "html"} else set()
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag == tag:
-                del self.open[i:]
-                return
-            if self.open[i].tag in limits:
-                return
+        place = self._last({tag})
+        if place > self._last(limits):
+            self._close(place)
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\r\f"):
+            self._end_head()
         self.open[-1].children.append(data)
 
 
