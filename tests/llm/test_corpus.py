@@ -175,6 +175,14 @@ def test_quality_scores_learn_from_document_labels(spark, prose):
     assert np.mean([(scores[i] > 0.5) == (i % 3 != 0) for i in held]) > 0.9
 
 
+def test_a_text_has_the_same_features_after_any_other():
+    for text in (b"word", b"one two two", b" led by a blank", b"", b"long " * 2000):
+        alone, _ = quality.encode([text])
+        for other in (b"no blank at the end", b"blank at the end ", b"", b"word"):
+            both, counts = quality.encode([other, text, other])
+            assert np.array_equal(both[counts[0] : counts[0] + counts[1]], alone)
+
+
 def test_quality_scores_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     model = quality.train(docs, spark.createDataFrame([], "doc_id long, quality int"), "quality")

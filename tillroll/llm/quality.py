@@ -62,7 +62,9 @@ def encode(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
     # words by a short hash of their letters; a word equal to one of the two before it is a repeat
     blank = data <= 0x20
-    begins = np.flatnonzero(~blank & np.concatenate(([True], blank[:-1])))
+    apart = np.concatenate(([True], blank[:-1]))
+    apart[starts[sizes > 0]] = True  # a text's first word does not go on from the text before
+    begins = np.flatnonzero(~blank & apart)
     where = passage[begins]
     sums = np.concatenate(([0], np.cumsum((data.astype(np.int64) * 2654435761 + 97) % 1000003 * ~blank)))
     words = sums[np.append(begins[1:], len(data))[: len(begins)]] - sums[begins]
