@@ -1,4 +1,4 @@
-"""Shared fixtures: a local Spark session, the table folders and a DuckDB twin.
+"""Shared fixtures: a local Spark session and the table folders.
 
 The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 ``TEST_DATA_DIR`` environment variable.
@@ -6,19 +6,12 @@ The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 
-import duckdb
-import pandas as pd
 import pytest
 
 from tillroll.session import build_session
 
-TABLES = ("invoice_lines", "rfm_history", "product_keys")
-
 
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -44,60 +37,3 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     return data_dir("sf0.01")
-
-
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.sql("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{path}'")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        return None if math.isnan(v) else v
-    if isinstance(v, decimal.Decimal):
-        return float(v)
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        return v.item()
-    return v
-
-
-def rows_of(records: list[dict], cols: list[str]) -> list[tuple]:
-    return sorted(
-        (tuple(_norm(r[c]) for c in cols) for r in records),
-        key=lambda t: tuple((x is None, str(x)) for x in t),
-    )
-
-
-def _close(a, b) -> bool:
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
-    return a == b
-
-
-def assert_same_rows(df, con: duckdb.DuckDBPyConnection, sql: str) -> int:
-    """The Spark result equals the DuckDB result as a multiset of rows."""
-    got_pdf = df.toPandas()
-    cols = list(got_pdf.columns)
-    want_rel = con.sql(sql)
-    want_cols = want_rel.columns
-    assert set(want_cols) == set(cols), (cols, want_cols)
-    want = [dict(zip(want_cols, r)) for r in want_rel.fetchall()]
-    got = got_pdf.astype(object).where(got_pdf.notna(), None).to_dict("records")
-    a, b = rows_of(got, cols), rows_of(want, cols)
-    assert len(a) == len(b), (len(a), len(b))
-    bad = [(x, y) for x, y in zip(a, b) if not all(_close(p, q) for p, q in zip(x, y))]
-    assert not bad, bad[:3]
-    return len(a)

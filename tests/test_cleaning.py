@@ -8,7 +8,7 @@ import decimal
 import pandas as pd
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from duckdb_twin import assert_same_rows, duck
 from tillroll.operators import cleaning
 from tillroll.sources.tables import EXPORT_COLUMNS, INVOICE_LINES_SCHEMA, read_invoice_lines
 

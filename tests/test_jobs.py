@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from duckdb_twin import assert_same_rows, duck
 from tillroll.operators import cleaning, star
 from tillroll.plans import jobs
 from tillroll.sources.tables import read_invoice_lines

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from duckdb_twin import assert_same_rows, duck
 from tillroll.operators import augment, cleaning, measures, rfm, star, views
 from tillroll.plans import jobs, retail
 

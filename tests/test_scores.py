@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from duckdb_twin import assert_same_rows, duck
 from tillroll.functions.rules import segment_of
 from tillroll.operators import rfm, star
 from tillroll.plans.retail import _facts

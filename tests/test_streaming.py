@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from duckdb_twin import assert_same_rows, duck
 from tillroll.operators import cleaning, views
 from tillroll.sources.tables import read_invoice_lines
 from tillroll.streaming import lines as streams
