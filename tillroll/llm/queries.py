@@ -12,7 +12,21 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import licenses, mixing, neighbours, packing, pages, pii, quality, repetition, secrets, simhash
+from tillroll.llm import (
+    chat,
+    licenses,
+    mixing,
+    neighbours,
+    packing,
+    pages,
+    periodic,
+    pii,
+    quality,
+    repetition,
+    secrets,
+    simhash,
+    whitening,
+)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -102,3 +116,65 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality.train(docs, labels.where(~out), "quality")
     scored = quality.score_documents(docs, model)
     return scored.select("doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four strongest whitened components of every vector, with how well the fit did."""
+    rows, fit = whitening.fixed_point_vectors(read_table(spark, tables_dir, "embeddings"))
+    model = whitening.fit_whitening(fit, components=4)
+    if model is None:
+        columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], columns)
+    exact = lambda value: F.lit(value).cast("decimal(20,0)")
+    apart = F.zip_with("x", F.array(*map(exact, model.sums)), lambda x, s: x.cast("decimal(20,0)") * exact(model.n) - s)
+    # null where the sum of squares exceeds a long
+    deviation = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"))
+    shares = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances))
+    return (
+        whitening.whiten(rows, model)
+        .select("vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(model.n).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(shares, F.col("place")).alias("explained"),
+            F.lit(whitening.identity_error(fit, model)).alias("identity_error"),
+        )
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one with most periods, and digests of all runs and of the text without them."""
+    more_periods = lambda a, b: F.coalesce(b["length"] * a["period"] > a["length"] * b["period"], F.lit(True))
+    best = F.aggregate("runs", F.lit(None).cast(periodic.RUN), lambda a, b: F.when(more_periods(a, b), b).otherwise(a))
+    line = lambda r: F.concat(F.concat_ws(",", *(r[c].cast("string") for c in ("start", "length", "period"))), F.lit("\n"))
+    found = periodic.find_runs(docs.select("doc_id", "text")).withColumn("best", best)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Turns and learned text of every conversation, read back from its training text."""
+    whole = chat.format_conversations(turns).select(
+        "conv_id", chat.whole_text(F.col("segments")).alias("formatted"), chat.learned_text(F.col("segments")).alias("learned")
+    )
+    back = whole.withColumn("turns", chat.read_turns(F.col("formatted")))
+    said = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
