@@ -29,17 +29,17 @@ def test_segment_rule_shares(spark):
     }
 
 
-def test_scores_with_many_ranges_match_sql(spark, medium_dir):
+def test_scores_with_narrowed_cuts_match_sql(spark, medium_dir):
     base = rfm.rfm_base(_facts(spark, medium_dir))
-    scores = rfm.rfm_scores(base, ranges=40)
+    scores = rfm.rfm_scores(base, sample=150)
     assert_same_rows(scores, duck(medium_dir), rfm.RFM_SCORES_SQL)
 
 
-def test_current_view_with_many_ranges_matches_sql(spark, medium_dir):
+def test_current_view_with_narrowed_cuts_matches_sql(spark, medium_dir):
     from tillroll.plans.retail import _clean
 
     lines = _clean(spark, medium_dir)
-    view = rfm.rfm_current(star.sales_lines(lines), star.dim_customer(lines), ranges=40)
+    view = rfm.rfm_current(star.sales_lines(lines), star.dim_customer(lines), sample=150)
     assert_same_rows(view, duck(medium_dir), rfm.RFM_CURRENT_SQL)
 
 

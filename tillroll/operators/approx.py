@@ -10,12 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.numeric import quintile_bucket
-from tillroll.functions.ranking import value_ranks
 from tillroll.operators.measures import covering_months
+from tillroll.operators.rfm import rfm_scores
 from tillroll.operators.star import DEFAULT_AS_OF
 from tillroll.operators.views import sales
 from tillroll.session import materialize
@@ -68,51 +67,12 @@ def approx_top_products(fact: DataFrame, share: float = 0.0075, k: int = 400, tr
     return items.where(F.col("est_lines") >= F.col("n") * F.lit(share)).select("stock_code", "est_lines")
 
 
-def _quintile(df: DataFrame, value: Column, code: Column) -> Column:
-    """Score 1..5 by approximate quintiles of (``value``, ``code``) over all rows.
-
-    The first pass gives the four values at the edges and how many rows lie
-    below and on each. Many customers can share such a value, so a second pass
-    places the edge among them by their code. Both passes read every row and
-    keep summaries of fixed size.
-    """
-    shares = [j / 5 for j in range(1, 5)]
-    rows = df.select(value.alias("v"), code.alias("c"))
-    edges = rows.agg(F.percentile_approx("v", shares, QUANTILE_ACCURACY)).first()[0]
-    if not edges:
-        return F.lit(1)
-    sums = [f for e in edges for f in (F.count_if(F.col("v") < F.lit(e)), F.count_if(F.col("v") == F.lit(e)))]
-    n, *counts = rows.agg(F.count(F.lit(1)), *sums).first()
-    within = [
-        min(1.0, max(0.0, (share * (n - 1) + 1 - below) / equal))
-        for share, below, equal in zip(shares, counts[::2], counts[1::2], strict=True)
-    ]
-    codes = rows.agg(
-        *(F.percentile_approx(F.when(F.col("v") == F.lit(e), F.col("c")), p, QUANTILE_ACCURACY) for e, p in zip(edges, within))
-    ).first()
-    score = F.lit(1)
-    for edge, last in zip(edges, codes, strict=True):
-        score = score + F.when((value > F.lit(edge)) | ((value == F.lit(edge)) & (code > F.lit(last))), 1).otherwise(0)
-    return score.cast("int")
-
-
 def approx_rfm_scores(base: DataFrame) -> DataFrame:
-    """Quintile scores from approximate quantiles instead of exact global positions.
+    """Quintile scores from approximate cuts instead of exact ones.
 
-    Frequency and monetary (ties broken by the first six characters of the
-    customer code) use four literal edges each, so scoring is a single narrow
-    pass. An edge is off by at most ``1 / QUANTILE_ACCURACY`` of all customers.
-    Recency is ranked on its value histogram, which has at most one row per
-    day of history and so stays small at any customer count.
+    The customers at the cuts come from one sample, so the number of passes
+    does not grow with the customers. A cut is off by less than 1% of all customers.
+    Ties in frequency and spend are broken by the customer code, as in the
+    exact scores.
     """
-    base = materialize(base, "approx-base")
-    # codes in order as numbers: their first six bytes, the rest filled up with zeros
-    code = F.conv(F.rpad(F.substring(F.hex("customer_code"), 1, 12), 12, "0"), 16, 10).cast("double")
-    lowest = F.lit(-1e300)  # customers without a spend come first
-    scored = value_ranks(base, ["recency_days"], "__p_r")
-    return scored.select(
-        "customer_code",
-        (F.lit(6) - quintile_bucket(F.col("__p_r"), F.lit(base.count()))).cast("int").alias("r_score"),
-        _quintile(base, F.col("frequency").cast("double"), code).alias("f_score"),
-        _quintile(base, F.coalesce(F.col("monetary").cast("double"), lowest), code).alias("m_score"),
-    )
+    return rfm_scores(base, sample=40_000, exact=False)

@@ -2,8 +2,8 @@
 
 Customer aggregates are built with one grouped aggregation over the sales
 (partial aggregation on the map side absorbs heavy accounts). Scores need
-exact global positions; they come from :mod:`tillroll.functions.ranking`,
-never from a window without a partition key.
+the customers at the cuts between groups; they come from
+:mod:`tillroll.functions.selection`, so customers are never sorted.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.numeric import fraction, ntile_group, quintile_bucket
-from tillroll.functions.ranking import row_positions, value_ranks
+from tillroll.functions.numeric import fraction
 from tillroll.functions.rules import segment_of, segment_sql
+from tillroll.functions.selection import SAMPLE, group_of, keys_at
 from tillroll.operators.cleaning import CLEAN_LINES_SQL
 from tillroll.operators.star import DEFAULT_AS_OF, SALES_FACT_SQL
 from tillroll.session import materialize
@@ -65,31 +65,38 @@ def rfm_base(fact: DataFrame, as_of: dt.date = DEFAULT_AS_OF, with_last_date: bo
     return agg.select(*cols)
 
 
-def rfm_scores(base: DataFrame, ranges: int | None = None) -> DataFrame:
+def _spend_order(df: DataFrame, nulls_first: bool = True, sign: int = 1) -> DataFrame:
+    """Columns that order customers by spend, those without any at one end."""
+    known = F.col("monetary").isNotNull() if nulls_first else F.col("monetary").isNull()
+    amount = F.coalesce(F.col("monetary"), F.lit(0)).cast("decimal(38,4)")
+    return df.withColumns({"__known": known, "__spend": (amount * F.lit(sign)).cast("decimal(38,4)")})
+
+
+def rfm_scores(base: DataFrame, sample: int = SAMPLE, exact: bool = True) -> DataFrame:
     """Quintile scores 1..5 where 5 is best.
 
     Recency uses ``1 + customers with a smaller recency`` so ties share a
     score; frequency and monetary use the position in value order with the
-    customer code breaking ties (monetary NULLs first).
+    customer code breaking ties (monetary NULLs first). Only the customers at
+    the four cuts are looked up; ``sample`` and ``exact`` are those of :func:`keys_at`.
     """
-    base = materialize(base, "rfm-base")
+    base = _spend_order(materialize(base, "rfm-base"))
     n = base.count()
-    kw = {"ranges": ranges}
-    nn = F.lit(n)
-    df = value_ranks(base, ["recency_days"], "__p_r", **kw)
-    df = row_positions(df, ["frequency", "customer_code"], "__p_f", **kw)
-    df = df.withColumn("__m0", F.col("monetary").isNotNull()).withColumn(
-        "__m1", F.coalesce(F.col("monetary"), F.lit(0).cast("decimal(38,4)"))
-    )
-    df = row_positions(df, ["__m0", "__m1", "customer_code"], "__p_m", **kw)
-    return df.select(
+    orders = {
+        "r": ["recency_days", "customer_code"],
+        "f": ["frequency", "customer_code"],
+        "m": ["__known", "__spend", "customer_code"],
+    }
+    # last position of each bucket but the fifth, see quintile_bucket
+    cuts = keys_at(base, orders, [1 + b * (n - 1) // 5 for b in range(1, 5)] if n else [], sample, exact)
+    return base.select(
         "customer_code",
         "recency_days",
         "frequency",
         "monetary",
-        (F.lit(6) - quintile_bucket(F.col("__p_r"), nn)).cast("int").alias("r_score"),
-        quintile_bucket(F.col("__p_f"), nn).alias("f_score"),
-        quintile_bucket(F.col("__p_m"), nn).alias("m_score"),
+        (F.lit(6) - group_of(base, ["recency_days"], cuts["r"])).cast("int").alias("r_score"),
+        group_of(base, orders["f"], cuts["f"]).alias("f_score"),
+        group_of(base, orders["m"], cuts["m"]).alias("m_score"),
     )
 
 
@@ -117,25 +124,19 @@ def segment_counts(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def _score_view(base: DataFrame, best_is_high: bool, ranges: int | None) -> DataFrame:
+def _score_view(base: DataFrame, best_is_high: bool, sample: int) -> DataFrame:
     # base: customer_code, country, last_order_date, recency_days, frequency, monetary (written once).
     n = base.count()
-    kw = {"ranges": ranges}
     sign = -1 if best_is_high else 1
-    df = base.withColumns(
-        {
-            "__r": F.col("recency_days") * sign,
-            "__f": F.col("frequency") * -sign,
-            # Ascending spend puts NULL first; descending spend puts it last.
-            "__m0": F.col("monetary").isNotNull() if best_is_high else F.col("monetary").isNull(),
-            "__m1": F.coalesce(F.col("monetary"), F.lit(0).cast("decimal(38,4)")) * F.lit(-sign),
-        }
+    # Ascending spend puts NULL first; descending spend puts it last.
+    df = _spend_order(base, nulls_first=best_is_high, sign=-sign).withColumns(
+        {"__r": F.col("recency_days") * sign, "__f": F.col("frequency") * -sign}
     )
-    df = row_positions(df, ["__r", "customer_code"], "__p_r", **kw)
-    df = row_positions(df, ["__f", "customer_code"], "__p_f", **kw)
-    df = row_positions(df, ["__m0", "__m1", "customer_code"], "__p_m", **kw)
-    nn = F.lit(n)
-    r, f, m = (ntile_group(F.col(c), nn) for c in ("__p_r", "__p_f", "__p_m"))
+    orders = {"r": ["__r", "customer_code"], "f": ["__f", "customer_code"], "m": ["__known", "__spend", "customer_code"]}
+    # the first n % 5 groups hold one customer more
+    ends = [g * (n // 5) + min(g, n % 5) for g in range(1, 5)]
+    cuts = keys_at(df, orders, ends if n else [], sample)
+    r, f, m = (group_of(df, orders[k], cuts[k]) for k in ("r", "f", "m"))
     return df.select(
         "customer_code",
         "country",
@@ -155,7 +156,7 @@ def rfm_current(
     customers: DataFrame,
     as_of: dt.date = DEFAULT_AS_OF,
     best_is_high: bool = False,
-    ranges: int | None = None,
+    sample: int = SAMPLE,
 ) -> DataFrame:
     """The dashboard's score view: five equal-count groups per measure.
 
@@ -168,7 +169,7 @@ def rfm_current(
     base = rfm_base(fact, as_of, with_last_date=True).join(
         customers.select("customer_code", "country"), on="customer_code", how="left"
     )
-    return _score_view(materialize(base, "rfm-current-base"), best_is_high, ranges)
+    return _score_view(materialize(base, "rfm-current-base"), best_is_high, sample)
 
 
 def customer_profile(lines: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -251,11 +252,11 @@ def rfm_current_from_lines(
     lines: DataFrame,
     as_of: dt.date = DEFAULT_AS_OF,
     best_is_high: bool = False,
-    ranges: int | None = None,
+    sample: int = SAMPLE,
 ) -> DataFrame:
     """:func:`rfm_current` computed straight from clean lines in a single scan."""
     base = materialize(customer_activity(lines, as_of), "rfm-current-base")
-    return _score_view(base, best_is_high, ranges)
+    return _score_view(base, best_is_high, sample)
 
 
 def dedupe_history(history: DataFrame) -> DataFrame:
