@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from duckdb_twin import assert_same_rows, duck
 from tillroll.operators import cleaning, star
@@ -109,6 +110,53 @@ def test_reload_with_fewer_months_leaves_no_old_rows(spark, tmp_path):
     assert jobs.read_star(spark, str(tmp_path / "star"))["fact_sales"].count() == 2
 
 
+def test_reload_over_fewer_years_replaces_the_calendar(spark, tmp_path):
+    rows = [(1, "51", "10001", "1", "2023-01-10 09:00:00", "2.00", "2023-09-01")]
+    _made_up_lines(spark, rows).write.parquet(str(tmp_path / "in/invoice_lines.parquet"))
+    for as_of, days in ((dt.date(2025, 6, 30), 365 + 366 + 365), (dt.date(2023, 12, 31), 365)):
+        jobs.star_load(spark, str(tmp_path / "in"), str(tmp_path / "star"), as_of, augment_on=False)
+        assert jobs.read_star(spark, str(tmp_path / "star"))["dim_date"].count() == days
+
+
+def test_published_star_accounts_for_every_line(spark, small_dir, tmp_path, monkeypatch):
+    root = str(tmp_path / "star")
+    account = jobs.publish_star(spark, small_dir, root)
+    assert_same_rows(account, duck(small_dir), jobs.PUBLISH_STAR_SQL)
+    loaded = account.agg({"loaded": "sum"}).first()[0]
+    assert jobs.read_star(spark, root)["fact_sales"].count() == loaded
+
+    # a load that fails its audit, or stops before it is published, changes nothing for readers
+    bad = spark.createDataFrame([("fact_not_null", 3)], "rule string, violations long")
+    with monkeypatch.context() as failing:
+        failing.setattr(jobs, "audit_tables", lambda tables: bad)
+        with pytest.raises(ValueError, match="fact_not_null"):
+            jobs.publish_star(spark, small_dir, root)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(jobs.versions, "publish", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.star_load(spark, small_dir, root)
+    assert jobs.read_star(spark, root)["fact_sales"].count() == loaded
+
+
+def test_first_incremental_loads_without_sales_or_customers(spark, tmp_path):
+    root = str(tmp_path / "star")
+    lines = _made_up_lines(
+        spark,
+        [
+            (1, "51", "10001", "1", "not a date", "2.00", "2023-02-01"),
+            (2, "52", "10002", "1", "2023-02-10 09:00:00", "5.00", "2023-03-01"),
+            (3, "53", "10001", "1", "2023-03-10 09:00:00", "4.00", "2023-04-01"),
+        ],
+    ).withColumn("CustomerID", F.when(F.col("file_line") == 3, F.col("CustomerID")))
+    assert not jobs.incremental_load_run(spark, lines.limit(0), root)
+    assert jobs.committed_facts(spark, root).count() == 0
+    for day in ("2023-02-01", "2023-03-01", "2023-04-01"):
+        cut = int(dt.datetime.fromisoformat(f"{day}T12:00:00+00:00").timestamp() * 1e6)
+        assert jobs.incremental_load_run(spark, lines, root, cut)
+    facts = {r.file_line: (r.product_id, r.customer_id) for r in jobs.committed_facts(spark, root).collect()}
+    assert facts == {2: (1, None), 3: (2, "17850")}
+
+
 def test_stopped_run_redone_with_fewer_lines_counts_each_line_once(spark, tmp_path, monkeypatch):
     root = str(tmp_path / "star")
     raw = _made_up_lines(

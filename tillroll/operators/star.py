@@ -229,6 +229,15 @@ def product_key_merge(lines: DataFrame, keys: DataFrame) -> DataFrame:
     return stored.unionByName(fresh)
 
 
+def with_broken_rule(parsed: DataFrame) -> DataFrame:
+    """Parsed lines with ``broken_rule``: the first declared rule of the star that a line would break, or NULL."""
+    limits = {c: n for table in ("fact_sales", "dim_product", "dim_customer") for c, n in TEXT_LIMITS[table].items()}
+    rule = F.when(F.col("quantity").isNull(), "quantity_missing")
+    for column, longest in limits.items():
+        rule = rule.when(F.length(column) > longest, f"{column}_too_long")
+    return parsed.withColumn("broken_rule", rule)
+
+
 def audit_star(
     dates: DataFrame,
     products: DataFrame,

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.ranking import group_medians, row_positions
 from tillroll.operators import augment, cleaning, rfm, star, views
 from tillroll.session import build_session, materialize, scratch_path
-from tillroll.sources import sinks
+from tillroll.sources import sinks, versions
 from tillroll.sources.tables import read_invoice_lines
 
 log = logging.getLogger("tillroll.jobs")
@@ -33,25 +33,14 @@ log = logging.getLogger("tillroll.jobs")
 AS_OF = star.DEFAULT_AS_OF
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None if nothing was written there yet; any other read error is raised."""
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, without rows if none was ever written there; any other read error is raised."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
-
-
-def _keep_calendar(spark: SparkSession, path: str, start: dt.date, end: dt.date) -> DataFrame:
-    """The stored calendar when it covers [start, end]; otherwise a regenerated one."""
-    stored = _read_or_none(spark, path)
-    if stored is not None:
-        lo, hi = stored.agg(F.min("date_id"), F.max("date_id")).first()
-        if lo is not None and lo <= start and hi >= end:
-            return stored
-        start, end = min(start, lo or start), max(end, hi or end)
-    return sinks.replace_table(star.calendar_days(spark, start, end), path)
+        return spark.createDataFrame([], schema)
 
 
 def star_load(
@@ -66,10 +55,10 @@ def star_load(
     """Full reload of the star schema and the customer scores.
 
     Reads the raw lines, cleans them, optionally appends the synthetic recent
-    sample, then writes ``dim_date`` (kept when it already covers the data),
-    ``dim_product``, ``fact_sales`` (partitioned by sale month),
-    ``rfm_scores`` and ``dim_customer`` with segments, each replacing its
-    previous version. Returns the written fact rows.
+    sample, then writes ``dim_date``, ``dim_product``, ``fact_sales``
+    (partitioned by sale month), ``rfm_scores`` and ``dim_customer`` with
+    segments, which together replace the previous version. Returns the written
+    fact rows.
     """
     root = warehouse or scratch_path(spark, "warehouse")
     return load_star(read_invoice_lines(spark, tables_dir), root, as_of, augment_on, months, seed)
@@ -78,8 +67,7 @@ def star_load(
 def load_star(
     raw: DataFrame, root: str, as_of: dt.date = AS_OF, augment_on: bool = True, months: int = 18, seed: int = 42
 ) -> DataFrame:
-    """Clean the raw lines and write all star tables of :func:`star_load` from them below ``root``."""
-    spark = raw.sparkSession
+    """Clean the raw lines and publish all star tables of :func:`star_load` from them below ``root``."""
     # One parsing pass: the parsed lines are written once, then counted and filtered.
     parsed = materialize(cleaning.parsed_lines(raw), "parsed-lines")
     counts = cleaning.counts_from_parsed(parsed).first().asDict()
@@ -87,9 +75,16 @@ def load_star(
     lines = cleaning.clean_from_parsed(parsed)
     if augment_on:
         lines = augment.augment_lines(lines, as_of, months, seed)
-    lines = materialize(lines, "load-lines")
-    start, end = star.calendar_bounds(lines, as_of)
-    _keep_calendar(spark, f"{root}/dim_date", start, end)
+    spark = raw.sparkSession
+    version = versions.new_version(spark, root)
+    facts = write_star(materialize(lines, "load-lines"), versions.version_path(root, version), as_of)
+    versions.publish(spark, root, version)
+    return facts
+
+
+def write_star(lines: DataFrame, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Write the five star tables of written clean lines below ``root``; return the fact rows."""
+    sinks.write_table(star.calendar_days(lines.sparkSession, *star.calendar_bounds(lines, as_of)), f"{root}/dim_date")
     products = sinks.write_table(star.dim_product(lines), f"{root}/dim_product")
     facts = sinks.write_table(
         sinks.with_month_partition(star.fact_sales(lines, products)),
@@ -134,7 +129,12 @@ REGISTER_VIEWS_SQL = " UNION ALL ".join(
 
 
 def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The warehouse tables written by :func:`star_load`."""
+    """The published warehouse tables below ``root``."""
+    return star_tables(spark, versions.current_path(spark, root))
+
+
+def star_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tables that :func:`write_star` wrote below ``root``."""
     return {
         "dim_date": spark.read.parquet(f"{root}/dim_date"),
         "dim_product": spark.read.parquet(f"{root}/dim_product"),
@@ -152,10 +152,80 @@ def _unaugmented_star(spark: SparkSession, tables_dir: str, as_of: dt.date) -> d
 
 def audit_star(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Violation count per declared rule of the star built without augmentation."""
-    s = _unaugmented_star(spark, tables_dir, as_of)
+    return audit_tables(_unaugmented_star(spark, tables_dir, as_of))
+
+
+def audit_tables(s: dict[str, DataFrame]) -> DataFrame:
+    """Violation count per declared rule of a star."""
     return star.audit_star(s["dim_date"], s["dim_product"], s["dim_customer"], s["fact_sales"], s["rfm_scores"])
 
 
+def publish_star(spark: SparkSession, tables_dir: str, warehouse: str | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+    """Load a star that obeys its declared rules, and account for the lines of every landing file.
+
+    Copies that arrived again and lines that cleaning rejects are left out.
+    Lines that would break a declared rule, because their quantity can't be
+    read or a text is too long, are written to ``quarantine`` with that rule.
+    The others make the star. It is audited where readers can't see it yet, and
+    published only without any violation; otherwise the load fails and readers
+    keep the previous version.
+
+    Returns one row for each landing file with the number of its lines of each
+    fate, and the revenue of those loaded.
+    """
+    root = warehouse or scratch_path(spark, "warehouse")
+    raw = read_invoice_lines(spark, tables_dir)
+    lines = star.with_broken_rule(cleaning.parsed_lines(cleaning.drop_redelivered(raw)))
+    lines = materialize(lines, "lines-with-rules")
+    version = versions.new_version(spark, root)
+    path = versions.version_path(root, version)
+    accepted, breaks = F.col("reason").isNull(), F.col("broken_rule").isNotNull()
+    sinks.write_table(lines.where(accepted & breaks).drop("reason"), f"{path}/quarantine")
+    loaded = lines.where(~breaks)
+    write_star(cleaning.clean_from_parsed(loaded), path, as_of)
+    broken = [tuple(r) for r in audit_tables(star_tables(spark, path)).where("violations > 0").collect()]
+    if broken:
+        raise ValueError(f"the new star was not published, it breaks {broken}")
+    versions.publish(spark, root, version)
+
+    sale = accepted & ~breaks & ~F.col("is_cancelled")
+    fates = lines.groupBy("batch_file").agg(
+        F.count(F.lit(1)).alias("delivered"),
+        F.count_if(~accepted).alias("rejected"),
+        F.count_if(accepted & breaks).alias("quarantined"),
+        F.count_if(accepted & ~breaks).alias("loaded"),
+        F.sum(F.when(sale, (F.col("quantity") * F.col("unit_price")).cast("decimal(38,4)"))).cast("decimal(38,4)").alias("revenue"),
+    )
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).alias(name)
+    return (
+        raw.groupBy("batch_file").agg(F.count(F.lit(1)).alias("lines")).join(fates, on="batch_file", how="left")
+        .select(
+            "batch_file", "lines", (F.col("lines") - F.coalesce("delivered", F.lit(0))).alias("redelivered"),
+            count("rejected"), count("quarantined"), count("loaded"), "revenue",
+        )
+    )
+
+
+# Equivalent DuckDB SQL of the account that publish_star returns.
+PUBLISH_STAR_SQL = f"""
+WITH delivered AS (SELECT file_line FROM ({cleaning.REDELIVERY_FREE_LINES_SQL}) d),
+clean AS (SELECT * FROM ({cleaning.CLEAN_LINES_SQL}) c),
+fates AS (
+  SELECT l.batch_file, c.*,
+    CASE WHEN d.file_line IS NULL THEN 'redelivered' WHEN c.file_line IS NULL THEN 'rejected'
+      WHEN c.quantity IS NULL OR length(c.invoice_no) > 20 OR length(c.stock_code) > 20
+        OR length(c.country) > 100 OR length(c.description) > 500 THEN 'quarantined'
+      ELSE 'loaded' END AS fate
+  FROM invoice_lines l LEFT JOIN delivered d USING (file_line) LEFT JOIN clean c ON c.file_line = l.file_line
+)
+SELECT batch_file, count(*) AS lines, count(*) FILTER (fate = 'redelivered') AS redelivered,
+  count(*) FILTER (fate = 'rejected') AS rejected, count(*) FILTER (fate = 'quarantined') AS quarantined,
+  count(*) FILTER (fate = 'loaded') AS loaded,
+  CAST(sum(quantity * unit_price) FILTER (fate = 'loaded' AND NOT is_cancelled) AS DECIMAL(38,4)) AS revenue
+FROM fates GROUP BY batch_file
+"""
+
+
 def report_frames(s: dict[str, DataFrame], as_of: dt.date = AS_OF) -> dict[str, DataFrame]:
     """The eight dashboard reports over a star, by view name."""
     fact, products, customers = s["fact_sales"], s["dim_product"], s["dim_customer"]
@@ -263,12 +333,22 @@ def dashboard_refresh(
 # Incremental load -------------------------------------------------------------
 
 _MARKS = "load_marks"
+_PRICES_SCHEMA = "stock_code string, unit_price decimal(18,4), lines long, load_run int"
+_PRODUCTS_SCHEMA = (
+    "product_id long, stock_code string, description string, category string, unit_price decimal(19,5), "
+    "is_active boolean, first_line long, run_id int"
+)
+_CUSTOMERS_SCHEMA = (
+    "customer_code string, first_line long, country string, first_order_date date, segment string, is_active boolean, run_id int"
+)
+_FACTS_SCHEMA = (
+    "file_line long, invoice_no string, date_id date, product_id long, customer_id string, quantity long, "
+    "unit_price decimal(18,4), total_amount decimal(38,4), is_cancelled boolean, country string, load_run int, sale_month date"
+)
 
 
 def _committed_runs(spark: SparkSession, root: str) -> tuple[int, object]:
-    marks = _read_or_none(spark, f"{root}/{_MARKS}")
-    if marks is None:
-        return 0, None
+    marks = _read_or_empty(spark, f"{root}/{_MARKS}", "high_mark_us long, run_id int")
     row = marks.agg(F.max("run_id"), F.max("high_mark_us")).first()
     return (row[0] or 0), row[1]
 
@@ -282,7 +362,7 @@ def _merged_products(spark: SparkSession, lines: DataFrame, root: str, run_id: i
     """
     prices = lines.groupBy("stock_code", "unit_price").agg(F.count(F.lit(1)).alias("lines"))
     sinks.write_table(prices, f"{root}/product_prices/load_run={run_id}")
-    counted = spark.read.parquet(f"{root}/product_prices").where(F.col("load_run") <= run_id)
+    counted = _read_or_empty(spark, f"{root}/product_prices", _PRICES_SCHEMA).where(F.col("load_run") <= run_id)
     batch = materialize(star.product_attributes(lines, with_price=False), "batch-products")
     touched = counted.join(batch.select("stock_code"), on="stock_code", how="left_semi")
     medians = group_medians(touched, "stock_code", "unit_price", "__median", count=F.col("lines"))
@@ -294,7 +374,7 @@ def _merged_products(spark: SparkSession, lines: DataFrame, root: str, run_id: i
         keyed = row_positions(batch, ["first_line"], "product_id")
         return keyed.withColumns({"product_id": F.col("product_id").cast("bigint"), "is_active": F.lit(True)}).select(*columns)
 
-    known = spark.read.parquet(f"{root}/dim_product").where(F.col("run_id") == run_id - 1).drop("run_id")
+    known = _read_or_empty(spark, f"{root}/dim_product", _PRODUCTS_SCHEMA).where(F.col("run_id") == run_id - 1).drop("run_id")
     again = batch.select("stock_code", F.struct("first_line", "description", "category", "unit_price").alias("__new"))
     earlier = F.col("__new.first_line") < F.col("first_line")
     text = {c: F.when(earlier, F.col(f"__new.{c}")).otherwise(F.col(c)) for c in ("description", "category")}
@@ -339,14 +419,14 @@ def incremental_load_run(spark: SparkSession, raw: DataFrame, root: str, up_to_u
     dyn = {"partitionOverwriteMode": "dynamic"}
     prev_customers = None
     if last_run:
-        prev_customers = spark.read.parquet(f"{root}/dim_customer").where(F.col("run_id") == last_run).drop("run_id")
+        prev_customers = _read_or_empty(spark, f"{root}/dim_customer", _CUSTOMERS_SCHEMA).where(F.col("run_id") == last_run).drop("run_id")
 
     products = _merged_products(spark, lines, root, run_id)
     (
         products.withColumn("run_id", F.lit(run_id)).write.mode("overwrite").options(**dyn)
         .partitionBy("run_id").parquet(f"{root}/dim_product")
     )
-    products = spark.read.parquet(f"{root}/dim_product").where(F.col("run_id") == run_id).drop("run_id")
+    products = _read_or_empty(spark, f"{root}/dim_product", _PRODUCTS_SCHEMA).where(F.col("run_id") == run_id).drop("run_id")
 
     new_customers = (
         lines.where(F.col("customer_id").isNotNull())
@@ -391,7 +471,7 @@ def commit_mark(spark: SparkSession, root: str, run_id: int, high_mark_us: int)
 def committed_facts(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows of committed runs only (a stopped run's partial output is ignored)."""
     last_run, _ = _committed_runs(spark, root)
-    facts = spark.read.parquet(f"{root}/fact_sales")
+    facts = _read_or_empty(spark, f"{root}/fact_sales", _FACTS_SCHEMA)
     return facts.where(F.col("load_run") <= last_run).select(*star.FACT_COLUMNS)
 
 
