@@ -13,11 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.numeric import fraction
+from tillroll.functions.numeric import fraction, quintile_bucket
+from tillroll.functions.ranking import row_positions
 from tillroll.functions.rules import segment_of, segment_sql
 from tillroll.functions.selection import SAMPLE, group_of, keys_at
 from tillroll.operators.cleaning import CLEAN_LINES_SQL
-from tillroll.operators.star import DEFAULT_AS_OF, SALES_FACT_SQL
+from tillroll.operators.measures import covering_months
+from tillroll.operators.star import CUSTOMER_DIMENSION_SQL, DEFAULT_AS_OF, SALES_FACT_SQL
 from tillroll.session import materialize
 
 SCORE_COLUMNS = [
@@ -277,6 +279,78 @@ def rfm_history_merge(history: DataFrame, snapshot: DataFrame, as_of: dt.date =
     return kept.unionByName(snapshot.select(*SNAPSHOT_COLUMNS))
 
 
+def scores_at_month_ends(fact: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Score rows of all customers at every month end, each from the sales made by then.
+
+    Sales are first reduced to customers and months, so a month end costs one
+    row for each customer who has bought by then, however many sales they have.
+    Positions within a date come from one distributed order over all dates.
+    """
+    sales = identified_sales(fact)
+    month = F.trunc("day", "month")
+    # an invoice counts from its first day on
+    invoices = (
+        sales.groupBy(F.col("customer_id").alias("customer_code"), "invoice_no")
+        .agg(F.min("date_id").alias("day"))
+        .groupBy("customer_code", month.alias("month"))
+        .agg(F.count("invoice_no").alias("invoices"))
+    )
+    amounts = sales.withColumn("day", F.col("date_id")).groupBy(F.col("customer_id").alias("customer_code"), month.alias("month")).agg(
+        F.max("date_id").alias("last_day"), F.sum("total_amount").cast("decimal(38,4)").alias("amount")
+    )
+    by_month = amounts.join(invoices, on=["customer_code", "month"], how="left")
+    months = covering_months(fact.select(F.trunc("date_id", "month").alias("month")).distinct(), as_of)
+    end = F.lit(months.agg(F.max("month")).first()[0])
+    following = Window.partitionBy("customer_code").orderBy("month")
+    so_far = following.rowsBetween(Window.unboundedPreceding, 0)
+    running = by_month.select(
+        "customer_code",
+        F.max("last_day").over(so_far).alias("last_day"),
+        F.sum("invoices").over(so_far).alias("frequency"),
+        F.sum("amount").over(so_far).cast("decimal(38,4)").alias("monetary"),
+        "month",
+        F.coalesce(F.add_months(F.lead("month").over(following), -1), end).alias("until"),
+    )
+    # figures hold until the month before the customer's next purchase
+    every = running.withColumn("start", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))))
+    base = materialize(
+        every.select(
+            "customer_code", F.last_day("start").alias("analysis_date"), F.datediff(F.last_day("start"), "last_day").cast("int").alias("recency_days"),
+            F.col("frequency").cast("bigint").alias("frequency"), "monetary",
+        ),
+        "month-end-base",
+    )
+    days = base.groupBy("analysis_date", "recency_days").agg(F.count(F.lit(1)).alias("customers"))
+    earlier = Window.partitionBy("analysis_date").orderBy("recency_days").rowsBetween(Window.unboundedPreceding, -1)
+    ranks = days.select("analysis_date", "recency_days", (F.coalesce(F.sum("customers").over(earlier), F.lit(0)) + 1).alias("p_r"))
+    # one row for each month end, with the customers at all earlier ones
+    dates = days.groupBy("analysis_date").agg(F.sum("customers").alias("n"))
+    before = Window.orderBy("analysis_date").rowsBetween(Window.unboundedPreceding, -1)
+    dates = dates.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    ordered = row_positions(_spend_order(base), ["analysis_date", "frequency", "customer_code"], "p_f")
+    ordered = row_positions(ordered, ["analysis_date", "__known", "__spend", "customer_code"], "p_m")
+    placed = ordered.join(F.broadcast(dates), on="analysis_date").join(ranks, on=["analysis_date", "recency_days"])
+    scored = placed.withColumns(
+        {
+            "r_score": (F.lit(6) - quintile_bucket(F.col("p_r"), F.col("n"))).cast("int"),
+            "f_score": quintile_bucket(F.col("p_f") - F.col("before"), F.col("n")),
+            "m_score": quintile_bucket(F.col("p_m") - F.col("before"), F.col("n")),
+        }
+    )
+    return scored.withColumn("rfm_segment", segment_of(F.col("r_score"), F.col("f_score"), F.col("m_score"))).select(*SNAPSHOT_COLUMNS)
+
+
+def champions_by_country(history: DataFrame, customers: DataFrame) -> DataFrame:
+    """Champions and their share of scored customers, by analysis date and by the customer dimension's country."""
+    champion = F.count_if(F.col("rfm_segment") == "Champions")
+    return (
+        history.join(customers.select("customer_code", "country"), on="customer_code", how="left")
+        .groupBy("analysis_date", "country")
+        .agg(F.count(F.lit(1)).alias("customers"), champion.alias("champions"))
+        .withColumn("champion_share", fraction(F.col("champions"), F.col("customers")))
+    )
+
+
 def segment_migration(history: DataFrame, snapshot: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Customers per (last stored segment, current segment) pair.
 
@@ -495,3 +569,42 @@ SELECT c.customer_code, c.country, c.first_order_date, COALESCE(s.rfm_segment, '
   true AS is_active
 FROM c LEFT JOIN ({RFM_SNAPSHOT_SQL}) s USING (customer_code)
 """
+
+CHAMPIONS_BY_COUNTRY_SQL = f"""
+SELECT analysis_date, country, count(*) AS customers, count(*) FILTER (WHERE rfm_segment = 'Champions') AS champions,
+  (count(*) FILTER (WHERE rfm_segment = 'Champions'))::DOUBLE / count(*) AS champion_share
+FROM ({RFM_HISTORY_MERGE_SQL}) m LEFT JOIN ({CUSTOMER_DIMENSION_SQL}) d USING (customer_code) GROUP BY 1, 2
+"""
+
+# Equivalent DuckDB SQL of the scores at month ends, which joins every sale with every later month end.
+SCORES_AT_MONTH_ENDS_SQL = f"""
+WITH s AS (SELECT * FROM ({SALES_FACT_SQL}) f WHERE NOT is_cancelled AND customer_id IS NOT NULL),
+years AS (
+  SELECT min(date_id) AS first_day, greatest(max(date_id), DATE '{DEFAULT_AS_OF}') AS last_day FROM ({SALES_FACT_SQL}) f
+),
+ends AS (
+  SELECT CAST(last_day(CAST(m AS DATE)) AS DATE) AS analysis_date
+  FROM years, generate_series(date_trunc('year', first_day), date_trunc('year', last_day) + INTERVAL 11 MONTH, INTERVAL 1 MONTH) t(m)
+),
+base AS (
+  SELECT customer_id AS customer_code, analysis_date, CAST(analysis_date - max(date_id) AS INTEGER) AS recency_days,
+    count(DISTINCT invoice_no) AS frequency, CAST(sum(total_amount) AS DECIMAL(38,4)) AS monetary
+  FROM s JOIN ends ON date_id <= analysis_date GROUP BY 1, 2
+),
+placed AS (
+  SELECT *, count(*) OVER (PARTITION BY analysis_date) AS n,
+    rank() OVER (PARTITION BY analysis_date ORDER BY recency_days) AS pr,
+    row_number() OVER (PARTITION BY analysis_date ORDER BY frequency, customer_code) AS pf,
+    row_number() OVER (PARTITION BY analysis_date ORDER BY monetary NULLS FIRST, customer_code) AS pm
+  FROM base
+),
+scored AS (
+  SELECT *, CAST(6 - greatest(1, (5 * (pr - 1) + n - 2) // greatest(n - 1, 1)) AS INTEGER) AS r_score,
+    CAST(greatest(1, (5 * (pf - 1) + n - 2) // greatest(n - 1, 1)) AS INTEGER) AS f_score,
+    CAST(greatest(1, (5 * (pm - 1) + n - 2) // greatest(n - 1, 1)) AS INTEGER) AS m_score
+  FROM placed
+)
+SELECT customer_code, analysis_date, recency_days, frequency, monetary, r_score, f_score, m_score,
+  {segment_sql("r_score", "f_score", "m_score")} AS rfm_segment
+FROM scored
+"""

@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.ranking import group_medians, row_positions
-from tillroll.operators import augment, cleaning, rfm, star, views
+from tillroll.operators import augment, cleaning, customers, rfm, star, views
 from tillroll.session import build_session, materialize, scratch_path
 from tillroll.sources import sinks, versions
-from tillroll.sources.tables import read_invoice_lines
+from tillroll.sources.tables import read_invoice_lines, read_rfm_history
 
 log = logging.getLogger("tillroll.jobs")
 
@@ -226,6 +226,30 @@ FROM fates GROUP BY batch_file
 """
 
 
+def purge_inactive_customers(
+    spark: SparkSession, tables_dir: str, warehouse: str | None = None, as_of: dt.date = AS_OF, months: int = 24
+) -> DataFrame:
+    """Remove the identity of customers without any line in the last ``months``, and return all raw lines.
+
+    Their sales stay as anonymous ones, so no revenue figure changes. The lines
+    and the score history without these customers are written below
+    ``warehouse``, and the star with its scores is built again from the lines,
+    all as one version.
+    """
+    root = warehouse or scratch_path(spark, "warehouse")
+    raw = read_invoice_lines(spark, tables_dir)
+    seen = materialize(customers.last_activity(raw), "last-activity")
+    active = F.coalesce(F.col("last_day") >= F.add_months(F.lit(as_of), -months), F.lit(False))
+    version = versions.new_version(spark, root)
+    path = versions.version_path(root, version)
+    lines = sinks.write_table(customers.without_identity(raw, seen.where(~active)), f"{path}/invoice_lines")
+    history = read_rfm_history(spark, tables_dir).join(seen.where(active), on="customer_code", how="left_semi")
+    sinks.write_table(history, f"{path}/rfm_history")
+    write_star(materialize(cleaning.clean_lines(lines), "load-lines"), path, as_of)
+    versions.publish(spark, root, version)
+    return lines
+
+
 def report_frames(s: dict[str, DataFrame], as_of: dt.date = AS_OF) -> dict[str, DataFrame]:
     """The eight dashboard reports over a star, by view name."""
     fact, products, customers = s["fact_sales"], s["dim_product"], s["dim_customer"]

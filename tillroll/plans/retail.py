@@ -15,8 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import augment, baskets, cleaning, measures, prices, returns, rfm, slices, star, views
-from tillroll.session import scratch_path
+from tillroll.operators import augment, baskets, cleaning, customers, measures, prices, returns, rfm, slices, star, views
+from tillroll.session import materialize, scratch_path
 from tillroll.sources import sinks
 from tillroll.sources.tables import read_invoice_lines, read_product_keys, read_rfm_history
 
@@ -400,10 +400,45 @@ def country_kpi_board(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_
     return measures.country_board(_facts(spark, tables_dir), as_of).orderBy("month", "country")
 
 
-def kpi_slices(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """The measures by day, month, quarter and year, overall, by country and by product category."""
+def _facts_with_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _clean(spark, tables_dir)
     categories = star.product_attributes(lines, with_price=False).select("stock_code", "category")
     # one row for each product: adaptive execution broadcasts it if it is small
-    facts = star.sales_lines(lines).drop("category").join(categories, on="stock_code")
-    return slices.kpi_slices(facts, as_of)
+    return star.sales_lines(lines).drop("category").join(categories, on="stock_code")
+
+
+def kpi_slices(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The measures by day, month, quarter and year, overall, by country and by product category."""
+    return slices.kpi_slices(_facts_with_categories(spark, tables_dir), as_of)
+
+
+def kpi_cards(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Active customers, previous basket, trend and non-cancelled share by period, overall, by country and by category."""
+    return slices.kpi_cards(materialize(_facts_with_categories(spark, tables_dir), "facts"), as_of)
+
+
+def champions_by_country(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Champions and their share of scored customers by country, at every stored analysis date and today."""
+    merged = rfm.rfm_history_merge(read_rfm_history(spark, tables_dir), _snapshot(spark, tables_dir, as_of), as_of)
+    return rfm.champions_by_country(merged, star.dim_customer(_clean(spark, tables_dir)))
+
+
+def rfm_history_backfill(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, out_path: str | None = None) -> DataFrame:
+    """Score history rebuilt from the sales: all customers at every month end, written by analysis date."""
+    history = rfm.scores_at_month_ends(materialize(_facts(spark, tables_dir), "facts"), as_of)
+    written = sinks.write_table(history, out_path or scratch_path(spark, "rfm_history"), partition_by=["analysis_date"])
+    return written.select(*rfm.SNAPSHOT_COLUMNS)
+
+
+def customer_profiles(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Segment, favourite category, buying rhythm and the day of the next order for every customer."""
+    facts = materialize(_facts_with_categories(spark, tables_dir), "facts")
+    snapshot = rfm.rfm_snapshot(rfm.rfm_scores(rfm.rfm_base(facts, as_of)), as_of)
+    return customers.customer_profiles(facts, snapshot, star.dim_customer(_clean(spark, tables_dir)), as_of)
+
+
+def recommend_products(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
+    """Up to ten products for each customer that they haven't bought, by what is bought together."""
+    facts = materialize(_facts(spark, tables_dir), "facts")
+    rules = materialize(baskets.bought_together(facts, min_support), "rules")
+    return customers.recommend_products(facts, rules)
