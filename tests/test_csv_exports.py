@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import os
+import random
 import tempfile
 
 import pytest
@@ -63,3 +65,27 @@ def test_files_with_own_headers_line_breaks_and_null_tokens(spark):
     ]
     with pytest.raises(AnalysisException):
         read_csv_records(spark, os.path.join(folder, "missing"))
+
+
+def test_one_file_read_by_many_tasks(spark, tmp_path):
+    # made-up values with line breaks, quotes and blank lines, in more columns than an export needs
+    rng = random.Random(4)
+    names = [f"Extra {i}" for i in range(90)] + ["Description", "InvoiceNo"]
+    value = lambda: "".join(rng.choice(['"', "\n", ",", "\r\n", "é", " ", "word", "\n\n"]) for _ in range(rng.randint(0, 9)))
+    rows = [[*[""] * 88, value(), value(), value(), str(i)] for i in range(2000)]
+    with open(tmp_path / "big.csv", "w", encoding="latin-1", newline="") as file:
+        writer = csv.writer(file, lineterminator="\r\n")
+        writer.writerow(names)
+        for row in rows:
+            writer.writerow(row)
+            file.write(rng.choice(["", "", "\r\n", "\n"]))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 20
+        found = read_csv_records(spark, str(tmp_path)).orderBy("record_no").collect()
+    finally:
+        for key, setting in before.items():
+            spark.conf.set(key, setting)
+    assert [(r.record_no, r.InvoiceNo, r.Description or "") for r in found] == [(i + 1, row[-1], row[-2]) for i, row in enumerate(rows)]

@@ -4,10 +4,18 @@ Exports are Latin-1 CSV files with a header row whose spelling (case, blanks,
 underscores) and column order vary from file to file. Values are read as text,
 exactly as written; quoted ones may hold commas, quotes and line breaks.
 
-A line break inside quotes looks like the end of a record, so a file cannot be
-read from its middle: each file is one task, and many files are read in
-parallel. Since a task then sees its files from the start, records are
-numbered while they are read, and nothing is sorted.
+A line break inside quotes looks like the end of a record, so where records end
+depends on all quotes before. Each task still reads a range of a file: it
+counts the quotes and record ends of its range for both cases, outside and
+inside quotes at its start. Adding up the ranges of a file, one row each, tells
+which case holds and how many records came before. So one large file is read
+by as many tasks as many small ones, and records are numbered without a sort of
+the file.
+
+Files follow the usual rules: a value with a quote, comma or line break is
+quoted, and quotes in it are doubled. Lines end with a line feed, with or
+without a carriage return before it. The encoding is one in which these
+characters are single bytes, such as ISO-8859-1 or UTF-8.
 """
 
 from __future__ import annotations
@@ -19,8 +27,6 @@ from tillroll.operators.star import broadcast_if_small
 from tillroll.session import materialize
 from tillroll.sources.tables import EXPORT_COLUMNS
 
-#: Columns that a file may have, export columns and others.
-MOST_COLUMNS = 64
 #: Files up to which their headers are broadcast.
 BROADCAST_FILES = 100_000
 #: Texts that spreadsheets and data tools write for a missing value.
@@ -32,7 +38,46 @@ NULL_TOKENS = (
 
 def _header_key(name: Column) -> Column:
     """Header spelling without case, blanks and underscores: ' Invoice No', 'invoice_no' and 'InvoiceNo' match."""
-    return F.regexp_replace(F.lower(name), r"[\s_]", "")
+    return F.regexp_replace(F.lower(name), r"[\s_\uFEFF]", "")
+
+
+def _record_texts(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+    """(file columns, record, text) of every record, counted from 1 with the header."""
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.decode(F.col("value").cast("binary"), encoding).alias("line"),
+        F.col("_metadata.file_name").alias("batch_file"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("loaded_at"),
+        F.col("_metadata.file_block_start").alias("range"),
+        F.monotonically_increasing_id().alias("at"),  # rises within a range, which one task reads
+    )
+    so_far = Window.partitionBy("file_path", "range").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
+    counted = lines.withColumn("quotes", F.sum(quotes).over(so_far))
+    # a line ends a record if it leaves no quote open; an empty line between records is none
+    ends = lambda inside: ((F.col("quotes") + inside) % 2 == 0) & ~F.col("line").isin("", "\r")
+    placed = materialize(counted.withColumns({f"ends{i}": F.count_if(ends(i)).over(so_far) for i in (0, 1)}), "csv-lines")
+
+    ranges = placed.groupBy("file_path", "range").agg(*(F.max(c).alias(f"all_{c}") for c in ("quotes", "ends0", "ends1")))
+    earlier = Window.partitionBy("file_path").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    inside = F.coalesce(F.sum("all_quotes").over(earlier), F.lit(0)) % 2
+    ranges = ranges.withColumn("inside", inside).withColumn("all_ends", F.when(F.col("inside") == 0, F.col("all_ends0")).otherwise(F.col("all_ends1")))
+    ranges = ranges.select("file_path", "range", "inside", F.coalesce(F.sum("all_ends").over(earlier), F.lit(0)).alias("before"))
+
+    ended = F.when(F.col("inside") == 0, F.col("ends0")).otherwise(F.col("ends1")) + F.col("before")
+    closed = (F.col("quotes") + F.col("inside")) % 2 == 0
+    own = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
+    known = placed.join(broadcast_if_small(ranges, BROADCAST_FILES), on=["file_path", "range"]).withColumns(
+        {"closed": closed, "whole": closed & (own % 2 == 0), "ended": ended}
+    )
+    file = ["file_path", "batch_file", "loaded_at"]
+    text = F.regexp_replace("line", r"\r\z", "")
+    single = known.where(F.col("whole") & ~F.col("line").isin("", "\r")).select(*file, F.col("ended").alias("record"), text.alias("text"))
+    # only the lines of records with line breaks are brought together
+    part = F.struct("range", "at", "line")
+    parts = known.where(~F.col("whole")).withColumn("record", F.when(F.col("closed"), F.col("ended")).otherwise(F.col("ended") + 1))
+    joined = parts.groupBy(*file, "record").agg(F.array_join(F.transform(F.array_sort(F.collect_list(part)), lambda p: p["line"]), "\n").alias("line"))
+    return single.unionByName(joined.select(*file, "record", text.alias("text")))
 
 
 def read_csv_records(
@@ -45,33 +90,19 @@ def read_csv_records(
     ``file_path`` and ``loaded_at`` (file modification time). Empty fields, values equal to one
     of ``null_tokens`` and columns that a file lacks are NULL. A missing path is an error.
     """
-    names = [f"c{i}" for i in range(MOST_COLUMNS)]
-    raw = (
-        spark.read.schema(", ".join(f"{n} string" for n in names))
-        .option("multiLine", True)
-        .option("encoding", encoding)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("maxCharsPerColumn", -1)
-        .csv(path)
-    )
-    records = materialize(
-        raw.select(
-            F.array(*names).alias("fields"),
-            F.col("_metadata.file_name").alias("batch_file"),
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("loaded_at"),
-            # counts the records of a file without gaps, since one task reads all of it
-            F.monotonically_increasing_id().alias("at"),
-        ),
-        "csv-records",
+    records = materialize(_record_texts(spark, path, encoding), "csv-records")
+    first = records.where(F.col("record") == 1)
+    # more names than commas in the longest header are in no file; further values of a record have no name
+    width = (first.agg(F.max(F.length("text") - F.length(F.replace("text", F.lit(","), F.lit(""))))).first()[0] or 0) + 1
+    fields = ", ".join(f"c{i} string" for i in range(width))
+    options = {"escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1", "maxColumns": str(max(20_480, 2 * width))}
+    parsed = lambda df: df.withColumn("row", F.from_csv("text", fields, options)).withColumn(
+        "fields", F.array(*(F.col(f"row.c{i}") for i in range(width)))
     )
-    headers = records.groupBy("file_path").agg(F.min("at").alias("header_at"), F.min_by("fields", "at").alias("header"))
+    headers = parsed(first).select("file_path", F.col("fields").alias("header"))
     spelled = F.transform("header", _header_key)
     places = headers.select(
-        "file_path", "header_at", *(F.array_position(spelled, c.lower()).cast("int").alias(f"at_{c}") for c in EXPORT_COLUMNS)
+        "file_path", *(F.array_position(spelled, c.lower()).cast("int").alias(f"at_{c}") for c in EXPORT_COLUMNS)
     )
 
     def value(name: str) -> Column:
@@ -79,9 +110,9 @@ def read_csv_records(
         return F.when(~text.isin("", *null_tokens), text).alias(name)
 
     return (
-        records.join(broadcast_if_small(places, BROADCAST_FILES), on="file_path")
-        .where(F.col("at") > F.col("header_at"))
-        .select("batch_file", (F.col("at") - F.col("header_at")).alias("record_no"), *map(value, EXPORT_COLUMNS), "file_path", "loaded_at")
+        parsed(records.where(F.col("record") > 1))
+        .join(broadcast_if_small(places, BROADCAST_FILES), on="file_path")
+        .select("batch_file", (F.col("record") - 1).alias("record_no"), *map(value, EXPORT_COLUMNS), "file_path", "loaded_at")
     )
 
 
