@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
 import tempfile
@@ -190,3 +191,20 @@ def test_dashboard_refresh_replaces_its_files(spark, small_dir, tmp_path):
     assert sorted(p.name for p in out.iterdir() if p.suffix == ".csv") == sorted(again)
     assert again["kpis_summary.csv"].control_total == again["ca_monthly.csv"].control_total
     assert again["customer_type.csv"].control_total is None
+
+
+def test_stopped_export_leaves_the_old_report(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "report.csv")
+    # made-up texts that need quotes, in an order that must stay
+    rows = [(9 - i, text) for i, text in enumerate(["a,b", 'say "so"', "two\nlines", " blank ", "É"])]
+    report = spark.createDataFrame(rows, "n int, text string").repartition(3).orderBy(F.desc("n"))
+    assert jobs.sinks.write_csv_report(report, path) == 5
+    with monkeypatch.context() as stopped:
+        stopped.setattr(jobs.sinks, "replace_file", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.sinks.write_csv_report(report.limit(1), path)
+    with open(path, encoding="utf-8-sig", newline="") as file:
+        assert list(csv.reader(file)) == [["n", "text"], *([str(n), text] for n, text in rows)]
+    assert jobs.sinks.write_csv_report(report.limit(0), path) == 0
+    with open(path, encoding="utf-8-sig") as file:
+        assert file.read() == "n,text\n"

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import csv
-import io
+import uuid
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.session import materialize, scratch_path
+from tillroll.session import materialize
 
 BOM = "﻿"
 
@@ -44,39 +43,38 @@ def write_csv_report(df: DataFrame, path: str) -> int:
     """Write a report as the single file ``path`` and return its number of data rows.
 
     The file is UTF-8 with one byte-order mark and one header row, at any
-    size, and replaces an earlier one. Tasks write parts in parallel; the parts
-    are then joined byte by byte in their order, without reading any row.
+    size. The report is computed by many tasks; one task then writes its rows in
+    their order to a file beside ``path``, which takes the place of the earlier
+    one in a single step. A stopped export leaves the earlier report whole.
     """
     spark = df.sparkSession
-    counted, parts = Observation(), scratch_path(spark, "csv-parts")
+    rows = materialize(df.withColumn("__at", F.monotonically_increasing_id()), "report-rows")
+    folder = f"{path}.{uuid.uuid4().hex}"
     (
-        df.observe(counted, F.count(F.lit(1)).alias("rows"))
-        .write.option("encoding", "UTF-8")
+        rows.repartition(1).sortWithinPartitions("__at").drop("__at")
+        .withColumnRenamed(df.columns[0], BOM + df.columns[0])
+        .write.option("header", True)
+        .option("encoding", "UTF-8")
         .option("escape", '"')
         .option("ignoreTrailingWhiteSpace", False)
         .option("ignoreLeadingWhiteSpace", False)
-        .csv(parts)
+        .csv(folder)
     )
-    header = io.StringIO()
-    csv.writer(header, lineterminator="\n").writerow(df.columns)
-
-    hadoop, conf = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
-    source, target = hadoop.fs.Path(parts), hadoop.fs.Path(path)
-    read_from, write_to = source.getFileSystem(conf), target.getFileSystem(conf)
-    files = sorted((s.getPath() for s in read_from.listStatus(source)), key=lambda p: p.getName())
-    out = write_to.create(target, True)
-    try:
-        out.write(bytearray((BOM + header.getvalue()).encode("utf-8")))
-        for file in files:
-            if file.getName().startswith("part-"):
-                part = read_from.open(file)
-                try:
-                    hadoop.io.IOUtils.copyBytes(part, out, conf, False)
-                finally:
-                    part.close()
-    finally:
-        out.close()
-    return counted.get["rows"]
+    replace_file(spark, folder, path)
+    return rows.count()
+
+
+def replace_file(spark: SparkSession, folder: str, path: str) -> None:
+    """Move the one file that a write left in ``folder`` to ``path``, and remove the folder."""
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    made = hadoop.Path(folder)
+    files = made.getFileSystem(conf)
+    (part,) = [f.getPath() for f in files.listStatus(made) if f.getPath().getName().startswith("part-")]
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    target = files.makeQualified(hadoop.Path(path))
+    hadoop.FileContext.getFileContext(target.toUri(), conf).rename(files.makeQualified(part), target, overwrite)
+    files.delete(made, True)
 
 
 def with_month_partition(df: DataFrame, date_col: str = "date_id", name: str = "sale_month") -> DataFrame:
