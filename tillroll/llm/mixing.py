@@ -42,9 +42,14 @@ ORDER_BITS, RANGE_BITS = 62, 16
 MAX_BROADCAST_ROWS = 100_000
 
 
+#: Scripts that put no blanks between words.
+UNSPACED = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+
+
 def word_count(text: Column) -> Column:
-    """Number of words as a measure of tokens; 1 for null and empty texts."""
-    return F.greatest(F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)), F.lit(1)).cast("long")
+    """Number of words as a measure of tokens, each sign of scripts without blanks being one; 1 for null and empty texts."""
+    words = F.regexp_count(text, F.lit(rf"[{UNSPACED}]|[^\s{UNSPACED}]+"))
+    return F.greatest(F.coalesce(words, F.lit(0)), F.lit(1)).cast("long")
 
 
 def _bisect(passing: Callable[[list[float]], list[bool]], low: float = 0.0, high: float = 1.0, passes: int = 5) -> float:

@@ -52,7 +52,7 @@ _HIDDEN = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xFF
 BYTE_SIGNS = {b: 0x100 + i for i, b in enumerate(_HIDDEN)}
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-PACKED = f"{PIECES}, sequence_id long, offset long, finished boolean"
+PACKED = f"{PIECES}, sequence_id long, offset long, finished boolean, light boolean"
 
 
 class ChunkIds(dict):
@@ -178,6 +178,7 @@ def _packer(capacity: int, round_number: int) -> Callable[[Iterator[pa.Table]],
                 pieces.append_column("sequence_id", pa.array(bins + first))
                 .append_column("offset", pa.array(offsets))
                 .append_column("finished", pa.array(room[bins] <= capacity * NEARLY_FULL))
+                .append_column("light", pa.array(2 * room[bins] >= capacity))
             )
             first, waiting, count = first + len(room), [], 0
             yield from packed.combine_chunks().to_batches(max_chunksize=50_000)
@@ -210,20 +211,22 @@ def pack_documents(
     cut, pack = _pieces(tokenizer_path, capacity, end_id), _packer(capacity, 0)
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     packed = materialize(texts.mapInArrow(lambda batches: pack(cut(batches)), PACKED), "pack-0")
-    finished, before, number = [], None, 0
+    done, before, number, groups = [], None, 0, 0
     while True:
         left = packed.where("NOT finished").count()
-        groups = -(-left // GROUP_PIECES)
-        alone = number > 0 and groups <= 1
-        if not left or alone or (before is not None and left > (1 - LEAST_PROGRESS) * before):
-            finished.append(packed)
+        if not left or groups == 1:  # the last round saw all that was left
+            done.append(packed)
             break
-        finished.append(packed.where("finished"))
+        groups, again = -(-left // GROUP_PIECES), "NOT finished"
+        if groups > 1 and before is not None and left > (1 - LEAST_PROGRESS) * before:
+            # fuller sequences find no partner any more; best fit leaves one a group that is half empty, and these are merged
+            groups, again = 1, "light"
+        done.append(packed.where(f"NOT ({again})"))
         before, number = left, number + 1
-        again = _packer(capacity, number)
-        opened = packed.where("NOT finished").drop("sequence_id", "offset", "finished").repartition(groups)
+        pack = _packer(capacity, number)
+        opened = packed.where(again).drop("sequence_id", "offset", "finished", "light").repartition(groups)
         packed = materialize(
-            opened.mapInArrow(lambda batches, again=again: again(map(lambda b: pa.table(b), batches)), PACKED),
+            opened.mapInArrow(lambda batches, pack=pack: pack(map(lambda b: pa.table(b), batches)), PACKED),
             f"pack-{number}",
         )
-    return reduce(DataFrame.unionByName, finished).drop("finished")
+    return reduce(DataFrame.unionByName, done).drop("finished", "light")

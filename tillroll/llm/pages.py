@@ -52,17 +52,22 @@ IMPLIED_ENDS = {
 }
 #: Elements that scope an open paragraph: a block inside them does not end a paragraph outside.
 SCOPES = {"td", "th", "table", "button", "caption", "object"}
-INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+INVISIBLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
+#: Attribute with an element's number: of a list's first item, of an item, or of the columns that a cell spans.
+NUMBERS = {"ol": "start", "li": "value", "td": "colspan", "th": "colspan"}
+#: Columns that a cell can span, and width up to which the cells of a column are padded; longer ones stick out.
+MOST_SPANNED, WIDEST = 1000, 60
+UNENDED = re.compile(r"<[a-zA-Z/!?]")
 SPACES = re.compile(r"[ \t\n\r\f]+")
 #: Depth beyond which the content of visible elements stands beside them, not in them.
 DEEPEST = 200
 
 
 class Node:
-    __slots__ = ("tag", "children", "hidden", "start")
+    __slots__ = ("tag", "children", "hidden", "number")
 
-    def __init__(self, tag: str, hidden: bool = False, start: int = 1):
-        self.tag, self.hidden, self.start = tag, hidden, start
+    def __init__(self, tag: str, hidden: bool = False, number: int | None = None):
+        self.tag, self.hidden, self.number = tag, hidden, number
         self.children: list[Node | str] = []
 
 
@@ -115,8 +120,8 @@ class TreeBuilder(HTMLParser):
             self._end_head()
         values = dict(attrs) if attrs else {}
         hidden = tag in HIDDEN or "hidden" in values or bool(INVISIBLE.search(values.get("style") or ""))
-        first = values.get("start") or ""
-        node = Node(tag, hidden, int(first) if first.isascii() and first.isdigit() and len(first) < 10 else 1)
+        number = values.get(NUMBERS.get(tag, "")) or ""
+        node = Node(tag, hidden, int(number) if number.isascii() and number.isdigit() and len(number) < 10 else None)
         self.open[-1].children.append(node)
         if tag == "img" and not hidden and values.get("alt"):
             node.children.append(values["alt"])
@@ -211,18 +216,26 @@ def _table(node: Node, layout: Layout) -> None:
         loose.children = [c for c in row.children if not (isinstance(c, Node) and c.tag in {"td", "th"})]
         _block(loose, layout)
         if cells:
-            rows.append([_lines(c) for c in cells])
+            rows.append([(_lines(c), min(max(c.number or 1, 1), MOST_SPANNED)) for c in cells])
     rest = Node("div")
     rest.children = [c for c in node.children if not (isinstance(c, Node) and c.tag in {"tr", "thead", "tbody", "tfoot"})]
     _block(rest, layout)
     widths: list[int] = []
     for row in rows:
-        for i, cell in enumerate(row):
-            widths[i:] = [max([widths[i] if i < len(widths) else 0, *map(_width, cell)]), *widths[i + 1 :]]
+        at = 0
+        for cell, span in row:
+            widths += [0] * (at + span - len(widths))
+            if span == 1:
+                widths[at] = max([widths[at], *(w for w in map(_width, cell) if w <= WIDEST)])
+            at += span
     for row in rows:
-        for k in range(max(map(len, row))):
-            parts = [(cell[k] if k < len(cell) else "") for cell in row]
-            layout._add("  ".join(p + " " * (w - _width(p)) for p, w in zip(parts, widths, strict=False)).rstrip())
+        at, columns = 0, []
+        for cell, span in row:
+            columns.append((cell, sum(widths[at : at + span]) + 2 * (span - 1)))
+            at += span
+        for k in range(max(len(cell) for cell, _ in row)):
+            parts = [(cell[k] if k < len(cell) else "", width) for cell, width in columns]
+            layout._add("  ".join(p + " " * (w - _width(p)) for p, w in parts).rstrip())
             layout.end_line()
 
 
@@ -242,7 +255,7 @@ def _block(node: Node, layout: Layout) -> None:
 
 def _items(node: Node, layout: Layout) -> None:
     """List items, the lines after the first one indented below it."""
-    number = node.start
+    number = 1 if node.number is None else node.number
     for child in node.children:
         if not (isinstance(child, Node) and child.tag == "li"):
             _render(child, layout, False)
@@ -250,6 +263,7 @@ def _items(node: Node, layout: Layout) -> None:
         if child.hidden:
             continue
         layout.end_line()
+        number = number if child.number is None else child.number
         mark = f"{number}. " if node.tag == "ol" else "- "
         number += 1
         for i, line in enumerate(_lines(child)):
@@ -285,7 +299,10 @@ def page_text(html: str | None) -> str:
     if not html:
         return ""
     builder = TreeBuilder()
-    builder.feed(html)
+    # a tag that begins after the last ">" never ends, and browsers drop it with all that follows
+    whole = html.rfind(">") + 1
+    begun = UNENDED.search(html, whole)
+    builder.feed(html[: begun.start()] if begun else html)
     builder.close()
     layout = Layout()
     _render(builder.root, layout, False)

@@ -132,7 +132,8 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     shares = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances))
     return (
         whitening.whiten(rows, model)
-        .select("vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+        .select("vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode_outer("whitened").alias("place", "whitened"))
+        .where(F.col("place").isNotNull())
         .select(
             "vec_id",
             (F.col("place") + 1).alias("component"),

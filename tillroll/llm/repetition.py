@@ -4,8 +4,8 @@ Repetition is measured with a suffix array over words. Suffixes of a text are
 sorted, and the longest common prefix of neighbours in that order gives every
 maximal repeated substring. The union of their spans is the part of the text
 that is repeated. A text is rejected if that part or its longest repeat is too
-large a share of the text, if it is very short, if most of its three-word
-windows are repeated, or if much of it is symbols or capital letters.
+large a share of the text, if it is very short, or if most of its three-word
+windows are repeated. Symbols and capital letters are counted, too.
 
 A whole batch of texts is handled as one array of bytes and one of words, so
 the work is done by numpy, and a text's size only matters for memory: about
@@ -54,8 +54,6 @@ class Limits:
     repeated_windows: float = 0.5
     covered: float = 0.4
     longest_repeat: float = 0.25
-    symbols_per_word: float = 0.3
-    capitals: float = 0.5
     min_repeat: int = 5
 
 
@@ -231,12 +229,9 @@ def failed_basics(limits: Limits = Limits()) -> Column:
 
 
 def passes(limits: Limits = Limits()) -> Column:
-    """Within the limits on repeats, symbols and capital letters."""
-    return (
-        (F.col("covered_words") <= limits.covered * F.col("n_words"))
-        & (F.col("longest_repeat") <= limits.longest_repeat * F.col("n_words"))
-        & (F.col("n_symbols") <= limits.symbols_per_word * F.col("n_words"))
-        & (F.col("n_capitals") <= limits.capitals * F.col("word_chars"))
+    """Within the limits on repeats."""
+    return (F.col("covered_words") <= limits.covered * F.col("n_words")) & (
+        F.col("longest_repeat") <= limits.longest_repeat * F.col("n_words")
     )
 
 
