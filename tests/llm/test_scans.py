@@ -114,7 +114,7 @@ def test_licences_named_without_the_word(make_docs):
     texts = {
         "Released under the GNU GPL v3": ("gpl-3.0", 0.9), "Distributed under Apache 2.0": ("apache-2.0", 0.9), "CC BY-SA 4.0": ("cc-by-sa-4.0", 0.6),
         "Creative Commons Attribution 4.0 International": ("cc-by-4.0", 0.6), "the Expat License": ("mit", 0.6), "given to the public\ndomain": ("public-domain", 0.6),
-        "FreeBSD": ("bsd-2-clause", 0.6), "3-clause BSD": ("bsd-3-clause", 0.6), "CC0": ("cc0-1.0", 0.6), "MIT-0": ("mit-0", 0.6), "submit 0 accounts by post": (None, 0.0),
+        "the FreeBSD License": ("bsd-2-clause", 0.6), "3-clause BSD": ("bsd-3-clause", 0.6), "CC0": ("cc0-1.0", 0.6), "MIT-0": ("mit-0", 0.6), "submit 0 accounts by post": (None, 0.0),
     }
     rows = sorted(licenses.scan_licenses(make_docs(list(texts))).collect(), key=lambda r: r.doc_id)
     assert [(r.license_labels, r.license_score) for r in rows] == [([label] if label else [], score) for label, score in texts.values()]

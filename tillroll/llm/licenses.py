@@ -38,13 +38,13 @@ LICENCES = {
     "afl-3.0": ("academic free", r"academic free licen[cs]e(?: v(?:ersion)? ?3(?: 0)?)?"),
     "agpl-3.0": ("affero", r"(?:gnu )?affero general public licen[cs]e(?: (?:version|v) ?3(?: 0)?)?"),
     "apache-1.1": ("apache", r"apache (?:software )?licen[cs]e (?:version |v)?1 1"),
-    "apache-2.0": ("apache", r"apache (?:software )?(?:licen[cs]e )?(?:version |v)?2(?: 0)?(?: licen[cs]e)?"),
+    "apache-2.0": ("apache", r"apache (?:(?:software )?licen[cs]e (?:version |v)?2(?: 0)?|(?:version |v)?2 0(?: licen[cs]e)?)"),
     "apsl-2.0": ("apple public", r"apple public source licen[cs]e(?: (?:version )?2 0)?"),
-    "artistic-2.0": ("artistic", r"artistic licen[cs]e(?: (?:version )?2 0)?"),
+    "artistic-2.0": ("artistic", r"(?:(?:under the|perl|clarified) artistic licen[cs]e|artistic licen[cs]e (?:version )?2 0)"),
     "beerware": ("beer", r"beer ?ware licen[cs]e"),
-    "bsd-2-clause": ("bsd", r"(?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd|two clause bsd)(?: licen[cs]e)?"),
-    "bsd-3-clause": ("bsd", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd|three clause bsd)(?: licen[cs]e)?"),
-    "bsd-4-clause": ("bsd", r"(?:original bsd|bsd 4 clause|4 clause bsd)(?: licen[cs]e)?"),
+    "bsd-2-clause": ("bsd", r"(?:(?:simplified bsd|freebsd) licen[cs]e|(?:bsd 2 clause|2 clause bsd|two clause bsd)(?: licen[cs]e)?)"),
+    "bsd-3-clause": ("bsd", r"(?:(?:new bsd|modified bsd|revised bsd) licen[cs]e|(?:bsd 3 clause|3 clause bsd|three clause bsd)(?: licen[cs]e)?)"),
+    "bsd-4-clause": ("bsd", r"(?:original bsd licen[cs]e|(?:bsd 4 clause|4 clause bsd)(?: licen[cs]e)?)"),
     "bsd": ("bsd", r"bsd (?:style )?licen[cs]e"),
     "bsl-1.0": ("boost", r"boost software licen[cs]e(?: (?:version )?1 0)?"),
     "busl-1.1": ("business source", r"business source licen[cs]e(?: (?:version )?1 1)?"),
@@ -75,6 +75,13 @@ LICENCES = {
     "gpl-3.0": ("general public", r"(?:gnu )?general public licen[cs]e (?:version |v)?3(?: 0)?"),
     "gpl-2.0-short": ("gpl", r"(?:gnu )?gpl ?v?2(?: 0)?"),
     "gpl-3.0-short": ("gpl", r"(?:gnu )?gpl ?v?3(?: 0)?"),
+    "gpl": ("gnu gpl", r"gnu gpl"),
+    "lgpl": ("lgpl", r"(?:gnu )?lgpl"),
+    "lgpl-2.1-short": ("lgpl", r"(?:gnu )?lgpl ?v?2 1"),
+    "lgpl-3.0-short": ("lgpl", r"(?:gnu )?lgpl ?v?3(?: 0)?"),
+    "agpl-3.0-short": ("agpl", r"(?:gnu )?agpl ?v?3(?: 0)?"),
+    "mpl-1.1-short": ("mpl 1|mpl v1", r"mpl v?1 1"),
+    "mpl-2.0-short": ("mpl 2|mpl v2", r"mpl v?2 0"),
     "isc": ("isc", r"isc licen[cs]e"),
     "json": ("json", r"json licen[cs]e"),
     "lgpl-2.1": ("lesser", r"(?:gnu )?lesser general public licen[cs]e (?:version |v)?2 1"),
@@ -110,6 +117,78 @@ LICENCES = {
     "zpl-2.1": ("zope", r"zope public licen[cs]e(?: (?:version )?2 [01])?"),
 }
 
+#: Licences that are always called by their name and the word "licence".
+PLAIN_NAMES = {
+    "aal": "attribution assurance",
+    "apl-1.0": "adaptive public",
+    "bittorrent-1.1": "bittorrent open source",
+    "bzip2": "bzip2",
+    "catosl-1.1": "computer associates trusted open source",
+    "cua-opl-1.0": "cua office public",
+    "curl": "curl",
+    "efl-2.0": "eiffel forum",
+    "entessa": "entessa public",
+    "eudatagrid": "eu datagrid software",
+    "fair": "fair source",
+    "frameworx-1.0": "frameworx open",
+    "ftl": "freetype project",
+    "gnuplot": "gnuplot",
+    "hippocratic-2.1": "hippocratic",
+    "icu": "icu",
+    "ijg": "independent jpeg group",
+    "imagemagick": "imagemagick",
+    "info-zip": "info zip",
+    "intel": "intel open source",
+    "ipa": "ipa font",
+    "ipl-1.0": "ibm public",
+    "libpng": "png reference library",
+    "libtiff": "libtiff",
+    "lpl-1.02": "lucent public",
+    "mulanpsl-2.0": "mulan permissive software",
+    "multics": "multics",
+    "nasa-1.3": "nasa open source",
+    "naumen": "naumen public",
+    "ngpl": "nethack general public",
+    "nokia": "nokia open source",
+    "npl-1.1": "netscape public",
+    "nposl-3.0": "non profit open software",
+    "ntp": "ntp",
+    "oclc-2.0": "oclc research public",
+    "ogtsl": "open group test suite",
+    "oldap-2.8": "openldap public",
+    "parity-7.0": "parity public",
+    "polyform-noncommercial-1.0": "polyform noncommercial",
+    "prosperity-3.0": "prosperity public",
+    "qpl-1.0": "q public",
+    "rpl-1.5": "reciprocal public",
+    "rpsl-1.0": "realnetworks public source",
+    "rscpl": "ricoh source code public",
+    "sgi-b-2.0": "sgi free software",
+    "simpl-2.0": "simple public",
+    "sissl": "sun industry standards source",
+    "sleepycat": "sleepycat",
+    "spl-1.0": "sun public",
+    "tcl": "tcl tk",
+    "vsl-1.0": "vovida software",
+    "watcom-1.0": "sybase open watcom public",
+    "xnet": "x net",
+    "ypl-1.1": "yahoo public",
+    "zend-2.0": "zend engine",
+}
+LICENCES |= {label: (name, f"{name} licen[cs]e") for label, name in PLAIN_NAMES.items()}
+
+#: label: (keyword, words with which the licence's own text or its usual notice begins)
+OPENINGS = {
+    "mit": ("hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    "bsl-1.0": ("hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    "isc": ("hereby granted", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
+    "bsd": ("binary forms", "redistribution and use in source and binary forms with or without modification are permitted"),
+    "zlib": ("held liable", "in no event will the authors be held liable for any damages arising from the use of this software permission is granted to anyone"),
+    "unlicense": ("free and unencumbered", "this is free and unencumbered software released into the public domain"),
+    "wtfpl": ("verbatim or modified", "everyone is permitted to copy and distribute verbatim or modified copies of this licen[cs]e document"),
+    "gpl": ("is free software", "(?:program|library|file|software) is free software you can redistribute it and or modify it under the terms of the gnu"),
+}
+
 #: (wrapping of a licence's name, confidence), strongest tier first
 TIERS = [
     (r"spdx licen[cs]e identifier {}", 1.0),
@@ -122,11 +201,21 @@ TIERS = [
 ]
 
 
+def shortest_names(name: str) -> list[str]:
+    """All ways to write an expression's alternatives without its optional groups."""
+    while (shorter := re.sub(r"\(\?:[^()]*\)\?", "", name)) != name:
+        name = shorter
+    group = re.search(r"\(\?:([^()]*)\)", name)
+    if not group:
+        return [name]
+    return [way for part in group[1].split("|") for way in shortest_names(name[: group.start()] + part + name[group.end() :])]
+
+
 def gates() -> list[str]:
     """Words of which every named licence has one: "licen", or a keyword of those that can be named without it."""
-    found = {"licen"}
+    found = {"licen", *(keyword for keyword, _ in OPENINGS.values())}
     for keywords, name in LICENCES.values():
-        if "licen" not in re.sub(r"\(\?:[^()]*\)\?", "", name):  # without its optional parts
+        if any("licen" not in way for way in shortest_names(name)):
             found.update(keywords.split("|"))
     return sorted(g for g in found if not any(other in g for other in found - {g}))
 
@@ -141,6 +230,8 @@ def rules() -> list[tuple[str, int, str, str]]:
             if tier == 0:
                 keywords, name = "spdx", f"(?:{name}|{words}(?: only| or later)?)"
             out.append((tag, tier, keywords, rf"(?<![^ ]){frame.format(name)}(?![^ ])"))
+    # a licence's own words are as good as a statement that it applies
+    out += [(label, 1, keyword, rf"(?<![^ ]){words}(?![^ ])") for label, (keyword, words) in OPENINGS.items()]
     return out
 
 

@@ -5,7 +5,8 @@ sorted, and the longest common prefix of neighbours in that order gives every
 maximal repeated substring. The union of their spans is the part of the text
 that is repeated. A text is rejected if that part or its longest repeat is too
 large a share of the text, if it is very short, or if most of its three-word
-windows are repeated. Symbols and capital letters are counted, too.
+windows are repeated. The filter also drops texts that are largely symbols or
+capital letters.
 
 A whole batch of texts is handled as one array of bytes and one of words, so
 the work is done by numpy, and a text's size only matters for memory: about
@@ -54,6 +55,8 @@ class Limits:
     repeated_windows: float = 0.5
     covered: float = 0.4
     longest_repeat: float = 0.25
+    symbols_per_word: float = 0.3
+    capitals: float = 0.5
     min_repeat: int = 5
 
 
@@ -235,6 +238,13 @@ def passes(limits: Limits = Limits()) -> Column:
     )
 
 
+def mostly_letters(limits: Limits = Limits()) -> Column:
+    """Within the limits on symbols and capital letters."""
+    return (F.col("n_symbols") <= limits.symbols_per_word * F.col("n_words")) & (
+        F.col("n_capitals") <= limits.capitals * F.col("word_chars")
+    )
+
+
 def drop_low_quality(docs: DataFrame, text: str = "text", limits: Limits = Limits()) -> DataFrame:
     """Rows of ``docs`` whose text passes all rules.
 
@@ -248,5 +258,5 @@ def drop_low_quality(docs: DataFrame, text: str = "text", limits: Limits = Limit
     measured = plain.withColumn("measured_text", F.col(at).cast("string")).mapInArrow(
         _measured(limits.min_repeat, len(names)), f"{fields}, {MEASURES}"
     )
-    good = measured.where(~failed_basics(limits) & passes(limits))
+    good = measured.where(~failed_basics(limits) & passes(limits) & mostly_letters(limits))
     return good.select(*(F.col(n).alias(c) for n, c in zip(names, docs.columns, strict=True)))
