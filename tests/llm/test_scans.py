@@ -6,6 +6,8 @@ import collections
 import hashlib
 import re
 
+from pyspark.sql import functions as F
+
 from tillroll.llm import licenses, pii, repetition, secrets
 
 # all credentials and personal data below are made up for these tests
@@ -149,7 +151,7 @@ def test_names_are_replaced_without_their_title_too(make_docs):
     pattern = r"(\w+) came\. Mr\. (\w+) (\w+) called\. (\w+)'s wife and (\w+) said (\w+), not Smithson or a smith\."
     before, given, surname, owner, again, loud = re.fullmatch(pattern, out[1].text).groups()
     assert before == surname == owner == loud.capitalize() != "Smith" and again == given != "John" and out[1].n_surrogates == 5
-    other, jane, brien = re.fullmatch(r"Prof\. Dr\. (\w+) met Dr\. (\w+) (\w+)", out[2].text).groups()
+    other, jane, brien = re.fullmatch(r"Prof\. Dr\. (\w+) met Dr\. (\w+) ([A-Z]'[A-Z]\w+)", out[2].text).groups()
     assert other == surname and out[3].text == f"Mrs. {jane} {brien}'s car: {brien} sold it" and jane.endswith("na")
     assert (out[4].text, out[4].n_surrogates) == ("Smith alone", 0)
     assert len(out) == len(texts)
@@ -163,12 +165,27 @@ def test_phone_numbers_get_one_surrogate_however_written(make_docs):
     assert digits != "5551234567" and out[2] == f"{digits[:3]}.{digits[3:6]}.{digits[6:]}" and out[3] == out[2].replace(".", " ")
 
 
-def test_many_surrogates_do_not_collide(spark):
-    rows = spark.range(3000).selectExpr("'digits' AS kind", "lpad(id, 4, '0') AS value")
-    drawn = pii.draw_surrogates(rows, "k").toPandas()
-    assert len(drawn) == 3000
-    # 4-digit numbers are nearly used up here: draws avoid each other and the originals while room is left
-    assert drawn.surrogate.nunique() > 2900
+def test_surrogates_of_a_whole_format_are_distinct_and_new(spark):
+    # all 10,000 numbers of four digits, so there is no room left to avoid a collision by luck
+    made = pii.surrogate(F.lit("digits"), F.lpad(F.col("id").cast("string"), 4, "0"), "k")
+    drawn = spark.range(10000).select(F.lpad(F.col("id").cast("string"), 4, "0").alias("value"), made.alias("made")).toPandas()
+    assert sorted(drawn.made) == sorted(drawn.value) and (drawn.made != drawn.value).all()
+    for kind, value in {"ip": "0.255.{}.{}", "card": "4539578{}{}", "email": "a{}@b{}.de", "surname": "müller-{}{}", "male": "山{}{}"}.items():
+        values = [value.format(i, j) for i in range(10, 40) for j in range(10, 40)]
+        rows = spark.createDataFrame([(v,) for v in values], "value string")
+        made = [r[0] for r in rows.select(pii.surrogate(F.lit(kind), F.col("value"), "k")).collect()]
+        assert len(set(made)) == len(values) and not set(made) & {None} and all(m != v for m, v in zip(made, values, strict=True))
+
+
+def test_names_keep_their_script_and_titles_in_capitals_count(make_docs):
+    # made-up names
+    texts = ["Dr. Παπαδόπουλος", "MR. JOHN SMITH and Mr. John Smith", "Mrs. 山田 came", "MR IMAGING", "Dr. Παπαδοπούλου", "Frau Müller"]
+    out = {r.doc_id: r.text for r in pii.replace_personal_data(make_docs(texts).withColumn("n_surrogates", F.lit("x")), "k").collect()}
+    assert re.fullmatch(r"Dr\. [\u0370-\u03ff]+", out[1]) and out[1] != texts[0] and out[1] != out[5]
+    loud, calm = re.fullmatch(r"MR\. ([A-Z]+ [A-Z]+) and Mr\. (\w+ \w+)", out[2]).groups()
+    assert loud == calm.upper() != "JOHN SMITH"
+    assert re.fullmatch(r"Mrs\. [\u4e00-\u9fff]{2} came", out[3]) and "山田" not in out[3]
+    assert out[4] == texts[3] and re.fullmatch(r"Frau \w+rt", out[6]) and "Müller" not in out[6]
 
 
 def brute_measures(text, least):

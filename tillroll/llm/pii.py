@@ -1,35 +1,35 @@
 """Replace personal data in text by surrogates.
 
 Addresses, phone numbers, card numbers, network addresses and titled personal
-names are replaced by made-up ones of the same type. A surrogate is drawn by a
-keyed hash of the original's canonical form, so one person or number gets the
-same surrogate in every document and every run with that key (coreference),
-however it is written. It keeps the format: separators, digit and letter
-positions, letter case, script, the gender that a title tells, and the check
-digit of card numbers.
+names are replaced by made-up ones of the same type. A surrogate comes from the
+original's canonical form by a keyed permutation, so one person or number gets
+the same surrogate in every document and every run with that key
+(coreference), however it is written. It keeps the format: separators, digit
+and letter positions, letter case, script, the gender that a title tells, and
+whether a card number's check digit is right.
 
 A name is known by a title before it. Its parts are then replaced wherever
 they stand capitalised in the same text, with or without a title. After a
 title that tells no gender, a first name has the gender that other titles in
-the corpus give it.
+the corpus give it. In scripts without capital letters, a name is replaced only
+directly after its title.
 
-Draws are checked: no two originals share a surrogate, and no surrogate is
-itself an original that occurs in the corpus. Colliding draws are repeated
-with the next attempt number until none is left (``ATTEMPTS`` at most, which
-matters only where a format's values are nearly used up).
+A permutation cannot collide: no two originals of a type share a surrogate, and
+none keeps its own value. A surrogate may happen to be spelled like another
+original, which then has a surrogate of its own.
 
-Only distinct entities are shuffled and drawn for; texts without any are never
+Only distinct entities are shuffled and permuted; texts without any are never
 shuffled. Null and empty texts stay as they are. Repeated rows get the same
-text. All other columns are kept.
+text. All other columns are kept, but for one named ``n_surrogates``, which is
+replaced.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.permute import UNCASED, permute, permute_text
 from tillroll.llm.spans import once
 from tillroll.session import materialize
 
@@ -41,26 +41,27 @@ SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 MALE_TITLE = r"Mr|Mister|Sir|Herrn?|Monsieur|M(?=\.)|Señor|Sr|Don|г-н|господин"
 FEMALE_TITLE = r"Mrs|Ms|Miss|Madam|Lady|Dame|Frau|Fräulein|Madame|Mme|Mademoiselle|Mlle|Señora|Sra|Señorita|Srta|Doña|Dra|г-жа|госпожа"
 OTHER_TITLE = r"Mx|Dr|Doctor|Prof|Professor|Rev|Reverend|Doktor|Docteur|Professeur|Profesor|[Дд]-р|[Дд]октор|[Пп]рофессор"
+#: Titles in capitals need a full stop: "MR. SMITH" is a name, "MR IMAGING" is none.
+MALE_TITLE, FEMALE_TITLE, OTHER_TITLE = (
+    rf"{titles}|(?:{titles.upper()})(?=\.)" for titles in (MALE_TITLE, FEMALE_TITLE, OTHER_TITLE)
+)
 TITLE = rf"(?:{MALE_TITLE}|{FEMALE_TITLE}|{OTHER_TITLE})(?![\p{{L}}-])"
 TITLES = rf"(?:{TITLE}\.? ){{1,4}}"
 #: A capitalised word of two letters or more, without the ending 's.
 WORD = r"\p{Lu}(?:\p{L}++|(?=['’]\p{L}{2}))(?:['’-](?!s(?!\p{L}))\p{L}++){0,3}"
-NAME = rf"(?<![\p{{L}}-]){TITLES}(?!{TITLE}){WORD}(?: (?!{TITLE}){WORD})?"
+#: A word in a script without capitals; Chinese and Korean names have four characters at most.
+UNCASED_WORD = "(?:" + "|".join(rf"\p{{Is{s}}}{{1,{4 if s in ('Han', 'Hangul') else 20}}}" for s in UNCASED) + ")"
+NAME = rf"(?<![\p{{L}}-]){TITLES}(?:(?!{TITLE}){WORD}(?: (?!{TITLE}){WORD})?|{UNCASED_WORD}(?: {UNCASED_WORD})?)"
 ANY = "|".join((EMAIL, IP, PHONE, CARD, SOCIAL, NAME))
 #: The same and every capitalised word, for texts in which names are known.
 ANY_OR_WORD = rf"{ANY}|(?<![\p{{L}}\p{{N}}_]){WORD}(?![\w.%+-]*+@)"
 
-#: Syllables and endings of made-up names, by script.
-SYLLABLES = {
-    "latin": "ba be bo da de do fa fe ga ka ke ko la le lo ma me mo na ne no pa pe ra re ro sa se ta te to va".split(),
-    "cyrillic": "ба бе бо ва ве во га да де до за ка ке ко ла ле ло ма ме мо на не но па пе ра ре ро са се та".split(),
-}
+#: Endings of made-up names by script. None ends in another one, so names of different kinds differ.
 ENDINGS = {
-    ("latin", "male"): "n", ("latin", "female"): "na", ("latin", "surname"): "rt",
-    ("cyrillic", "male"): "н", ("cyrillic", "female"): "на", ("cyrillic", "surname"): "рт",
+    "Latin": {"male": "n", "female": "na", "surname": "rt"},
+    "Cyrillic": {"male": "н", "female": "на", "surname": "рт"},
+    "Greek": {"male": "ης", "female": "α", "surname": "ος"},
 }
-#: Draws for an original before its last draw is kept even if it collides.
-ATTEMPTS = 12
 
 
 def _kind(hit: Column) -> Column:
@@ -93,11 +94,6 @@ def _units(hit: Column) -> Column:
     )
 
 
-def _byte(digest: Column, i: Column) -> Column:
-    """Byte ``i`` of a 64-byte digest in hexadecimal, starting over after the last."""
-    return F.conv(F.substring(digest, F.pmod(i, F.lit(64)) * 2 + 1, F.lit(2)), 16, 10).cast("int")
-
-
 def _luhn(digits: Column) -> Column:
     """Sum of a card number's digits, every second from the right doubled; a multiple of 10 if valid."""
     each = F.filter(F.split(F.reverse(digits), ""), lambda c: c != "")
@@ -107,71 +103,35 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda a, x: a + x)
 
 
-def _draw(kind: Column, value: Column, attempt: Column, key: str) -> Column:
-    """The surrogate of a canonical form at one attempt."""
-    digest = F.sha2(F.concat_ws("|", F.lit(key), kind, value, attempt), 512)
-    letters = F.lit("abcdefghijklmnopqrstuvwxyz")
-    like = lambda part, shift: F.array_join(
-        F.transform(
-            F.filter(F.split(part, ""), lambda c: c != ""),
-            lambda c, i: F.when(c.rlike("[0-9]"), F.pmod(_byte(digest, i + shift), F.lit(10)).cast("string"))
-            .when(c.rlike(r"\p{L}"), F.substring(letters, F.pmod(_byte(digest, i + shift), F.lit(26)) + 1, F.lit(1)))
-            .otherwise(c),
+def surrogate(kind: Column, value: Column, key: str) -> Column:
+    """The surrogate of a canonical form; different values of a kind have different ones."""
+    keyed = F.concat_ws("|", F.lit(key), kind)
+    # below a reserved domain, so that no surrogate is a working address
+    email = F.concat(permute_text(value, keyed), F.lit(".example.com"))
+    octets = F.split(value, r"\.").cast("array<int>")
+    ip = F.array_join(permute(octets, F.transform(octets, lambda _: F.lit(256)), keyed).cast("array<string>"), ".")
+    # the last digit is chosen so that a valid number stays valid and an invalid one invalid
+    stem = permute_text(F.substring(value, F.lit(1), F.length(value) - 1), keyed)
+    card = once(stem, lambda s: F.concat(s, F.pmod(_luhn(value) - _luhn(F.concat(s, F.lit("0"))), F.lit(10)).cast("string")))
+    # at the end of a word, one Greek letter has another form
+    letters = F.translate(value, "ς", "σ")
+    name = F.coalesce(
+        *(
+            F.when(
+                value.rlike(rf"\p{{Is{script}}}"),
+                F.concat(permute_text(letters, keyed), F.coalesce(*(F.when(kind == k, e) for k, e in endings.items()))),
+            )
+            for script, endings in ENDINGS.items()
         ),
-        "",
-    )
-    local, host = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
-    # reserved domains, so that no surrogate is a working address
-    zones = F.array(*map(F.lit, ("example.com", "example.org", "example.net")))
-    email = F.concat(
-        like(local, 0), F.lit("@"), like(F.regexp_replace(F.substring_index(host, ".", 1), "[^a-z0-9]", ""), 32),
-        F.lit("."), zones[F.pmod(_byte(digest, F.lit(63)), F.lit(3))],
+        # without an ending to tell kinds apart, all share one permutation
+        permute_text(letters, F.lit(f"{key}|name")),
     )
-    ip = F.concat_ws(".", *(F.pmod(_byte(digest, F.lit(i)), F.lit(254)) + 1 for i in range(4)))
-    digits = like(value, 0)
-    # the last digit is chosen so that a valid number stays valid and an invalid one invalid
-    stem = F.substring(digits, F.lit(1), F.length(digits) - 1)
-    check = F.pmod(_luhn(value) - _luhn(F.concat(stem, F.lit("0"))), F.lit(10))
-    card = F.concat(stem, check.cast("string"))
-
-    def name(script: str) -> Column:
-        parts = F.array(*map(F.lit, SYLLABLES[script]))
-        ending = F.create_map(*(F.lit(x) for (s, k), e in ENDINGS.items() if s == script for x in (k, e)))
-        count = F.lit(3) + F.floor(attempt / 3).cast("int")
-        body = F.transform(F.sequence(F.lit(1), count), lambda i: parts[F.pmod(_byte(digest, i), F.lit(32))])
-        return F.concat(F.array_join(body, ""), ending[kind])
-
     return (
-        F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", card).when(kind == "digits", digits)
-        .when(value.rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin"))
+        F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", card)
+        .when(kind == "digits", permute_text(value, keyed)).otherwise(name)
     )
 
 
-def draw_surrogates(units: DataFrame, key: str) -> DataFrame:
-    """One surrogate for each distinct (kind, value), without collisions."""
-    originals = materialize(units.select("kind", "value").distinct(), "pii-originals")
-    waiting, settled = originals.withColumn("attempt", F.lit(0)), []
-    for attempt in range(ATTEMPTS):
-        drawn = waiting.withColumn("surrogate", _draw(F.col("kind"), F.col("value"), F.lit(attempt), key))
-        taken = [originals.select("kind", F.col("value").alias("surrogate"))]
-        taken += [s.select("kind", "surrogate") for s in settled]
-        used = reduce(DataFrame.unionByName, taken).distinct().withColumn("used", F.lit(True))
-        first = drawn.groupBy("kind", "surrogate").agg(F.min("value").alias("first"))
-        judged = materialize(
-            drawn.join(first, ["kind", "surrogate"]).join(used, ["kind", "surrogate"], "left").select(
-                "kind", "value", "attempt", "surrogate",
-                (F.col("used").isNull() & (F.col("value") == F.col("first"))).alias("good"),
-            ),
-            "pii-drawn",
-        )
-        last = attempt == ATTEMPTS - 1
-        settled.append(judged if last else judged.where("good"))
-        waiting = judged.where("NOT good").drop("surrogate", "good")
-        if last or waiting.isEmpty():
-            break
-    return reduce(DataFrame.unionByName, (s.select("kind", "value", "surrogate") for s in settled))
-
-
 def _written(hit: Column, parts: Column) -> Column:
     """Surrogates of an entity's units, written as the entity was."""
     joined = F.element_at(parts, 1)
@@ -184,7 +144,9 @@ def _written(hit: Column, parts: Column) -> Column:
         ).otherwise(F.struct(F.concat(acc["out"], c).alias("out"), acc["i"].alias("i"))),
         lambda acc: acc["out"],
     )
-    name = F.concat(F.regexp_extract(hit, f"^{TITLES}", 0), F.initcap(F.array_join(parts, " ")))
+    # parts of a double name begin with a capital each
+    apart = F.initcap(F.regexp_replace(F.array_join(parts, " "), "(['’-])", "$1 "))
+    name = F.concat(F.regexp_extract(hit, f"^{TITLES}", 0), F.regexp_replace(apart, "(['’-]) ", "$1"))
     out = F.when(_kind(hit).isin("email", "ip"), joined).when(_kind(hit) == "name", name).otherwise(digits)
     return F.when((F.upper(hit) == hit) & (F.lower(hit) != hit), F.upper(out)).otherwise(out)
 
@@ -236,7 +198,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     given = written.where("kind = 'given'").join(genders, "value", "left").withColumn("kind", F.coalesce("gender", F.lit("male")))
     written = written.where("kind <> 'given'").unionByName(given.drop("gender"))
     lookup = (
-        written.join(draw_surrogates(written, key), ["kind", "value"])
+        written.withColumn("surrogate", surrogate(F.col("kind"), F.col("value"), key))
         .groupBy("hit", "part")
         .agg(F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("parts"))
         .select("hit", "part", _written(F.col("hit"), F.transform("parts", lambda p: p["surrogate"])).alias("surrogate"))
@@ -253,5 +215,6 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     changed = found.join(known, "key").select("row", F.array_join(pieces, "").alias("whole"), count.alias("n"))
     both = plain.select("row", "whole", F.lit(0).alias("n")).unionByName(changed)
     return both.select(
-        *(F.col("whole").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns), F.col("n").alias("n_surrogates")
+        *(F.col("whole").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns if c != "n_surrogates"),
+        F.col("n").alias("n_surrogates"),
     )
