@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from tillroll.operators import cleaning, measures, rfm, star, views
+from tillroll.operators import cleaning, measures, modeling, rfm, star, views
 from tillroll.sources.tables import INVOICE_LINES_SCHEMA
+from tillroll.streaming import lines as streams
 
 AS_OF = dt.date(2023, 12, 31)
 
@@ -29,3 +30,22 @@ def test_empty_export(spark):
     assert views.cohort_retention(fact).count() == 0
     assert measures.active_customers(fact, AS_OF).first().active_customers == 0
     assert rfm.champion_share(rfm.rfm_snapshot(rfm.rfm_scores(rfm.rfm_base(fact, AS_OF)), AS_OF)).first().champion_share is None
+
+
+def test_models_without_sales(spark):
+    fact = star.sales_lines(cleaning.clean_lines(spark.createDataFrame([], INVOICE_LINES_SCHEMA)))
+    assert modeling.kmeans_segments(rfm.rfm_base(fact, AS_OF)).count() == 0
+    series = modeling.monthly_revenue_series(fact, AS_OF)
+    assert modeling.forecast_revenue(series).count() == 0
+
+
+def test_streams_of_empty_files(spark, tmp_path):
+    landing, sink = str(tmp_path / "landing"), str(tmp_path / "sink")
+    spark.createDataFrame([], INVOICE_LINES_SCHEMA).write.parquet(landing)
+    streams.revenue_daily_stream(spark, landing, sink, str(tmp_path / "daily")).awaitTermination()
+    assert streams.read_revenue_daily(spark, sink).count() == 0
+    streams.customer_activity_stream(spark, landing, sink, str(tmp_path / "customers")).awaitTermination()
+    assert streams.read_customer_activity(spark, sink).count() == 0
+    clean = str(tmp_path / "clean")
+    streams.clean_lines_stream(spark, landing, clean, str(tmp_path / "rejected"), str(tmp_path / "lines")).awaitTermination()
+    assert streams.read_clean_lines(spark, clean).count() == 0

@@ -18,7 +18,6 @@ import datetime as dt
 import logging
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,23 +25,13 @@ from tillroll.functions.ranking import group_medians, row_positions
 from tillroll.operators import augment, cleaning, customers, rfm, star, views
 from tillroll.session import build_session, materialize, scratch_path
 from tillroll.sources import sinks, versions
-from tillroll.sources.tables import read_invoice_lines, read_rfm_history
+from tillroll.sources.tables import read_invoice_lines, read_or_empty, read_rfm_history
 
 log = logging.getLogger("tillroll.jobs")
 
 AS_OF = star.DEFAULT_AS_OF
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path``, without rows if none was ever written there; any other read error is raised."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def star_load(
     spark: SparkSession,
     tables_dir: str,
@@ -372,7 +361,7 @@ _FACTS_SCHEMA = (
 
 
 def _committed_runs(spark: SparkSession, root: str) -> tuple[int, object]:
-    marks = _read_or_empty(spark, f"{root}/{_MARKS}", "high_mark_us long, run_id int")
+    marks = read_or_empty(spark, f"{root}/{_MARKS}", "high_mark_us long, run_id int")
     row = marks.agg(F.max("run_id"), F.max("high_mark_us")).first()
     return (row[0] or 0), row[1]
 
@@ -386,7 +375,7 @@ def _merged_products(spark: SparkSession, lines: DataFrame, root: str, run_id: i
     """
     prices = lines.groupBy("stock_code", "unit_price").agg(F.count(F.lit(1)).alias("lines"))
     sinks.write_table(prices, f"{root}/product_prices/load_run={run_id}")
-    counted = _read_or_empty(spark, f"{root}/product_prices", _PRICES_SCHEMA).where(F.col("load_run") <= run_id)
+    counted = read_or_empty(spark, f"{root}/product_prices", _PRICES_SCHEMA).where(F.col("load_run") <= run_id)
     batch = materialize(star.product_attributes(lines, with_price=False), "batch-products")
     touched = counted.join(batch.select("stock_code"), on="stock_code", how="left_semi")
     medians = group_medians(touched, "stock_code", "unit_price", "__median", count=F.col("lines"))
@@ -398,7 +387,7 @@ def _merged_products(spark: SparkSession, lines: DataFrame, root: str, run_id: i
         keyed = row_positions(batch, ["first_line"], "product_id")
         return keyed.withColumns({"product_id": F.col("product_id").cast("bigint"), "is_active": F.lit(True)}).select(*columns)
 
-    known = _read_or_empty(spark, f"{root}/dim_product", _PRODUCTS_SCHEMA).where(F.col("run_id") == run_id - 1).drop("run_id")
+    known = read_or_empty(spark, f"{root}/dim_product", _PRODUCTS_SCHEMA).where(F.col("run_id") == run_id - 1).drop("run_id")
     again = batch.select("stock_code", F.struct("first_line", "description", "category", "unit_price").alias("__new"))
     earlier = F.col("__new.first_line") < F.col("first_line")
     text = {c: F.when(earlier, F.col(f"__new.{c}")).otherwise(F.col(c)) for c in ("description", "category")}
@@ -443,14 +432,14 @@ def incremental_load_run(spark: SparkSession, raw: DataFrame, root: str, up_to_u
     dyn = {"partitionOverwriteMode": "dynamic"}
     prev_customers = None
     if last_run:
-        prev_customers = _read_or_empty(spark, f"{root}/dim_customer", _CUSTOMERS_SCHEMA).where(F.col("run_id") == last_run).drop("run_id")
+        prev_customers = read_or_empty(spark, f"{root}/dim_customer", _CUSTOMERS_SCHEMA).where(F.col("run_id") == last_run).drop("run_id")
 
     products = _merged_products(spark, lines, root, run_id)
     (
         products.withColumn("run_id", F.lit(run_id)).write.mode("overwrite").options(**dyn)
         .partitionBy("run_id").parquet(f"{root}/dim_product")
     )
-    products = _read_or_empty(spark, f"{root}/dim_product", _PRODUCTS_SCHEMA).where(F.col("run_id") == run_id).drop("run_id")
+    products = read_or_empty(spark, f"{root}/dim_product", _PRODUCTS_SCHEMA).where(F.col("run_id") == run_id).drop("run_id")
 
     new_customers = (
         lines.where(F.col("customer_id").isNotNull())
@@ -495,7 +484,7 @@ def commit_mark(spark: SparkSession, root: str, run_id: int, high_mark_us: int)
 def committed_facts(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows of committed runs only (a stopped run's partial output is ignored)."""
     last_run, _ = _committed_runs(spark, root)
-    facts = _read_or_empty(spark, f"{root}/fact_sales", _FACTS_SCHEMA)
+    facts = read_or_empty(spark, f"{root}/fact_sales", _FACTS_SCHEMA)
     return facts.where(F.col("load_run") <= last_run).select(*star.FACT_COLUMNS)
 
 

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import augment, baskets, cleaning, customers, measures, prices, returns, rfm, slices, star, views
+from tillroll.operators import augment, baskets, cleaning, customers, distinct, measures, prices, returns, rfm, slices, star, views
 from tillroll.session import materialize, scratch_path
 from tillroll.sources import sinks
 from tillroll.sources.tables import read_invoice_lines, read_product_keys, read_rfm_history
@@ -417,6 +417,16 @@ def kpi_cards(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> D
     return slices.kpi_cards(materialize(_facts_with_categories(spark, tables_dir), "facts"), as_of)
 
 
+def rolling_distinct_counts(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Distinct customers, orders and products of the 1, 3 and 12 months up to each month, from stored bitmaps.
+
+    The bitmaps stay in ``store``, where later sales can be added and any other period counted.
+    """
+    path = store or scratch_path(spark, "distinct-counts")
+    distinct.add_sales(_facts(spark, tables_dir), path, batch=0)
+    return distinct.rolling_counts(distinct.stored_days(spark, path))
+
+
 def champions_by_country(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Champions and their share of scored customers by country, at every stored analysis date and today."""
     merged = rfm.rfm_history_merge(read_rfm_history(spark, tables_dir), _snapshot(spark, tables_dir, as_of), as_of)

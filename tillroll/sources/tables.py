@@ -8,6 +8,7 @@ notion of "first" the jobs use, so no result depends on partitioning.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -76,3 +77,13 @@ def read_rfm_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_product_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Surrogate product keys handed out by an earlier load."""
     return spark.read.schema(PRODUCT_KEYS_SCHEMA).parquet(table_path(tables_dir, "product_keys"))
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """The table at ``path``, without rows if none was ever written there; any other read error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

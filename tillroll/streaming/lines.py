@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.numeric import ratio
 from tillroll.operators import cleaning, star
 from tillroll.operators.cleaning import CLEAN_LINES_SQL
-from tillroll.sources.tables import INVOICE_LINES_SCHEMA
+from tillroll.sources.tables import INVOICE_LINES_SCHEMA, read_or_empty
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 CUSTOMER_BUCKETS = 64
@@ -69,7 +69,8 @@ def clean_lines_stream(
 
 def read_clean_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """The lines appended by :func:`clean_lines_stream`."""
-    return spark.read.parquet(out_dir).select(*cleaning.CLEAN_COLUMNS)
+    schema = cleaning.clean_lines(spark.createDataFrame([], INVOICE_LINES_SCHEMA)).schema
+    return read_or_empty(spark, out_dir, schema).select(*cleaning.CLEAN_COLUMNS)
 
 
 def revenue_daily_stream(
@@ -113,7 +114,7 @@ def revenue_daily_stream(
 
 def read_revenue_daily(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The daily table kept by :func:`revenue_daily_stream`, in report form, newest first."""
-    d = spark.read.parquet(f"{sink_dir}/daily").withColumn("date_id", F.col("date_id").cast("date"))
+    d = read_or_empty(spark, f"{sink_dir}/daily", "date_id date, ca_day decimal(38,4), nb_orders long, nb_customers long")
     return d.select(
         "date_id",
         F.date_format("date_id", "MMMM").alias("month_name"),
@@ -171,9 +172,9 @@ def customer_activity_stream(
 
 def read_customer_activity(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The per-customer table kept by :func:`customer_activity_stream`."""
-    return spark.read.parquet(f"{sink_dir}/customers").select(
-        "customer_code", F.col("last_sale_date").cast("date").alias("last_sale_date"), "frequency", "monetary"
-    )
+    columns = "customer_code string, last_sale_date date, frequency long, monetary decimal(38,4)"
+    state = read_or_empty(spark, f"{sink_dir}/customers", columns)
+    return state.select("customer_code", "last_sale_date", "frequency", "monetary")
 
 
 # Equivalent DuckDB SQL over ``invoice_lines`` of the state after the whole stream.
