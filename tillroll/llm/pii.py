@@ -51,7 +51,8 @@ TITLES = rf"(?:{TITLE}\.? ){{1,4}}"
 WORD = r"\p{Lu}(?:\p{L}++|(?=['’]\p{L}{2}))(?:['’-](?!s(?!\p{L}))\p{L}++){0,3}"
 #: A word in a script without capitals; Chinese and Korean names have four characters at most.
 UNCASED_WORD = "(?:" + "|".join(rf"\p{{Is{s}}}{{1,{4 if s in ('Han', 'Hangul') else 20}}}" for s in UNCASED) + ")"
-NAME = rf"(?<![\p{{L}}-]){TITLES}(?:(?!{TITLE}){WORD}(?: (?!{TITLE}){WORD})?|{UNCASED_WORD}(?: {UNCASED_WORD})?)"
+#: The first look ahead, at letters that titles begin with, spares most places the list of titles.
+NAME = rf"(?=[\p{{Lu}}гдп])(?<![\p{{L}}-]){TITLES}(?:(?!{TITLE}){WORD}(?: (?!{TITLE}){WORD})?|{UNCASED_WORD}(?: {UNCASED_WORD})?)"
 ANY = "|".join((EMAIL, IP, PHONE, CARD, SOCIAL, NAME))
 #: The same and every capitalised word, for texts in which names are known.
 ANY_OR_WORD = rf"{ANY}|(?<![\p{{L}}\p{{N}}_]){WORD}(?![\w.%+-]*+@)"
@@ -105,31 +106,22 @@ def _luhn(digits: Column) -> Column:
 
 def surrogate(kind: Column, value: Column, key: str) -> Column:
     """The surrogate of a canonical form; different values of a kind have different ones."""
-    keyed = F.concat_ws("|", F.lit(key), kind)
-    # below a reserved domain, so that no surrogate is a working address
-    email = F.concat(permute_text(value, keyed), F.lit(".example.com"))
-    octets = F.split(value, r"\.").cast("array<int>")
+    is_name = ~kind.isin("email", "ip", "card", "digits")
+    ending = F.coalesce(*(
+        F.when(is_name & value.rlike(rf"\p{{Is{script}}}"), F.coalesce(*(F.when(kind == k, e) for k, e in endings.items())))
+        for script, endings in ENDINGS.items()
+    ))
+    # names without an ending to tell kinds apart share one permutation
+    keyed = F.concat_ws("|", F.lit(key), F.when(is_name & ending.isNull(), "name").otherwise(kind))
+    octets = F.split(value, r"\.").try_cast("array<int>")
     ip = F.array_join(permute(octets, F.transform(octets, lambda _: F.lit(256)), keyed).cast("array<string>"), ".")
-    # the last digit is chosen so that a valid number stays valid and an invalid one invalid
-    stem = permute_text(F.substring(value, F.lit(1), F.length(value) - 1), keyed)
-    card = once(stem, lambda s: F.concat(s, F.pmod(_luhn(value) - _luhn(F.concat(s, F.lit("0"))), F.lit(10)).cast("string")))
-    # at the end of a word, one Greek letter has another form
-    letters = F.translate(value, "ς", "σ")
-    name = F.coalesce(
-        *(
-            F.when(
-                value.rlike(rf"\p{{Is{script}}}"),
-                F.concat(permute_text(letters, keyed), F.coalesce(*(F.when(kind == k, e) for k, e in endings.items()))),
-            )
-            for script, endings in ENDINGS.items()
-        ),
-        # without an ending to tell kinds apart, all share one permutation
-        permute_text(letters, F.lit(f"{key}|name")),
-    )
-    return (
-        F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", card)
-        .when(kind == "digits", permute_text(value, keyed)).otherwise(name)
-    )
+    # the check digit of a card is added later; at the end of a word, one Greek letter has another form
+    stem = F.when(kind == "card", F.substring(value, F.lit(1), F.length(value) - 1)).otherwise(F.translate(value, "ς", "σ"))
+    # a valid number stays valid and an invalid one invalid
+    check = lambda new: F.pmod(_luhn(value) - _luhn(F.concat(new, F.lit("0"))), F.lit(10)).cast("string")
+    # a reserved domain, so that no surrogate is a working address
+    rest = lambda new: F.when(kind == "card", check(new)).when(kind == "email", ".example.com").otherwise(F.coalesce(ending, F.lit("")))
+    return F.when(kind == "ip", ip).otherwise(once(permute_text(stem, keyed), lambda new: F.concat(new, rest(new))))
 
 
 def _written(hit: Column, parts: Column) -> Column:
