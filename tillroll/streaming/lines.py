@@ -2,10 +2,10 @@
 
 Export files land in a folder; a file stream reads them in arrival order
 (batches of any size) and ``foreachBatch`` applies the batch logic. Every
-write of a batch goes to partitions that carry the batch id (or the keys the
-batch touched) with dynamic partition overwrite, so a batch replayed after a
-restart rewrites exactly what it wrote before: results are exactly once
-without a transactional table format.
+batch writes to a folder that carries its id (or to the partitions of the keys
+it touched), so a batch replayed after a restart rewrites exactly what it wrote
+before: results are exactly once without a transactional table format. The id
+is part of the path only, so all batches run the same compiled code.
 
 Daily revenue and customer activity keep their state as a table of
 contributions at the grain that makes distinct counts exact (invoice per day,
@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.numeric import ratio
 from tillroll.operators import cleaning, star
 from tillroll.operators.cleaning import CLEAN_LINES_SQL
+from tillroll.sources import sinks
 from tillroll.sources.tables import INVOICE_LINES_SCHEMA, read_or_empty
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
@@ -42,6 +43,11 @@ def _run(stream: DataFrame, fn, checkpoint: str, available_now: bool) -> Streami
     return writer.start()
 
 
+def _replace_partitions(df: DataFrame, column: str, path: str) -> None:
+    """Replace the partitions of the table at ``path`` that ``df`` has rows of, each by few files."""
+    df.hint("rebalance", F.col(column)).write.mode("overwrite").options(**DYNAMIC).partitionBy(column).parquet(path)
+
+
 def clean_lines_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -54,15 +60,10 @@ def clean_lines_stream(
     """Clean each batch; append clean lines to ``out_dir`` and rejects to ``quarantine_dir``."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-        cleaning.clean_lines(df).select("*", tag).write.mode("overwrite").options(**DYNAMIC).partitionBy(
-            "batch_id"
-        ).parquet(out_dir)
-        cleaning.rejected_lines(df).select("*", tag).write.mode("overwrite").options(**DYNAMIC).partitionBy(
-            "batch_id"
-        ).parquet(quarantine_dir)
-        df.unpersist()
+        parsed = cleaning.parsed_lines(df).persist()
+        sinks.write_table(cleaning.clean_from_parsed(parsed), f"{out_dir}/batch_id={batch_id}")
+        sinks.write_table(cleaning.rejected_from_parsed(parsed), f"{quarantine_dir}/batch_id={batch_id}")
+        parsed.unpersist()
 
     return _run(line_stream(spark, landing_dir, files_per_batch), batch, checkpoint, available_now)
 
@@ -84,7 +85,7 @@ def revenue_daily_stream(
     """Keep daily revenue, orders and customers current in ``sink_dir/daily``.
 
     Contributions are one row per (day, invoice, customer) with the amount,
-    written under (sale month, batch). Each batch then recomputes the months
+    written under (batch, sale month). Each batch then recomputes the months
     it touched from their contributions and overwrites those months of the
     daily table (partitioned by month, so a late line rewrites one month).
     """
@@ -93,12 +94,10 @@ def revenue_daily_stream(
     def batch(df: DataFrame, batch_id: int) -> None:
         facts = star.sales_lines(cleaning.clean_lines(df)).where(~F.col("is_cancelled"))
         contrib = facts.groupBy("date_id", "invoice_no", "customer_id").agg(F.sum("total_amount").alias("amount"))
-        contrib = contrib.withColumns(
-            {"sale_month": F.trunc("date_id", "month"), "batch_id": F.lit(batch_id).cast("bigint")}
-        ).persist()
+        contrib = sinks.write_table(
+            sinks.with_month_partition(contrib), f"{contrib_dir}/batch_id={batch_id}", partition_by=["sale_month"]
+        )
         touched = [r[0] for r in contrib.select("sale_month").distinct().collect()]
-        contrib.write.mode("overwrite").options(**DYNAMIC).partitionBy("sale_month", "batch_id").parquet(contrib_dir)
-        contrib.unpersist()
         if not touched:
             return
         months = spark.read.parquet(contrib_dir).where(F.col("sale_month").isin(touched))
@@ -107,7 +106,7 @@ def revenue_daily_stream(
             F.count_distinct("invoice_no").cast("bigint").alias("nb_orders"),
             F.count_distinct("customer_id").cast("bigint").alias("nb_customers"),
         )
-        daily.write.mode("overwrite").options(**DYNAMIC).partitionBy("sale_month").parquet(daily_dir)
+        _replace_partitions(daily, "sale_month", daily_dir)
 
     return _run(line_stream(spark, landing_dir, files_per_batch), batch, checkpoint, available_now)
 
@@ -151,12 +150,9 @@ def customer_activity_stream(
             facts.groupBy(F.col("customer_id").alias("customer_code"), "invoice_no")
             .agg(F.max("date_id").alias("last_day"), F.sum("total_amount").alias("amount"))
             .withColumn("bucket", F.pmod(F.xxhash64("customer_code"), F.lit(buckets)).cast("int"))
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .persist()
         )
+        contrib = sinks.write_table(contrib, f"{contrib_dir}/batch_id={batch_id}", partition_by=["bucket"])
         touched = [r[0] for r in contrib.select("bucket").distinct().collect()]
-        contrib.write.mode("overwrite").options(**DYNAMIC).partitionBy("bucket", "batch_id").parquet(contrib_dir)
-        contrib.unpersist()
         if not touched:
             return
         rows = spark.read.parquet(contrib_dir).where(F.col("bucket").isin(touched))
@@ -165,7 +161,7 @@ def customer_activity_stream(
             F.count_distinct("invoice_no").cast("bigint").alias("frequency"),
             F.sum("amount").cast("decimal(38,4)").alias("monetary"),
         )
-        state.write.mode("overwrite").options(**DYNAMIC).partitionBy("bucket").parquet(out_dir)
+        _replace_partitions(state, "bucket", out_dir)
 
     return _run(line_stream(spark, landing_dir, files_per_batch), batch, checkpoint, available_now)
 
