@@ -63,3 +63,20 @@ def test_inactive_customers_lose_their_name_only(spark, small_dir, tmp_path):
     assert not gone & {r.customer_code for r in tables["dim_customer"].collect()}
     revenue = lambda facts: facts.where("NOT is_cancelled").agg(F.sum("total_amount"), F.count_distinct("invoice_no")).first()
     assert revenue(tables["fact_sales"]) == revenue(retail._facts(spark, small_dir))
+
+
+def test_candidates_are_not_moved(spark):
+    facts = spark.createDataFrame(
+        [("7", "10001", 1, False), ("7", "10002", 1, False), ("8", "10001", 1, False)],
+        "customer_id string, stock_code string, quantity long, is_cancelled boolean",
+    )
+    rules = spark.createDataFrame(
+        [("10001", "10002", 0.5), ("10001", "10003", 0.5), ("10002", "10003", 0.75)], "stock_code string, with_code string, confidence double"
+    )
+    found = customers.recommend_products(facts, rules)
+    assert sorted(map(tuple, found.collect())) == [
+        ("7", 1, "10003", 0.75, "10002"), ("8", 1, "10002", 0.5, "10001"), ("8", 2, "10003", 0.5, "10001")
+    ]
+    plan = found._jdf.queryExecution().toString()
+    assert re.search(r"hashpartitioning\(customer_code#\d+, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\(customer_code#\d+, with_code", plan)

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import normalize_customer, parse_sale_time
+from tillroll.functions.ranking import row_positions
 from tillroll.operators.cleaning import CLEAN_LINES_SQL
 from tillroll.operators.rfm import RFM_SNAPSHOT_SQL, identified_sales
 from tillroll.operators.star import CUSTOMER_DIMENSION_SQL, DEFAULT_AS_OF, PRODUCT_DIMENSION_SQL, SALES_FACT_SQL, broadcast_if_small
+from tillroll.session import materialize
 
 #: Rules between products, and inactive customers, up to which they are broadcast.
 BROADCAST_RULES, BROADCAST_CUSTOMERS = 200_000, 2_000_000
@@ -83,16 +85,24 @@ def recommend_products(fact: DataFrame, rules: DataFrame, most: int = 10) -> Dat
     ``rules`` are the pairs of ``bought_together``. A rule applies to customers
     who bought its ``stock_code``; of several rules for one product the most
     confident counts, and is named in ``because_of``.
+
+    Purchases are dealt out by customer, and all that follows happens there: the
+    many candidates are never moved. The rules are numbered, best first, so that
+    the best one for a product is a smallest number. A product that the customer
+    bought shows by the rule 0 from that product to itself.
     """
     goods = rules.where(F.col("stock_code").rlike(PRODUCT_PATTERN) & F.col("with_code").rlike(PRODUCT_PATTERN))
+    goods = goods.select((-F.col("confidence")).alias("order"), "stock_code", "with_code")
+    numbered = materialize(row_positions(goods, ["order", "stock_code", "with_code"], "rule"), "numbered-rules")
+    own = numbered.select(F.col("with_code").alias("stock_code"), "with_code", F.lit(0).alias("rule")).distinct()
     bought = identified_sales(fact).where(F.col("quantity") > 0).select(F.col("customer_id").alias("customer_code"), "stock_code").distinct()
-    best = F.min(F.struct((-F.col("confidence")).alias("order"), F.col("stock_code").alias("because_of")))
-    candidates = (
-        bought.join(broadcast_if_small(goods.select("stock_code", "with_code", "confidence"), BROADCAST_RULES), on="stock_code")
-        .groupBy("customer_code", "with_code").agg(best.alias("best"))
-        .select("customer_code", F.col("with_code").alias("stock_code"), (-F.col("best.order")).alias("confidence"), "best.because_of")
-        .join(bought, on=["customer_code", "stock_code"], how="left_anti")
+    best = (
+        bought.repartition("customer_code")
+        .join(broadcast_if_small(numbered.select("stock_code", "with_code", "rule").unionByName(own), BROADCAST_RULES), on="stock_code")
+        .groupBy("customer_code", "with_code").agg(F.min("rule").alias("rule")).where(F.col("rule") > 0)
     )
+    named = numbered.select("rule", (-F.col("order")).alias("confidence"), F.col("stock_code").alias("because_of"))
+    candidates = best.withColumnRenamed("with_code", "stock_code").join(broadcast_if_small(named, BROADCAST_RULES), on="rule")
     order = Window.partitionBy("customer_code").orderBy(F.desc("confidence"), "stock_code")
     placed = candidates.withColumn("position", F.row_number().over(order)).where(F.col("position") <= most)
     return placed.select("customer_code", "position", "stock_code", "confidence", "because_of")
