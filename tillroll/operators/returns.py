@@ -8,6 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.membership import with_possible_match
+from tillroll.session import materialize
+
 TAKEN = "return_line bigint, sale_line bigint, customer_id string, stock_code string, units bigint, days_to_return int"
 
 
@@ -19,7 +22,7 @@ def allocate_returns(lines: DataFrame) -> DataFrame:
     then from the one before. Units that no sale covers get a row without
     ``sale_line``. Lines without a customer take no part.
 
-    Only customers and products with a return are shuffled whole. Their lines
+    Only lines of customers and products with a return are shuffled. They
     pass through a task in order, and it remembers only the open sales of the
     customer and product at hand.
     """
@@ -34,10 +37,14 @@ def allocate_returns(lines: DataFrame) -> DataFrame:
         F.col("unit_price").cast("decimal(38,4)").alias("unit_price"),
         "invoice_date",
     )
+    moves = materialize(moves, "sold-and-returned")
     keys = moves.where("quantity < 0").select(F.col("customer_id").alias("_customer"), F.col("stock_code").alias("_code"))
+    keys = materialize(keys.distinct(), "returned-products")
+    hashes = keys.select(F.xxhash64("_customer", "_code"))
+    told = with_possible_match(moves, F.xxhash64("customer_id", "stock_code"), hashes, "_maybe").where("_maybe").drop("_maybe")
     same = F.col("customer_id").eqNullSafe(F.col("_customer")) & F.col("stock_code").eqNullSafe(F.col("_code"))
     in_order = (
-        moves.join(keys.distinct(), same, "left_semi")
+        told.join(keys, same, "left_semi")
         .repartition("customer_id", "stock_code")
         .sortWithinPartitions("customer_id", "stock_code", "invoice_date", "file_line")
         .drop("invoice_date")
