@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numeric import uniform_draw
 from tillroll.operators.cleaning import CLEAN_COLUMNS, CLEAN_LINES_SQL
 from tillroll.operators.star import DEFAULT_AS_OF
+from tillroll.session import materialize
 
 
 def sample_lines(lines: DataFrame, fraction: float = 0.10, seed: int = 42) -> DataFrame:
@@ -72,8 +73,11 @@ def augment_lines(
     seed: int = 42,
     fraction: float = 0.10,
 ) -> DataFrame:
-    """Clean lines plus their synthetic recent copies, repeats kept."""
-    synthetic = perturb_lines(sample_lines(lines, fraction, seed), as_of, months, seed)
+    """Clean lines plus their synthetic recent copies, repeats kept.
+
+    The copies are written once, so the result can be read again as cheaply as ``lines``.
+    """
+    synthetic = materialize(perturb_lines(sample_lines(lines, fraction, seed), as_of, months, seed), "synthetic-sales")
     return lines.select(*CLEAN_COLUMNS).unionByName(synthetic)
 
 

@@ -57,8 +57,8 @@ def load_star(
     raw: DataFrame, root: str, as_of: dt.date = AS_OF, augment_on: bool = True, months: int = 18, seed: int = 42
 ) -> DataFrame:
     """Clean the raw lines and publish all star tables of :func:`star_load` from them below ``root``."""
-    # One parsing pass: the parsed lines are written once, then counted and filtered.
-    parsed = materialize(cleaning.parsed_lines(raw), "parsed-lines")
+    # One parsing pass: the parsed lines are written once, then counted and filtered, and read by all that follows.
+    parsed = materialize(cleaning.parsed_lines(raw).drop("batch_file", "loaded_at"), "parsed-lines")
     counts = cleaning.counts_from_parsed(parsed).first().asDict()
     log.info("cleaning: %s", counts)
     lines = cleaning.clean_from_parsed(parsed)
@@ -66,7 +66,7 @@ def load_star(
         lines = augment.augment_lines(lines, as_of, months, seed)
     spark = raw.sparkSession
     version = versions.new_version(spark, root)
-    facts = write_star(materialize(lines, "load-lines"), versions.version_path(root, version), as_of)
+    facts = write_star(lines, versions.version_path(root, version), as_of)
     versions.publish(spark, root, version)
     return facts
 
