@@ -441,23 +441,10 @@ def incremental_load_run(spark: SparkSession, raw: DataFrame, root: str, up_to_u
     )
     products = read_or_empty(spark, f"{root}/dim_product", _PRODUCTS_SCHEMA).where(F.col("run_id") == run_id).drop("run_id")
 
-    new_customers = (
-        lines.where(F.col("customer_id").isNotNull())
-        .groupBy(F.col("customer_id").alias("customer_code"))
-        .agg(
-            F.min("file_line").alias("first_line"),
-            F.min_by(F.struct("country"), F.col("file_line")).alias("__c"),
-            F.to_date(F.min("invoice_date")).alias("first_order_date"),
-        )
-        .select("customer_code", "first_line", F.col("__c.country").alias("country"), "first_order_date")
-    )
+    new_customers = star.customer_attributes(lines)
     if prev_customers is not None:
-        both = prev_customers.select("customer_code", "first_line", "country", "first_order_date").unionByName(new_customers)
-        new_customers = both.groupBy("customer_code").agg(
-            F.min("first_line").alias("first_line"),
-            F.min_by(F.struct("country"), F.col("first_line")).alias("__c"),
-            F.min("first_order_date").alias("first_order_date"),
-        ).select("customer_code", "first_line", F.col("__c.country").alias("country"), "first_order_date")
+        known = prev_customers.select("customer_code", "first_line", "country", "first_order_date")
+        new_customers = star.first_countries(known.unionByName(new_customers))
     customers = new_customers.withColumns({"segment": F.lit("Unknown"), "is_active": F.lit(True)})
     (
         customers.withColumn("run_id", F.lit(run_id)).write.mode("overwrite").options(**dyn)
