@@ -52,3 +52,18 @@ def test_daily_and_customer_streams_match_batch(spark, small_dir):
     con = duck(small_dir)
     assert_same_rows(streams.read_revenue_daily(spark, daily_sink), con, views.REVENUE_DAILY_SQL)
     assert_same_rows(streams.read_customer_activity(spark, cust_sink), con, streams.CUSTOMER_ACTIVITY_SQL)
+
+
+def test_parsed_lines_of_a_batch_take_no_memory(spark, small_dir, tmp_path, monkeypatch):
+    landing, kept, write = str(tmp_path / "landing"), [], streams.sinks.write_table
+
+    def noting(df, path):
+        table = write(df, path)
+        kept.extend((info.memSize(), info.diskSize()) for info in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+        return table
+
+    monkeypatch.setattr(streams.sinks, "write_table", noting)
+    read_invoice_lines(spark, small_dir).write.parquet(landing)
+    paths = (str(tmp_path / name) for name in ("out", "quarantine", "checkpoint"))
+    streams.clean_lines_stream(spark, landing, *paths).awaitTermination()
+    assert kept and all(memory == 0 and disk > 0 for memory, disk in kept)

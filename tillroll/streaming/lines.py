@@ -15,6 +15,7 @@ the days or customer buckets it touched; late lines simply touch old days.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,7 +61,8 @@ def clean_lines_stream(
     """Clean each batch; append clean lines to ``out_dir`` and rejects to ``quarantine_dir``."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        parsed = cleaning.parsed_lines(df).persist()
+        # read once more and then dropped: kept on disk, a large batch takes no memory from the tasks
+        parsed = cleaning.parsed_lines(df).persist(StorageLevel.DISK_ONLY)
         sinks.write_table(cleaning.clean_from_parsed(parsed), f"{out_dir}/batch_id={batch_id}")
         sinks.write_table(cleaning.rejected_from_parsed(parsed), f"{quarantine_dir}/batch_id={batch_id}")
         parsed.unpersist()
