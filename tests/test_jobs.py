@@ -208,3 +208,10 @@ def test_stopped_export_leaves_the_old_report(spark, tmp_path, monkeypatch):
     assert jobs.sinks.write_csv_report(report.limit(0), path) == 0
     with open(path, encoding="utf-8-sig") as file:
         assert file.read() == "n,text\n"
+
+
+def test_an_increment_is_written_only_once_cleaned(spark, small_dir, tmp_path, monkeypatch):
+    written, write = [], jobs.materialize
+    monkeypatch.setattr(jobs, "materialize", lambda df, name: written.append(df.columns) or write(df, name))
+    assert jobs.incremental_load_run(spark, read_invoice_lines(spark, small_dir), str(tmp_path / "star"))
+    assert cleaning.CLEAN_COLUMNS in written and not any("InvoiceNo" in columns for columns in written)

@@ -419,15 +419,15 @@ def incremental_load_run(spark: SparkSession, raw: DataFrame, root: str, up_to_u
     """
     last_run, low = _committed_runs(spark, root)
     run_id = last_run + 1
-    stamp = F.unix_micros("loaded_at")
-    batch = raw if low is None else raw.where(stamp > F.lit(low))
+    loaded, at = F.col("loaded_at"), lambda micros: F.timestamp_micros(F.lit(micros))
+    batch = raw if low is None else raw.where(loaded > at(low))
     if up_to_us is not None:
-        batch = batch.where(stamp <= F.lit(up_to_us))
-    batch = materialize(batch, "increment-raw")
-    high = batch.agg(F.max(stamp)).first()[0]
+        batch = batch.where(loaded <= at(up_to_us))
+    high = batch.agg(F.max(F.unix_micros(loaded))).first()[0]
     if high is None:
         return False
-    lines = materialize(cleaning.clean_lines(batch), "increment-lines")
+    # no later than the mark, should lines land between the two reads
+    lines = materialize(cleaning.clean_lines(batch.where(loaded <= at(high))), "increment-lines")
 
     dyn = {"partitionOverwriteMode": "dynamic"}
     prev_customers = None
