@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tillroll.operators import cleaning
+from tillroll.sources import csv_exports
 from tillroll.sources.csv_exports import NULL_TOKENS, read_csv_records, read_export_csv
 
 # Made-up export files: odd header spellings, accents, commas and doubled
@@ -89,3 +90,16 @@ def test_one_file_read_by_many_tasks(spark, tmp_path):
         for key, setting in before.items():
             spark.conf.set(key, setting)
     assert [(r.record_no, r.InvoiceNo, r.Description or "") for r in found] == [(i + 1, row[-1], row[-2]) for i, row in enumerate(rows)]
+
+
+def test_lines_are_counted_where_they_are_read(spark, tmp_path, monkeypatch):
+    plans, write = {}, csv_exports.materialize
+
+    def noting(df, name, **options):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, name, **options)
+
+    monkeypatch.setattr(csv_exports, "materialize", noting)
+    (tmp_path / "a.csv").write_text(SECOND, encoding="latin-1")
+    assert read_csv_records(spark, str(tmp_path)).count() == 2
+    assert "Exchange" not in plans["csv-lines"] and "csv-records" not in plans

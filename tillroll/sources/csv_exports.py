@@ -20,6 +20,10 @@ characters are single bytes, such as ISO-8859-1 or UTF-8.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,38 +45,66 @@ def _header_key(name: Column) -> Column:
     return F.regexp_replace(F.lower(name), r"[\s_\uFEFF]", "")
 
 
+_COUNTS = ("at", "quotes", "ends0", "ends1")
+
+
+def _running_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines of a task with the lines, quotes and record ends so far in their range of a file.
+
+    ``own`` is the number of quotes in a line. ``ends0`` and ``ends1`` count the ends for a range that starts
+    outside and inside quotes. A task reads the lines of a range one after the other.
+    """
+    last, carried = None, np.zeros(4, dtype=np.int64)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        own, blank = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("own", "blank"))
+        files, starts = batch.column("file_path").dictionary_encode(), batch.column("range").to_numpy()
+        codes = files.indices.to_numpy()
+        firsts = np.flatnonzero((np.diff(codes) != 0) | (np.diff(starts) != 0)) + 1
+        counts = np.empty((batch.num_rows, 4), dtype=np.int64)
+        for start, stop in zip([0, *firsts], [*firsts, batch.num_rows], strict=True):
+            here = files.dictionary[int(codes[start])].as_py(), int(starts[start])
+            if here != last:
+                last, carried = here, np.zeros(4, dtype=np.int64)
+            at, quotes = carried[0] + np.arange(1, stop - start + 1), carried[1] + np.cumsum(own[start:stop])
+            # a line ends a record if it leaves no quote open; an empty line between records is none
+            ends = [carried[2 + inside] + np.cumsum(((quotes + inside) % 2 == 0) & ~blank[start:stop]) for inside in (0, 1)]
+            counts[start:stop] = np.column_stack([at, quotes, *ends])
+            carried = counts[stop - 1].copy()
+        columns = [*batch.columns, *(pa.array(counts[:, i]) for i in range(4))]
+        yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, *_COUNTS])
+
+
 def _record_texts(spark: SparkSession, path: str, encoding: str) -> DataFrame:
     """(file columns, record, text) of every record, counted from 1 with the header."""
+    quotes_in = lambda line: F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.decode(F.col("value").cast("binary"), encoding).alias("line"),
         F.col("_metadata.file_name").alias("batch_file"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("loaded_at"),
         F.col("_metadata.file_block_start").alias("range"),
-        F.monotonically_increasing_id().alias("at"),  # rises within a range, which one task reads
-    )
-    so_far = Window.partitionBy("file_path", "range").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
-    counted = lines.withColumn("quotes", F.sum(quotes).over(so_far))
-    # a line ends a record if it leaves no quote open; an empty line between records is none
-    ends = lambda inside: ((F.col("quotes") + inside) % 2 == 0) & ~F.col("line").isin("", "\r")
-    placed = materialize(counted.withColumns({f"ends{i}": F.count_if(ends(i)).over(so_far) for i in (0, 1)}), "csv-lines")
+    ).select("*", quotes_in(F.col("line")).alias("own"), F.col("line").isin("", "\r").alias("blank"))
+    # the lines are written where they are read, and never moved to be counted
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in lines.schema), *(f"{name} long" for name in _COUNTS)])
+    placed = materialize(lines.mapInArrow(_running_counts, schema), "csv-lines", compression="zstd")
 
     ranges = placed.groupBy("file_path", "range").agg(*(F.max(c).alias(f"all_{c}") for c in ("quotes", "ends0", "ends1")))
     earlier = Window.partitionBy("file_path").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     inside = F.coalesce(F.sum("all_quotes").over(earlier), F.lit(0)) % 2
     ranges = ranges.withColumn("inside", inside).withColumn("all_ends", F.when(F.col("inside") == 0, F.col("all_ends0")).otherwise(F.col("all_ends1")))
-    ranges = ranges.select("file_path", "range", "inside", F.coalesce(F.sum("all_ends").over(earlier), F.lit(0)).alias("before"))
+    before = F.coalesce(F.sum("all_ends").over(earlier), F.lit(0)).alias("before")
+    ranges = materialize(ranges.select("file_path", "range", "inside", before), "csv-ranges")
 
     ended = F.when(F.col("inside") == 0, F.col("ends0")).otherwise(F.col("ends1")) + F.col("before")
     closed = (F.col("quotes") + F.col("inside")) % 2 == 0
-    own = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
     known = placed.join(broadcast_if_small(ranges, BROADCAST_FILES), on=["file_path", "range"]).withColumns(
-        {"closed": closed, "whole": closed & (own % 2 == 0), "ended": ended}
+        {"closed": closed, "whole": closed & (F.col("own") % 2 == 0), "ended": ended}
     )
     file = ["file_path", "batch_file", "loaded_at"]
     text = F.regexp_replace("line", r"\r\z", "")
-    single = known.where(F.col("whole") & ~F.col("line").isin("", "\r")).select(*file, F.col("ended").alias("record"), text.alias("text"))
+    single = known.where(F.col("whole") & ~F.col("blank")).select(*file, F.col("ended").alias("record"), text.alias("text"))
     # only the lines of records with line breaks are brought together
     part = F.struct("range", "at", "line")
     parts = known.where(~F.col("whole")).withColumn("record", F.when(F.col("closed"), F.col("ended")).otherwise(F.col("ended") + 1))
@@ -90,8 +122,8 @@ def read_csv_records(
     ``file_path`` and ``loaded_at`` (file modification time). Empty fields, values equal to one
     of ``null_tokens`` and columns that a file lacks are NULL. A missing path is an error.
     """
-    records = materialize(_record_texts(spark, path, encoding), "csv-records")
-    first = records.where(F.col("record") == 1)
+    records = _record_texts(spark, path, encoding)
+    first = materialize(records.where(F.col("record") == 1), "csv-headers")
     # more names than commas in the longest header are in no file; further values of a record have no name
     width = (first.agg(F.max(F.length("text") - F.length(F.replace("text", F.lit(","), F.lit(""))))).first()[0] or 0) + 1
     fields = ", ".join(f"c{i} string" for i in range(width))
