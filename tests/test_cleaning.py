@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from duckdb_twin import assert_same_rows, duck
+from tillroll.functions.parsing import parse_sale_time
 from tillroll.operators import cleaning
 from tillroll.sources.tables import EXPORT_COLUMNS, INVOICE_LINES_SCHEMA, read_invoice_lines
 
@@ -123,3 +124,15 @@ def test_redelivered_lines_law(spark, small_dir):
     per_line = out.groupBy(*EXPORT_COLUMNS).agg(F.count_distinct("batch_file").alias("files"))
     assert per_line.where(F.col("files") > 1).count() == 0
     assert_same_rows(out, duck(small_dir), cleaning.REDELIVERY_FREE_LINES_SQL)
+
+
+def test_sale_times_are_read_without_compiling_a_pattern_for_each_line(spark):
+    # made-up texts, impossible dates and clock times among them
+    texts = {
+        "1/2/2022 8:05": "2022-01-02 08:05:00", "12/31/2022 23:59:59": "2022-12-31 23:59:59", "2022-02-28 09:00:00": "2022-02-28 09:00:00",
+        "02/09/0004 7:00": "0004-02-09 07:00:00", "2/30/2022 9:00": None, "13/1/2022 9:00": None, "1/2/2022 24:00": None, "1/2/2022 9:60": None,
+        "1/2/2022 9:00:60": None, "2022-02-30 09:00:00": None, "2022-02-28": None, "2022-02-28T09:00:00": None, "1/2/2022": None, "": None, "not a date": None,
+    }
+    read = spark.createDataFrame([(t,) for t in texts], "text string").select("text", parse_sale_time(F.col("text")).cast("string").alias("time"))
+    assert {r.text: r.time for r in read.collect()} == texts
+    assert "split(" not in read._jdf.queryExecution().optimizedPlan().toString()
