@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -49,6 +50,12 @@ def test_slices_by_hand(facts):
     assert len(found) == 5 * (730 + 24 + 8 + 2)
 
 
+def test_distinct_counts_move_nothing_for_each_slice(facts):
+    plan = slices._distinct_counts(facts, slices.SLICERS, slices.GRAINS)._jdf.queryExecution().executedPlan().toString()
+    moved = re.findall(r"Exchange hashpartitioning\((.*)", plan)
+    assert moved and not [keys for keys in moved if "slicer#" in keys and re.search(r"\bvalue#", keys)]
+
+
 def test_no_facts_no_slices(facts):
     assert slices.kpi_slices(facts.limit(0), DAY("2023-12-31")).count() == 0
 

@@ -3,9 +3,9 @@
 Sums are taken from one small table of daily amounts for each slice, so every
 longer period and every running total comes from it and not from the facts.
 Distinct counts do not add up over periods. For them each order, customer and
-product is reduced to the days on which it occurs in a slice, and those days
-tell in one pass which days, months, quarters and years it counts for. No row
-holds more than the days of the calendar, however often a product is sold.
+product counts on the first day of a period on which it occurs in a slice. The
+day before on which it occurred tells in one pass for which of the day, month,
+quarter and year that is so, and these counts do add up.
 """
 
 from __future__ import annotations
@@ -56,24 +56,28 @@ def _distinct_counts(fact: DataFrame, slicers: tuple[str, ...], grains: tuple[st
         F.struct(F.lit("customers").alias("kind"), F.col("customer_id").alias("value")),
         F.struct(F.lit("products").alias("kind"), F.when(F.col("quantity") > 0, F.col("stock_code")).alias("value")),
     )
-    key = ["slicer", "slice_value", "kind", "value"]
+    # All days of a thing are brought together once. They stay there for every slice.
     seen = (
         fact.where(~F.col("is_cancelled"))
         .select("date_id", *slicers, F.inline(things))
         .where(F.col("value").isNotNull())
         .distinct()
+        .repartition("kind", "value")
         .select("date_id", "kind", "value", F.inline(_slices(slicers)))
     )
-    days = seen.distinct().groupBy(*key).agg(F.collect_list("date_id").alias("days"))
-
-    def periods_of(grain: str) -> Column:
-        starts = F.array_distinct(F.transform("days", lambda day: _period(day, grain)))
-        return F.transform(starts, lambda start: F.struct(F.lit(grain).alias("grain"), start.alias("period_start")))
-
-    periods = F.concat(*map(periods_of, grains))
-    counted = days.select("slicer", "slice_value", "kind", F.inline(periods))
-    return counted.groupBy("grain", "period_start", "slicer", "slice_value").agg(
-        *(F.count_if(F.col("kind") == k).alias(k) for k in ("orders", "customers", "products"))
+    earlier = F.lag("date_id").over(Window.partitionBy("value", "kind", "slicer", "slice_value").orderBy("date_id"))
+    first_of = lambda grain: F.col("earlier").isNull() | (_period(F.col("earlier"), grain) != _period(F.col("date_id"), grain))
+    firsts = seen.withColumn("earlier", earlier).groupBy("date_id", "slicer", "slice_value", "kind").agg(
+        *(F.count_if(first_of(g)).alias(g) for g in grains)
+    )
+    starts = F.array(
+        *(
+            F.struct(F.lit(g).alias("grain"), _period(F.col("date_id"), g).alias("period_start"), F.col(g).alias("things"))
+            for g in grains
+        )
+    )
+    return firsts.select("slicer", "slice_value", "kind", F.inline(starts)).groupBy("grain", "period_start", "slicer", "slice_value").agg(
+        *(F.sum(F.when(F.col("kind") == k, F.col("things")).otherwise(0)).alias(k) for k in ("orders", "customers", "products"))
     )
 
 
@@ -133,7 +137,7 @@ def _active_customers(fact: DataFrame, slicers: tuple[str, ...], days: int) -> D
     A sale makes its customer active for its day and the ``days`` after it, but
     not beyond their next sale, so that nobody counts twice on one day.
     """
-    who = ["slicer", "slice_value", "customer_id"]
+    who = ["customer_id", "slicer", "slice_value"]  # sorts faster by what differs most
     seen = fact.where(~F.col("is_cancelled")).select("date_id", "customer_id", *slicers).distinct()
     bought = seen.select("date_id", "customer_id", F.inline(_slices(slicers))).distinct()
     bought = bought.withColumn("again", F.lead("date_id").over(Window.partitionBy(*who).orderBy("date_id")))
